@@ -1,0 +1,55 @@
+"""Jobs of the incremental status-event model."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelake.jobs.common import models, warehouse
+from ridelake.plans import incremental as inc
+from ridelake.plans import models as m
+from ridelake.sources.raw import RawTables
+
+TARGET = "stg_driver_status_events_daily"
+
+
+def _replayed_target(spark: SparkSession, root: str) -> DataFrame:
+    models(spark, root)
+    events = RawTables(spark, root).events
+    result, _ = inc.replay_daily_runs(events)
+    return inc.empty_target(events) if result is None else result.target
+
+
+def stg_driver_status_events_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The incremental target after the daily runs over the landed history.
+
+    The daily states are derived in a few distributed jobs (see
+    ``replay_watermark_runs``) and the final target is stored in one atomic write.
+    """
+    store = warehouse(spark, root)
+    store.replace(TARGET, _replayed_target(spark, root))
+    return store.read(TARGET)
+
+
+def stg_driver_status_events_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """One more incremental run over unchanged raw events after the daily runs.
+
+    The run is computed from the stored target and committed as a new version
+    only when its write succeeds, so a run stopped before its write and started
+    again leaves the same table as one uninterrupted run.
+    """
+    store = warehouse(spark, root)
+    store.replace(TARGET, _replayed_target(spark, root))
+    target = store.read(TARGET)
+    events = RawTables(spark, root).events
+    store.replace(TARGET + "_rerun", inc.incremental_run(target, events))
+    return store.read(TARGET + "_rerun")
+
+
+def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    models(spark, root)
+    return inc.late_event_report(RawTables(spark, root).events)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    models(spark, root)
+    return m.stg_driver_status_events(RawTables(spark, root).events)

@@ -25,7 +25,8 @@ def valid_key_filter(df: DataFrame, key: str) -> DataFrame:
 
 
 def asc_order(cols: Sequence) -> list[Column]:
-    return [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in cols]
+    """Column names sort ascending with NULL first; Column sort orders are kept as given."""
+    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
 def dedup_keep_first(df: DataFrame, key: str | Sequence[str], order_by: Sequence) -> DataFrame:
