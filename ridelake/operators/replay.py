@@ -96,7 +96,7 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
         bounds = base.where(F.col("_us").isNotNull()).agg(F.max("_us").alias("hi")).first()
         max_us = bounds["hi"] if bounds["hi"] is not None else w_first
         candidates = base.where(F.col("_us") > F.lit(w_first)).persist()
-        w = {s: w_first for s in steps}
+        w = _lower_bound(candidates, key, steps, w_first)
         while True:
             iterations += 1
             a = _run_maxima(candidates, key, w, steps, cumulative, max_us)
@@ -126,6 +126,36 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
     return ReplayResult(final, watermarks, first, iterations)
 
 
+def _lower_bound(candidates: DataFrame, key: str, steps: list[int], w_first: int) -> dict:
+    """A monotone lower bound of the watermarks, used as the first guess.
+
+    If a key's earliest row of all has been seen by run i, the key's earliest
+    candidate at run i is that row or the watermark already passed it, so the
+    watermark after run i is at least its time. The bound is the running
+    maximum of those earliest rows' times by the run that first sees them,
+    which is close to the true watermarks when most keys arrive once.
+    """
+    from pyspark.sql import Window
+
+    earliest = F.min("_us").over(Window.partitionBy(key))
+    firsts = (candidates.withColumn("_key_first", earliest)
+              .where(F.col("_us") == F.col("_key_first"))
+              .groupBy("_step").agg(F.max("_us").alias("_m")))
+    by_step = {r["_step"]: r["_m"] for r in firsts.collect()}
+    bound, running = {}, w_first
+    pending = max((m for st, m in by_step.items() if st < steps[0]), default=w_first)
+    running = max(running, pending)
+    for idx, s in enumerate(steps):
+        if idx == 0:
+            bound[s] = w_first
+            continue
+        prev = s - 1
+        if prev in by_step:
+            running = max(running, by_step[prev])
+        bound[s] = running
+    return bound
+
+
 def _run_table(spark: SparkSession, w: dict, steps: list[int], max_us: int) -> DataFrame:
     """Interval table for the range lookup "last run whose watermark is below t".
 
