@@ -2,7 +2,7 @@
 
 Every function here is a pure DataFrame transform. Staging functions take a
 raw table; later layers take the staged or intermediate DataFrames they need.
-``build_models`` wires them into one lazy graph for a set of raw tables.
+``ModelGraph`` wires them into one lazy graph for a set of raw tables.
 """
 
 from __future__ import annotations
@@ -60,12 +60,14 @@ def stg_driver_status_events(events_raw: DataFrame) -> DataFrame:
     return stage(events_raw, STAGE_SPECS["driver_status_events"])
 
 
-def ephemeral_drivers(drivers_raw: DataFrame) -> DataFrame:
+def ephemeral_drivers(drivers_raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Every valid-key driver row, no dedup, audit times as second-precision UTC text.
 
-    This is the input of the driver history (type-2 snapshot).
+    This is the input of the driver history (type-2 snapshot). ``keep`` names
+    raw columns (such as the load time) to carry through after the eight.
     """
-    typed = valid_key_filter(typed_projection(drivers_raw, DRIVER_COLUMNS), "driver_id")
+    columns = DRIVER_COLUMNS + [(c, drivers_raw.schema[c].dataType) for c in keep]
+    typed = valid_key_filter(typed_projection(drivers_raw, columns), "driver_id")
     return typed.withColumns({
         "created_at": seconds_text("created_at"),
         "updated_at": seconds_text("updated_at"),
@@ -124,7 +126,9 @@ def int_driver_metrics(drivers: DataFrame, trips: DataFrame, payments: DataFrame
     completed = _completed(trips).where(F.col("driver_id").isNotNull())
     trip_metrics = completed.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("driver_lifetime_trips"),
-        F.avg("actual_fare").cast("decimal(38,9)").alias("avg_trip_value"),
+        # Exact mean: decimal sum over the count of fares, rounded half up once.
+        F.try_divide(exact_sum("actual_fare"), F.count("actual_fare")).cast("decimal(38,9)")
+        .alias("avg_trip_value"),
         exact_sum("actual_fare").alias("gross_revenue"),
         F.min("requested_at").alias("first_trip_at"),
         F.max("requested_at").alias("last_trip_at"),
@@ -219,6 +223,11 @@ class ModelGraph:
     raw: object
     _memo: dict = field(default_factory=dict)
 
+    @classmethod
+    def from_tables(cls, raw, **tables) -> "ModelGraph":
+        """A graph whose named models are given (for example read back from storage)."""
+        return cls(raw, dict(tables))
+
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
