@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def upsert(target: DataFrame | None, batch: DataFrame, key: str | list[str]) -> DataFrame:
     """Batch rows replace target rows with the same key; other target rows stay.
 
-    Nothing is deleted. With no target the result is the batch. This is a
+    Nothing is deleted; NULL keys match each other. With no target the
+    result is the batch. This is a
     left-anti join of the target against the batch keys plus the batch: one
     shuffle of each side on the key (or a broadcast of a small batch, chosen
     by Spark from its size).
@@ -17,7 +18,12 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: str | list[str]) ->
     if target is None:
         return batch
     keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(batch.select(*keys), keys, "left_anti")
+    incoming = batch.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        same = target[k].eqNullSafe(incoming[f"_in_{k}"])
+        cond = same if cond is None else cond & same
+    kept = target.join(incoming, cond, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

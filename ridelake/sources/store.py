@@ -4,6 +4,7 @@ Each table is a folder of numbered versions::
 
     <root>/<table>/v00000001/part-*.parquet, _SUCCESS
     <root>/<table>/v00000002/...
+    <root>/<table>/v00000003-<attempt>/...   (explicitly numbered writes)
 
 A write goes to a brand-new version folder; Spark's job commit writes
 ``_SUCCESS`` last, and readers only see the newest version holding that
@@ -16,10 +17,11 @@ atomic on plain parquet, which has no MERGE. One writer per table is assumed.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(-[0-9a-f]{32})?$")
 
 
 class TableStore:
@@ -42,18 +44,22 @@ class TableStore:
             m = _VERSION.match(name)
             if m and status.isDirectory():
                 done = self._fs.exists(self._Path(f"{self.root}/{table}/{name}/_SUCCESS"))
-                out.append((int(m.group(1)), done))
+                out.append((int(m.group(1)), done, name))
         return sorted(out)
 
+    def _committed(self, table: str) -> dict[int, str]:
+        return {v: name for v, ok, name in self._versions(table) if ok}
+
     def current_version(self, table: str) -> int | None:
-        done = [v for v, ok in self._versions(table) if ok]
-        return done[-1] if done else None
+        done = self._committed(table)
+        return max(done) if done else None
 
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
 
     def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:08d}"
+        name = self._committed(table).get(version, f"v{version:08d}")
+        return f"{self.root}/{table}/{name}"
 
     # reading -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
@@ -62,18 +68,40 @@ class TableStore:
             raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
         return self.spark.read.parquet(self.path(table, version))
 
+    def read_version(self, table: str, version: int) -> DataFrame | None:
+        """A committed version of a table, or None when it was never committed."""
+        if not self.is_committed(table, version):
+            return None
+        return self.spark.read.parquet(self.path(table, version))
+
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
     # writing -------------------------------------------------------------
     def _next_path(self, table: str) -> str:
         versions = self._versions(table)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        return self.path(table, nxt)
-
-    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the table's next version; it becomes current on commit."""
-        target = self._next_path(table)
+        nxt = (max(v for v, _, _ in versions) + 1) if versions else 1
+        return f"{self.root}/{table}/v{nxt:08d}"
+
+    def is_committed(self, table: str, version: int) -> bool:
+        return version in self._committed(table)
+
+    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+                version: int | None = None) -> str:
+        """Write ``df`` as the table's next version; it becomes current on commit.
+
+        With an explicit ``version`` (a stream's batch number, say) the write
+        is idempotent: a version already committed is left as it is, so a
+        replayed batch does not apply twice.
+        """
+        if version is not None:
+            if self.is_committed(table, version):
+                return self.path(table, version)
+            # Each attempt gets its own folder; an attempt that died mid-write
+            # stays uncommitted and is never read.
+            target = f"{self.root}/{table}/v{version:08d}-{uuid.uuid4().hex}"
+        else:
+            target = self._next_path(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
