@@ -48,3 +48,27 @@ def carry_last(df: DataFrame, key: str, chunk: str, order: Sequence, value: str,
     joined = local.join(carried, [key, chunk], "left")
     return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_before"))) \
         .drop("_local", "_before")
+
+
+def running_sums_before(df: DataFrame, key: str, chunk: str, order: Sequence,
+                        values: Sequence[str]) -> DataFrame:
+    """Add ``<value>_before``: the sum of ``value`` over the key's earlier rows in ``order``.
+
+    Sums inside a chunk come from a window over that chunk; the chunks before
+    it contribute through a prefix sum over per-chunk totals (one row per key
+    and chunk), so a key with very many rows is still spread over tasks.
+    """
+    in_chunk = Window.partitionBy(key, chunk).orderBy(*_order(order)) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = df
+    for v in values:
+        local = local.withColumn(f"_local_{v}", F.coalesce(F.sum(v).over(in_chunk), F.lit(0)))
+    totals = df.groupBy(key, chunk).agg(*[F.sum(v).alias(f"_total_{v}") for v in values])
+    earlier = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(key, chunk, *[
+        F.coalesce(F.sum(f"_total_{v}").over(earlier), F.lit(0)).alias(f"_prefix_{v}") for v in values])
+    out = local.join(prefix, [key, chunk], "left")
+    for v in values:
+        out = out.withColumn(f"{v}_before", F.col(f"_local_{v}") + F.col(f"_prefix_{v}")) \
+            .drop(f"_local_{v}", f"_prefix_{v}")
+    return out
