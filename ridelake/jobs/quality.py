@@ -15,6 +15,10 @@ def raw_check_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The staging gate's report over staged tables derived from the raw tables.
+
+    The gated build runs the same suite over the stored staged tables instead.
+    """
     return quality.staging_check_suite(models(spark, root))
 
 

@@ -9,6 +9,7 @@ build writes the same content again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +44,25 @@ def _failed_checks(report: DataFrame) -> int:
     return report.where(F.col("status") == F.lit("fail")).count()
 
 
+def _write_all(store: TableStore, tables: dict) -> None:
+    """Write independent tables as concurrent Spark jobs; each write commits on its own.
+
+    Small tables then overlap instead of queueing; on a busy cluster the
+    scheduler shares executors between them. The first failure is raised
+    after the others finish, and every table that did commit stays valid.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = [pool.submit(store.replace, name, build()) for name, build in tables.items()]
+    for future in futures:
+        future.result()
+
+
 def build_staging(raw, store: TableStore) -> None:
     graph = ModelGraph(raw)
-    for name in STAGING:
-        store.replace(name, getattr(graph, name))
-    store.replace(EVENTS_TARGET, inc.incremental_run(store.read_or_none(EVENTS_TARGET), raw.events))
+    target = store.read_or_none(EVENTS_TARGET)
+    tables = {name: (lambda n=name: getattr(graph, n)) for name in STAGING}
+    tables[EVENTS_TARGET] = lambda: inc.incremental_run(target, raw.events)
+    _write_all(store, tables)
 
 
 def check_staging(raw, store: TableStore) -> int:
@@ -60,12 +75,12 @@ def check_staging(raw, store: TableStore) -> int:
 
 def build_intermediate(raw, store: TableStore) -> None:
     graph = _stored_graph(raw, store, STAGING)
-    store.replace("int_trips", graph.int_trips)
-    store.replace("int_payments", graph.int_payments)
+    _write_all(store, {"int_trips": lambda: graph.int_trips,
+                       "int_payments": lambda: graph.int_payments})
     graph = _stored_graph(raw, store, STAGING + ["int_trips", "int_payments"])
-    store.replace("int_trips_enriched", graph.int_trips_enriched)
-    store.replace("int_driver_metrics", graph.int_driver_metrics)
-    store.replace("int_rider_metrics", graph.int_rider_metrics)
+    _write_all(store, {"int_trips_enriched": lambda: graph.int_trips_enriched,
+                       "int_driver_metrics": lambda: graph.int_driver_metrics,
+                       "int_rider_metrics": lambda: graph.int_rider_metrics})
 
 
 def check_intermediate(raw, store: TableStore) -> int:
@@ -77,10 +92,10 @@ def check_intermediate(raw, store: TableStore) -> int:
 
 def build_marts(raw, store: TableStore) -> None:
     stored = _stored_graph(raw, store, ["stg_cities"] + INTERMEDIATE)
-    store.replace("facts_trips", m.facts_trips(stored.int_trips_enriched))
-    store.replace("dim_drivers", m.dim_drivers(stored.int_driver_metrics))
-    store.replace("dim_riders", m.dim_riders(stored.int_rider_metrics))
-    store.replace("dim_cities", m.dim_cities(stored.stg_cities))
+    _write_all(store, {"facts_trips": lambda: m.facts_trips(stored.int_trips_enriched),
+                       "dim_drivers": lambda: m.dim_drivers(stored.int_driver_metrics),
+                       "dim_riders": lambda: m.dim_riders(stored.int_rider_metrics),
+                       "dim_cities": lambda: m.dim_cities(stored.stg_cities)})
 
 
 def gated_build(spark: SparkSession, raw, store: TableStore, on_fail: str = "stop") -> DataFrame:
