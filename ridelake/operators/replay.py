@@ -135,12 +135,11 @@ def _lower_bound(candidates: DataFrame, key: str, steps: list[int], w_first: int
     maximum of those earliest rows' times by the run that first sees them,
     which is close to the true watermarks when most keys arrive once.
     """
-    from pyspark.sql import Window
-
-    earliest = F.min("_us").over(Window.partitionBy(key))
-    firsts = (candidates.withColumn("_key_first", earliest)
-              .where(F.col("_us") == F.col("_key_first"))
-              .groupBy("_step").agg(F.max("_us").alias("_m")))
+    # Earliest (time, step) per key by aggregation, which combines map-side,
+    # so a key repeated on a huge number of rows costs no single task much.
+    earliest = candidates.groupBy(key).agg(F.min(F.struct("_us", "_step")).alias("_first"))
+    firsts = earliest.groupBy(F.col("_first._step").alias("_step")).agg(
+        F.max("_first._us").alias("_m"))
     by_step = {r["_step"]: r["_m"] for r in firsts.collect()}
     bound, running = {}, w_first
     pending = max((m for st, m in by_step.items() if st < steps[0]), default=w_first)

@@ -19,6 +19,7 @@ from ridelake.functions.expressions import (
     seconds_between,
 )
 from ridelake.operators.ranking import nearest_rank, strictly_less_counts
+from ridelake.operators.sequences import carry_last
 
 COMPLETED = "completed"
 SUCCESS = "success"
@@ -269,17 +270,22 @@ def payment_retry_recovery(payments: DataFrame) -> DataFrame:
     """Per provider of failed payments: failures, recoveries and the median delay.
 
     A failure's recovery is the earliest success on the same trip strictly
-    after it. Each trip's payments are ordered newest first and the latest
-    success seen so far is carried to each failure (a window per trip; a trip
-    has only a handful of payments).
+    after it: each trip's payments are walked newest first and the last
+    success seen is carried to each failure, in day chunks so that even a
+    trip with a vast number of payments is spread over tasks.
     """
     base = payments.where(F.col("trip_id").isNotNull() & F.col("created_at").isNotNull())
     is_success = F.col("payment_status") == F.lit(SUCCESS)
-    ordered = Window.partitionBy("trip_id").orderBy(
-        F.col("created_at").desc(), is_success.cast("int").asc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carried = base.withColumn(
-        "_next_success", F.min(F.when(is_success, F.col("created_at"))).over(ordered))
+    # Walk each trip's payments newest first (failures before successes at
+    # equal times, so only strictly later successes count), chunked by day.
+    walk = base.select(
+        "trip_id", "payment_status", "payment_provider", "created_at",
+        (-F.unix_micros("created_at")).alias("_back"),
+        F.coalesce(is_success.cast("int"), F.lit(0)).alias("_succ"),
+        (-F.unix_date(utc_date("created_at"))).alias("_chunk"),
+        F.when(is_success, F.col("created_at")).alias("_success_at"))
+    carried = carry_last(walk, "trip_id", "_chunk", ["_back", "_succ"], "_success_at",
+                         "_next_success")
     failures = carried.where(F.col("payment_status") == F.lit(FAILED)).withColumn(
         "_delay", F.when(F.col("_next_success") > F.col("created_at"),
                          seconds_between("created_at", "_next_success")))
