@@ -120,3 +120,56 @@ class TableStore:
 
         current = self.read_or_none(table)
         return self.replace(table, upsert(current, batch, key))
+
+
+class ChangeLogTable:
+    """A keyed table stored as a log of per-batch changes and merged on read.
+
+    Each micro-batch appends only the rows it changed, as its own committed
+    folder ``b<batch>-<attempt>/`` (idempotent: a batch already committed is
+    skipped). Reading unions the committed batches and keeps, per key, the
+    row of the latest batch. Writes cost the batch, not the table, so a
+    long-running stream does not rewrite its state every micro-batch.
+    """
+
+    _BATCH = re.compile(r"^b(\d{10})-[0-9a-f]{32}$")
+
+    def __init__(self, store: TableStore, table: str, key: list[str]):
+        self.store = store
+        self.table = table
+        self.key = key
+
+    def _batches(self) -> dict[int, str]:
+        fs, path_cls, root = self.store._fs, self.store._Path, f"{self.store.root}/{self.table}"
+        if not fs.exists(path_cls(root)):
+            return {}
+        out = {}
+        for status in fs.listStatus(path_cls(root)):
+            m = self._BATCH.match(status.getPath().getName())
+            if m and fs.exists(path_cls(f"{root}/{status.getPath().getName()}/_SUCCESS")):
+                out[int(m.group(1))] = f"{root}/{status.getPath().getName()}"
+        return out
+
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id in self._batches()
+
+    def append(self, batch_id: int, changes: DataFrame) -> None:
+        from pyspark.sql import functions as F
+
+        if self.has_batch(batch_id):
+            return
+        changes.withColumn("_batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
+            f"{self.store.root}/{self.table}/b{batch_id:010d}-{uuid.uuid4().hex}")
+
+    def read(self) -> DataFrame | None:
+        """Current rows: one scan of every committed batch, newest row per key."""
+        from pyspark.sql import Window
+        from pyspark.sql import functions as F
+
+        batches = self._batches()
+        if not batches:
+            return None
+        rows = self.store.spark.read.parquet(*[batches[b] for b in sorted(batches)])
+        latest = Window.partitionBy(*self.key).orderBy(F.col("_batch").desc())
+        return (rows.withColumn("_rn", F.row_number().over(latest))
+                .where(F.col("_rn") == 1).drop("_rn", "_batch"))

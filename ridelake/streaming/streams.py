@@ -3,9 +3,11 @@
 Each job reads a raw table as a file stream with its declared schema, runs
 until everything available is processed (``availableNow``), and keeps its
 progress in a checkpoint, so a restart continues where the last committed
-micro-batch ended and never reads a row twice. Sinks that update stored
-tables commit each micro-batch as table version ``batch_id + 1``; a batch
-replayed after a crash finds its version already committed and skips it.
+micro-batch ended and never reads a row twice. Keyed state that grows with
+the data lives in Spark's state store or in change logs (``ChangeLogTable``)
+that each micro-batch appends to with only its changed rows; small state
+tables are rewritten per batch as version ``batch_id + 1``. Either way a
+batch replayed after a crash finds its output already committed and skips it.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.expressions import MICROS_PER_HOUR, hour_start_utc
-from ridelake.operators.merge import upsert
 from ridelake.operators.replay import replay_watermark_runs
 from ridelake.operators.staging import dedup_keep_first, typed_projection, valid_key_filter
 from ridelake.plans.incremental import KEY as EVENT_KEY
@@ -22,7 +23,7 @@ from ridelake.plans.incremental import TIES as EVENT_TIES
 from ridelake.plans.incremental import TS as EVENT_TS
 from ridelake.plans.models import int_payments, stg_payments
 from ridelake.schemas import EVENT_COLUMNS, LOADED_AT, RAW_SCHEMAS, STAGE_SPECS
-from ridelake.sources.store import TableStore
+from ridelake.sources.store import ChangeLogTable, TableStore
 
 
 def raw_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -42,45 +43,62 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 # Status events: watermark, dedup and upsert per landed hour ---------------------
 
-def apply_status_event_batch(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
+def apply_status_event_batch(target: ChangeLogTable, marks: ChangeLogTable, batch: DataFrame,
+                             batch_id: int) -> None:
     """Apply one micro-batch, hour of landing by hour, to the stored target.
 
     A micro-batch may hold several landed hours; they are applied in hour
     order as separate watermark runs (in a few distributed jobs, see
     ``replay_watermark_runs``). The first non-empty hour of an empty target
-    loads whole.
+    loads whole. Only the rows this batch stages are appended to the target's
+    change log; the watermark after the batch is kept in a one-row-per-batch
+    log, since the target's largest time only grows (every upserted row is
+    newer than the watermark it replaced rows under).
     """
-    if store.is_committed(table, batch_id + 1):
+    if marks.has_batch(batch_id):
         return
+    spark = batch.sparkSession
+    previous = marks.read()
+    state = previous.first() if previous is not None else None
+    loaded = bool(state and state["loaded"])
+    w_before = state["watermark_us"] if state else None
     hour = F.call_function("div", F.unix_micros(LOADED_AT), F.lit(MICROS_PER_HOUR))
     rows = valid_key_filter(typed_projection(
         batch.withColumn("_hour", hour), EVENT_COLUMNS + [("_hour", "long")]), EVENT_KEY).persist()
     bounds = rows.agg(F.min("_hour").alias("lo"), F.max("_hour").alias("hi")).first()
-    target = store.read_or_none(table)
-    if bounds["lo"] is None:
-        store.replace(table, target if target is not None else rows.drop("_hour"), version=batch_id + 1)
-        return
-    stepped = rows.withColumn("_step", (F.col("_hour") - F.lit(bounds["lo"]) + 1).cast("int")).drop("_hour")
-    initial = None
-    if target is not None and not target.isEmpty():
-        w = target.agg(F.max(F.unix_micros(EVENT_TS))).first()[0]
-        if w is None:
-            store.replace(table, target, version=batch_id + 1)
-            return
-        initial = w
-    result = replay_watermark_runs(stepped, EVENT_KEY, EVENT_TS, EVENT_TIES,
-                                   int(bounds["hi"] - bounds["lo"] + 1), cumulative=False,
-                                   initial_watermark_us=initial)
-    store.replace(table, upsert(target, result.target, EVENT_KEY), version=batch_id + 1)
+    staged = None
+    if bounds["lo"] is not None and (not loaded or w_before is not None):
+        stepped = rows.withColumn("_step", (F.col("_hour") - F.lit(bounds["lo"]) + 1).cast("int")) \
+            .drop("_hour")
+        result = replay_watermark_runs(stepped, EVENT_KEY, EVENT_TS, EVENT_TIES,
+                                       int(bounds["hi"] - bounds["lo"] + 1), cumulative=False,
+                                       initial_watermark_us=w_before if loaded else None)
+        staged = result.target.persist()
+        target.append(batch_id, staged)
+    w_after = w_before
+    if staged is not None:
+        newest = staged.agg(F.max(F.unix_micros(EVENT_TS))).first()[0]
+        if newest is not None:
+            w_after = newest if w_after is None else max(w_after, newest)
+        loaded = loaded or not staged.isEmpty()
+    marks.append(batch_id, spark.createDataFrame(
+        [("w", loaded, w_after)], "k string, loaded boolean, watermark_us long"))
+    rows.unpersist()
 
 
 def status_events_stream(spark: SparkSession, root: str, store: TableStore,
                          table: str = "stg_driver_status_events_stream") -> DataFrame:
+    target = ChangeLogTable(store, table, [EVENT_KEY])
+    marks = ChangeLogTable(store, f"{table}_watermark", ["k"])
     stream = raw_stream(spark, root, "driver_status_events_raw")
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: apply_status_event_batch(store, table, df, batch_id))
+        lambda df, batch_id: apply_status_event_batch(target, marks, df, batch_id))
     _run(writer, f"{store.root}/_checkpoints/{table}")
-    return store.read(table)
+    current = target.read()
+    if current is None:
+        return typed_projection(spark.createDataFrame([], RAW_SCHEMAS["driver_status_events_raw"]),
+                                EVENT_COLUMNS)
+    return current.select(*[c for c, _ in EVENT_COLUMNS])
 
 
 # Distinct trip requests per city and hour, revised by late rows ---------------
@@ -91,7 +109,8 @@ def city_hourly_demand_stream(spark: SparkSession, root: str, store: TableStore,
 
     The stream keeps every (city, window, trip) it has seen in its state
     store (no watermark: late rows are never dropped) and emits the revised
-    count of each window it touches; each micro-batch upserts those counts.
+    count of each window it touches; each micro-batch appends those counts to
+    a change log read newest-first per window.
     """
     trips = raw_stream(spark, root, "trips_raw")
     pairs = (trips.where((F.col("trip_id") >= 0) & F.col("requested_at").isNotNull())
@@ -99,16 +118,13 @@ def city_hourly_demand_stream(spark: SparkSession, root: str, store: TableStore,
              .dropDuplicates(["city_id", "window_start", "trip_id"]))
     counts = pairs.groupBy("city_id", "window_start").agg(F.count(F.lit(1)).alias("requests"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(table, batch_id + 1):
-            return
-        store.replace(table, upsert(store.read_or_none(table), batch, ["city_id", "window_start"]),
-                      version=batch_id + 1)
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink),
-         f"{store.root}/_checkpoints/{table}")
-    return store.read(table) if store.exists(table) else counts.sparkSession.createDataFrame(
-        [], "city_id long, window_start timestamp, requests long")
+    log = ChangeLogTable(store, table, ["city_id", "window_start"])
+    _run(counts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: log.append(batch_id, batch)), f"{store.root}/_checkpoints/{table}")
+    current = log.read()
+    if current is None:
+        return spark.createDataFrame([], "city_id long, window_start timestamp, requests long")
+    return current.select("city_id", "window_start", "requests")
 
 
 # Per-trip payment rollup kept current -----------------------------------------
@@ -195,21 +211,27 @@ def driver_online_now_stream(spark: SparkSession, root: str, store: TableStore,
 
 def status_event_dedup_stream(spark: SparkSession, root: str, store: TableStore,
                               table: str = "driver_status_events_first") -> DataFrame:
-    """Land each event id once: the first row to arrive wins, later copies are dropped."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(table, batch_id + 1):
-            return
-        rows = batch.where(F.col("event_id") >= 0).select(
-            "event_id", "driver_id", "status", "event_timestamp", LOADED_AT)
-        first = dedup_keep_first(rows, "event_id", [LOADED_AT, "event_timestamp", "driver_id", "status"])
-        landed = store.read_or_none(table)
-        new = first if landed is None else first.join(landed.select("event_id"), "event_id", "left_anti")
-        store.replace(table, new if landed is None else landed.unionByName(new), version=batch_id + 1)
+    """Land each event id once: the first row to arrive wins, later copies are dropped.
 
+    The stream keeps, per event id in its state store, the smallest
+    (load time, event time, driver, status), NULLs first; in update mode it
+    emits an id only when that first arrival changes (normally once). Each
+    micro-batch appends those rows to a change log.
+    """
     events = raw_stream(spark, root, "driver_status_events_raw")
-    _run(events.writeStream.foreachBatch(sink), f"{store.root}/_checkpoints/{table}")
-    return store.read(table)
+    first = (events.where(F.col("event_id") >= 0)
+             .groupBy("event_id")
+             .agg(F.min(F.struct(LOADED_AT, "event_timestamp", "driver_id", "status")).alias("_first"))
+             .select("event_id", "_first.driver_id", "_first.status", "_first.event_timestamp",
+                     F.col(f"_first.{LOADED_AT}").alias(LOADED_AT)))
+    log = ChangeLogTable(store, table, ["event_id"])
+    _run(first.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: log.append(batch_id, batch)), f"{store.root}/_checkpoints/{table}")
+    current = log.read()
+    if current is None:
+        return spark.createDataFrame([], "event_id long, driver_id long, status string, "
+                                         "event_timestamp timestamp, _loaded_at timestamp")
+    return current.select("event_id", "driver_id", "status", "event_timestamp", LOADED_AT)
 
 
 # Raw landing ---------------------------------------------------------------------
