@@ -161,6 +161,13 @@ class ChangeLogTable:
         changes.withColumn("_batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
             f"{self.store.root}/{self.table}/b{batch_id:010d}-{uuid.uuid4().hex}")
 
+    def raw_rows(self, exclude_batch: int | None = None) -> DataFrame | None:
+        """Every appended row of every committed batch (optionally but one), unmerged."""
+        batches = {b: p for b, p in self._batches().items() if b != exclude_batch}
+        if not batches:
+            return None
+        return self.store.spark.read.parquet(*[batches[b] for b in sorted(batches)])
+
     def read(self) -> DataFrame | None:
         """Current rows: one scan of every committed batch, newest row per key."""
         from pyspark.sql import Window

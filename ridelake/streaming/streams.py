@@ -129,46 +129,63 @@ def city_hourly_demand_stream(spark: SparkSession, root: str, store: TableStore,
 
 # Per-trip payment rollup kept current -----------------------------------------
 
+def _earliest_payments(log_rows: DataFrame) -> DataFrame:
+    """Staged payments from appended rows: the earliest row per payment id, as staging picks it."""
+    spec = STAGE_SPECS["payments"]
+    return dedup_keep_first(log_rows.select(*spec.names), spec.key, spec.tie_order)
+
+
 def trip_payment_rollup_stream(spark: SparkSession, root: str, store: TableStore,
                                table: str = "int_payments_stream") -> DataFrame:
     """Per-trip payment rollup that always equals the batch rollup of everything landed.
 
-    Each micro-batch stages its payments, merges them into the stored staged
-    payments (the earliest row per payment id wins, even if it lands late),
-    and recomputes the rollup only for the trips whose payments changed.
+    Each micro-batch appends its own staged payments to a payments log (the
+    earliest row per payment id wins when the log is read, even if it lands
+    late), then recomputes the rollup only for the trips it touched (its own
+    trips and those of rows its payments displace) and appends those rollup
+    rows to a change log; a trip left without payments gets a tombstone.
+    Writes cost the batch; reads are scans of the logs filtered by semi-joins.
     """
-    staged_table = "stg_payments_stream"
     spec = STAGE_SPECS["payments"]
+    payments_log = ChangeLogTable(store, "stg_payments_log", ["payment_id", "_batch_row"])
+    rollup_log = ChangeLogTable(store, table, ["trip_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.is_committed(table, version):
+        if rollup_log.has_batch(batch_id):
             return
-        previous = store.read_version(staged_table, version - 1)
-        if not store.is_committed(staged_table, version):
-            incoming = stg_payments(batch)
-            merged = incoming if previous is None else dedup_keep_first(
-                previous.unionByName(incoming), spec.key, spec.tie_order)
-            store.replace(staged_table, merged, version=version)
-        staged_now = store.read_version(staged_table, version)
-        # Trips touched by this batch: those of its rows and of the rows they may displace.
-        incoming_ids = valid_key_filter(typed_projection(batch, spec.columns), spec.key) \
-            .select("payment_id", "trip_id")
-        touched = incoming_ids.select("trip_id")
-        if previous is not None:
-            displaced = previous.join(incoming_ids.select("payment_id"), "payment_id").select("trip_id")
-            touched = touched.unionByName(displaced)
+        incoming = stg_payments(batch).persist()
+        before = payments_log.raw_rows(exclude_batch=batch_id)
+        payments_log.append(batch_id, incoming.withColumn("_batch_row", F.lit(batch_id)))
+        ids = incoming.select("payment_id")
+        touched = incoming.select("trip_id")
+        if before is not None:
+            previous = _earliest_payments(before.join(ids, "payment_id", "left_semi"))
+            touched = touched.unionByName(previous.select("trip_id"))
         touched = touched.distinct()
-        fresh = int_payments(staged_now.join(
-            touched, staged_now["trip_id"].eqNullSafe(touched["trip_id"]), "left_semi"))
-        rollup = store.read_version(table, version - 1)
-        kept = None if rollup is None else rollup.join(
-            touched, rollup["trip_id"].eqNullSafe(touched["trip_id"]), "left_anti")
-        store.replace(table, fresh if kept is None else kept.unionByName(fresh), version=version)
+        everything = payments_log.raw_rows()
+        current = _earliest_payments(everything.join(
+            everything.join(touched, everything["trip_id"].eqNullSafe(touched["trip_id"]), "left_semi")
+            .select("payment_id").distinct(), "payment_id", "left_semi"))
+        current = current.join(touched, current["trip_id"].eqNullSafe(touched["trip_id"]), "left_semi")
+        fresh = int_payments(current).withColumn("_deleted", F.lit(False))
+        gone = (touched.join(fresh.select("trip_id"), touched["trip_id"].eqNullSafe(fresh["trip_id"]),
+                             "left_anti")
+                .select("trip_id", F.lit(None).cast("decimal(38,9)").alias("net_revenue"),
+                        F.lit(None).cast("long").alias("successful_payments"),
+                        F.lit(None).cast("long").alias("failed_payments"),
+                        F.lit(None).cast("string").alias("duplicate_payment_flag"),
+                        F.lit(True).alias("_deleted")))
+        rollup_log.append(batch_id, fresh.unionByName(gone))
+        incoming.unpersist()
 
     payments = raw_stream(spark, root, "payments_raw")
     _run(payments.writeStream.foreachBatch(sink), f"{store.root}/_checkpoints/{table}")
-    return store.read(table)
+    current = rollup_log.read()
+    columns = ["trip_id", "net_revenue", "successful_payments", "failed_payments",
+               "duplicate_payment_flag"]
+    if current is None:
+        return int_payments(stg_payments(spark.createDataFrame([], RAW_SCHEMAS["payments_raw"])))
+    return current.where(~F.col("_deleted")).select(*columns)
 
 
 # Drivers online now -------------------------------------------------------------
