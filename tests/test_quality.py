@@ -74,6 +74,7 @@ def test_freshness_bands(spark):
     """Newest update 12:00: 13:00 passes, 13:01 warns, 14:01 errors; empty is an error."""
     from ridelake.plans.quality import trips_source_freshness
     utc = dt.timezone.utc
+    # Made-up update times for the test.
     df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 12, 0, tzinfo=utc),), (None,)],
                                "updated_at timestamp")
     def status(hour, minute):

@@ -17,7 +17,8 @@ REPORTS = [
     "referral_code_performance", "top_riders_by_lifetime_value", "top_cities_by_revenue_month",
     "rider_inactivity_list", "rider_rfm_segments", "rider_cohort_retention",
     "rider_first_trip_latency", "driver_cohort_activity", "driver_status_flapping",
-    "driver_online_sessions", "driver_status_at_request",
+    "driver_online_sessions", "driver_status_at_request", "driver_daily_online_hours",
+    "driver_utilization",
 ]
 
 
