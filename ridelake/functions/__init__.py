@@ -1,7 +1,6 @@
 """Column expressions shared by the models (all JVM-side, no Python UDFs)."""
 
 from ridelake.functions.expressions import (
-    OPEN_END,
     coalesce_zero,
     exact_sum,
     hour_of_day_utc,
@@ -17,7 +16,7 @@ from ridelake.functions.expressions import (
 )
 
 __all__ = [
-    "OPEN_END", "coalesce_zero", "exact_sum", "hour_of_day_utc", "hour_start_utc",
+    "coalesce_zero", "exact_sum", "hour_of_day_utc", "hour_start_utc",
     "month_start_utc", "net_amount", "seconds_between", "seconds_text", "to_money",
     "trip_duration_minutes", "utc_date", "yn_flag",
 ]

@@ -7,8 +7,6 @@ still 20 minutes, and a UTC date is a UTC date in any session).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +15,6 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# End of an open history version.
-OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0)
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -113,12 +107,6 @@ def hour_of_day_utc(ts) -> Column:
     return F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
-def day_start_utc(ts) -> Column:
-    """UTC midnight at or before an instant."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)))
-
-
 def next_daily_run(ts, hour: int = 1) -> Column:
     """First run instant strictly after ``ts`` of a job scheduled daily at ``hour``:00 UTC.
 

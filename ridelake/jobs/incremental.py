@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs.common import models, warehouse
 from ridelake.plans import incremental as inc
-from ridelake.plans import models as m
 from ridelake.sources.raw import RawTables
 
 TARGET = "stg_driver_status_events_daily"
@@ -48,8 +47,3 @@ def stg_driver_status_events_rerun(spark: SparkSession, root: str) -> DataFrame:
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     models(spark, root)
     return inc.late_event_report(RawTables(spark, root).events)
-
-
-def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    models(spark, root)
-    return m.stg_driver_status_events(RawTables(spark, root).events)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR, next_daily_run
+from ridelake.functions.expressions import MICROS_PER_DAY, next_daily_run
 from ridelake.operators.merge import high_watermark_filter, max_value, upsert
 from ridelake.operators.replay import ReplayResult, micros_to_timestamp, replay_watermark_runs
 from ridelake.operators.staging import typed_projection, valid_key_filter
@@ -116,8 +116,3 @@ def late_event_report(events_raw: DataFrame) -> DataFrame:
                     F.coalesce("new_rows", F.lit(0)).cast("long").alias("new_rows"),
                     F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
                     F.coalesce("null_time_rows", F.lit(0)).cast("long").alias("null_time_rows")))
-
-
-def hourly_step(loaded_at: str = LOADED_AT):
-    us = F.unix_micros(F.col(loaded_at))
-    return F.call_function("div", us - F.pmod(us, F.lit(MICROS_PER_HOUR)), F.lit(MICROS_PER_HOUR))

@@ -1,6 +1,5 @@
 """Streaming jobs end in the same state as their batch counterparts, across restarts."""
 
-import os
 import tempfile
 
 import pandas as pd
