@@ -127,28 +127,44 @@ class ChangeLogTable:
 
     Each micro-batch appends only the rows it changed, as its own committed
     folder ``b<batch>-<attempt>/`` (idempotent: a batch already committed is
-    skipped). Reading unions the committed batches and keeps, per key, the
-    row of the latest batch. Writes cost the batch, not the table, so a
-    long-running stream does not rewrite its state every micro-batch.
+    skipped). Reading merges the rows of the latest compaction and of every
+    later batch; by default the row of the latest batch wins per key, and a
+    log may give its own ``merge`` (for example, earliest row per key).
+    ``compact(batch)`` writes the merged rows as of a batch as one committed
+    snapshot ``c<batch>-<attempt>/``, after which reads skip older batches.
+    Writes cost the batch, not the table.
     """
 
-    _BATCH = re.compile(r"^b(\d{10})-[0-9a-f]{32}$")
+    _ENTRY = re.compile(r"^([bc])(\d{10})-[0-9a-f]{32}$")
 
-    def __init__(self, store: TableStore, table: str, key: list[str]):
+    def __init__(self, store: TableStore, table: str, key: list[str], merge=None):
         self.store = store
         self.table = table
         self.key = key
+        self.merge = merge or self._newest_per_key
 
-    def _batches(self) -> dict[int, str]:
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        from pyspark.sql import Window
+        from pyspark.sql import functions as F
+
+        latest = Window.partitionBy(*self.key).orderBy(F.col("_batch").desc())
+        return (rows.withColumn("_rn", F.row_number().over(latest))
+                .where(F.col("_rn") == 1).drop("_rn"))
+
+    def _entries(self) -> tuple[dict[int, str], dict[int, str]]:
         fs, path_cls, root = self.store._fs, self.store._Path, f"{self.store.root}/{self.table}"
+        batches, compactions = {}, {}
         if not fs.exists(path_cls(root)):
-            return {}
-        out = {}
+            return batches, compactions
         for status in fs.listStatus(path_cls(root)):
-            m = self._BATCH.match(status.getPath().getName())
-            if m and fs.exists(path_cls(f"{root}/{status.getPath().getName()}/_SUCCESS")):
-                out[int(m.group(1))] = f"{root}/{status.getPath().getName()}"
-        return out
+            name = status.getPath().getName()
+            m = self._ENTRY.match(name)
+            if m and fs.exists(path_cls(f"{root}/{name}/_SUCCESS")):
+                (batches if m.group(1) == "b" else compactions)[int(m.group(2))] = f"{root}/{name}"
+        return batches, compactions
+
+    def _batches(self) -> dict[int, str]:
+        return self._entries()[0]
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id in self._batches()
@@ -161,22 +177,34 @@ class ChangeLogTable:
         changes.withColumn("_batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
             f"{self.store.root}/{self.table}/b{batch_id:010d}-{uuid.uuid4().hex}")
 
+    def _live_paths(self, exclude_batch: int | None = None) -> list[str]:
+        batches, compactions = self._entries()
+        base = max(compactions) if compactions else -1
+        paths = [compactions[base]] if compactions else []
+        paths += [batches[b] for b in sorted(batches) if b > base and b != exclude_batch]
+        return paths
+
     def raw_rows(self, exclude_batch: int | None = None) -> DataFrame | None:
-        """Every appended row of every committed batch (optionally but one), unmerged."""
-        batches = {b: p for b, p in self._batches().items() if b != exclude_batch}
-        if not batches:
+        """Rows of the latest compaction and every later batch (optionally but one), unmerged."""
+        paths = self._live_paths(exclude_batch)
+        if not paths:
             return None
-        return self.store.spark.read.parquet(*[batches[b] for b in sorted(batches)])
+        return self.store.spark.read.parquet(*paths)
 
     def read(self) -> DataFrame | None:
-        """Current rows: one scan of every committed batch, newest row per key."""
-        from pyspark.sql import Window
+        """Current rows: one scan of the live folders, merged per key."""
+        rows = self.raw_rows()
+        return None if rows is None else self.merge(rows).drop("_batch")
+
+    def compact(self, batch_id: int) -> None:
+        """Write the merged rows as of ``batch_id`` as one snapshot (idempotent)."""
         from pyspark.sql import functions as F
 
-        batches = self._batches()
-        if not batches:
-            return None
-        rows = self.store.spark.read.parquet(*[batches[b] for b in sorted(batches)])
-        latest = Window.partitionBy(*self.key).orderBy(F.col("_batch").desc())
-        return (rows.withColumn("_rn", F.row_number().over(latest))
-                .where(F.col("_rn") == 1).drop("_rn", "_batch"))
+        if batch_id in self._entries()[1]:
+            return
+        rows = self.raw_rows()
+        if rows is None:
+            return
+        merged = self.merge(rows).withColumn("_batch", F.lit(batch_id))
+        merged.write.mode("errorifexists").parquet(
+            f"{self.store.root}/{self.table}/c{batch_id:010d}-{uuid.uuid4().hex}")

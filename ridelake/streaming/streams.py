@@ -35,6 +35,16 @@ def raw_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     return reader.parquet(root)
 
 
+COMPACT_EVERY = 24
+
+
+def _append_and_compact(log: ChangeLogTable, batch_id: int, changes: DataFrame) -> None:
+    """Append a micro-batch's changes; every ``COMPACT_EVERY`` batches, compact the log."""
+    log.append(batch_id, changes)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        log.compact(batch_id)
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     query = (stream_writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -74,23 +84,24 @@ def apply_status_event_batch(target: ChangeLogTable, marks: ChangeLogTable, batc
                                        int(bounds["hi"] - bounds["lo"] + 1), cumulative=False,
                                        initial_watermark_us=w_before if loaded else None)
         staged = result.target.persist()
-        target.append(batch_id, staged)
+        _append_and_compact(target, batch_id, staged)
     w_after = w_before
     if staged is not None:
         newest = staged.agg(F.max(F.unix_micros(EVENT_TS))).first()[0]
         if newest is not None:
             w_after = newest if w_after is None else max(w_after, newest)
         loaded = loaded or not staged.isEmpty()
-    marks.append(batch_id, spark.createDataFrame(
+    _append_and_compact(marks, batch_id, spark.createDataFrame(
         [("w", loaded, w_after)], "k string, loaded boolean, watermark_us long"))
     rows.unpersist()
 
 
 def status_events_stream(spark: SparkSession, root: str, store: TableStore,
-                         table: str = "stg_driver_status_events_stream") -> DataFrame:
+                         table: str = "stg_driver_status_events_stream",
+                         max_files: int | None = None) -> DataFrame:
     target = ChangeLogTable(store, table, [EVENT_KEY])
     marks = ChangeLogTable(store, f"{table}_watermark", ["k"])
-    stream = raw_stream(spark, root, "driver_status_events_raw")
+    stream = raw_stream(spark, root, "driver_status_events_raw", max_files)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: apply_status_event_batch(target, marks, df, batch_id))
     _run(writer, f"{store.root}/_checkpoints/{table}")
@@ -120,7 +131,8 @@ def city_hourly_demand_stream(spark: SparkSession, root: str, store: TableStore,
 
     log = ChangeLogTable(store, table, ["city_id", "window_start"])
     _run(counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: log.append(batch_id, batch)), f"{store.root}/_checkpoints/{table}")
+        lambda batch, batch_id: _append_and_compact(log, batch_id, batch)),
+         f"{store.root}/_checkpoints/{table}")
     current = log.read()
     if current is None:
         return spark.createDataFrame([], "city_id long, window_start timestamp, requests long")
@@ -147,7 +159,9 @@ def trip_payment_rollup_stream(spark: SparkSession, root: str, store: TableStore
     Writes cost the batch; reads are scans of the logs filtered by semi-joins.
     """
     spec = STAGE_SPECS["payments"]
-    payments_log = ChangeLogTable(store, "stg_payments_log", ["payment_id", "_batch_row"])
+    payments_log = ChangeLogTable(store, "stg_payments_log", ["payment_id"],
+                                  merge=lambda rows: _earliest_payments(rows).withColumn(
+                                      "_batch", F.lit(0)))
     rollup_log = ChangeLogTable(store, table, ["trip_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -155,7 +169,7 @@ def trip_payment_rollup_stream(spark: SparkSession, root: str, store: TableStore
             return
         incoming = stg_payments(batch).persist()
         before = payments_log.raw_rows(exclude_batch=batch_id)
-        payments_log.append(batch_id, incoming.withColumn("_batch_row", F.lit(batch_id)))
+        _append_and_compact(payments_log, batch_id, incoming)
         ids = incoming.select("payment_id")
         touched = incoming.select("trip_id")
         if before is not None:
@@ -175,7 +189,7 @@ def trip_payment_rollup_stream(spark: SparkSession, root: str, store: TableStore
                         F.lit(None).cast("long").alias("failed_payments"),
                         F.lit(None).cast("string").alias("duplicate_payment_flag"),
                         F.lit(True).alias("_deleted")))
-        rollup_log.append(batch_id, fresh.unionByName(gone))
+        _append_and_compact(rollup_log, batch_id, fresh.unionByName(gone))
         incoming.unpersist()
 
     payments = raw_stream(spark, root, "payments_raw")
@@ -243,7 +257,8 @@ def status_event_dedup_stream(spark: SparkSession, root: str, store: TableStore,
                      F.col(f"_first.{LOADED_AT}").alias(LOADED_AT)))
     log = ChangeLogTable(store, table, ["event_id"])
     _run(first.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: log.append(batch_id, batch)), f"{store.root}/_checkpoints/{table}")
+        lambda batch, batch_id: _append_and_compact(log, batch_id, batch)),
+         f"{store.root}/_checkpoints/{table}")
     current = log.read()
     if current is None:
         return spark.createDataFrame([], "event_id long, driver_id long, status string, "

@@ -1,5 +1,6 @@
 """Streaming jobs end in the same state as their batch counterparts, across restarts."""
 
+import os
 import tempfile
 
 import pandas as pd
@@ -107,3 +108,21 @@ def test_restarted_streams_equal_batch(spark, sf01, landing):
     counts = {r.table_name: r.rows_landed for r in landed.collect()}
     for name in RAW_TABLES:
         assert counts[name] == graph.raw[name].count()
+
+
+def test_status_events_stream_over_many_batches_with_compaction(spark, sf001):
+    """Thirty landed files cut at hour boundaries, one per micro-batch, so the logs compact."""
+    table = pq.read_table(f"{sf001}/driver_status_events_raw.parquet")
+    df = table.to_pandas()
+    folder = tempfile.mkdtemp(prefix="landing-")
+    hours = df["_loaded_at"].dt.floor("h")
+    bounds = hours.quantile([i / 30 for i in range(31)]).dt.floor("h").tolist()
+    bounds[-1] = hours.max() + pd.Timedelta(hours=1)
+    for i in range(30):
+        part = df[(hours >= bounds[i]) & (hours < bounds[i + 1])] if i else df[hours < bounds[1]]
+        path = f"{folder}/driver_status_events_raw-{i:03d}.parquet"
+        pq.write_table(table.from_pandas(part, schema=table.schema, preserve_index=False), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    store = fresh_store(spark, "t")
+    got = streams.status_events_stream(spark, folder, store, max_files=1)
+    assert _spark_rows(got) == _rows(simulate_hourly_batches(df))
