@@ -82,7 +82,16 @@ def unique_report(df: DataFrame, table: str, column: str) -> DataFrame:
 
 def relationship_report(child: DataFrame, table: str, column: str,
                         parent: DataFrame, field: str) -> DataFrame:
-    failures = check_relationships(child, column, parent, field).agg(F.count(F.lit(1)).alias("f"))
+    """Count of child rows whose key has no parent.
+
+    The child is first reduced to (key, rows) with map-side aggregation, so
+    the anti join shuffles distinct keys rather than every child row.
+    """
+    per_key = (child.where(F.col(column).isNotNull()).groupBy(column)
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    parent_keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
+    missing = per_key.join(parent_keys, column, "left_anti")
+    failures = missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("f"))
     return failures.select(*_report(table, "relationships", column, F.col("f")))
 
 
