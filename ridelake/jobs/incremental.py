@@ -11,11 +11,16 @@ from ridelake.sources.raw import RawTables
 TARGET = "stg_driver_status_events_daily"
 
 
-def _replayed_target(spark: SparkSession, root: str) -> DataFrame:
+def _store_replayed_target(spark: SparkSession, root: str):
+    """Write the target left by the daily runs to the warehouse; return the store."""
     models(spark, root)
     events = RawTables(spark, root).events
     result, _ = inc.replay_daily_runs(events)
-    return inc.empty_target(events) if result is None else result.target
+    store = warehouse(spark, root)
+    store.replace(TARGET, inc.empty_target(events) if result is None else result.target)
+    if result is not None:
+        result.release()
+    return store
 
 
 def stg_driver_status_events_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -24,9 +29,7 @@ def stg_driver_status_events_incremental(spark: SparkSession, root: str) -> Data
     The daily states are derived in a few distributed jobs (see
     ``replay_watermark_runs``) and the final target is stored in one atomic write.
     """
-    store = warehouse(spark, root)
-    store.replace(TARGET, _replayed_target(spark, root))
-    return store.read(TARGET)
+    return _store_replayed_target(spark, root).read(TARGET)
 
 
 def stg_driver_status_events_rerun(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +39,7 @@ def stg_driver_status_events_rerun(spark: SparkSession, root: str) -> DataFrame:
     only when its write succeeds, so a run stopped before its write and started
     again leaves the same table as one uninterrupted run.
     """
-    store = warehouse(spark, root)
-    store.replace(TARGET, _replayed_target(spark, root))
+    store = _store_replayed_target(spark, root)
     target = store.read(TARGET)
     events = RawTables(spark, root).events
     store.replace(TARGET + "_rerun", inc.incremental_run(target, events))

@@ -46,6 +46,12 @@ class ReplayResult:
     watermarks: dict                # run step -> watermark in microseconds before it (None if empty)
     first_step: int | None          # step of the full (first) load, None if nothing loaded
     iterations: int
+    cached: tuple = ()              # inputs kept in memory while the result is consumed
+
+    def release(self) -> None:
+        """Drop the cached inputs once ``target`` has been written or is no longer needed."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def _broadcast_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -118,12 +124,15 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
     parts = [p for p in (full_pairs, pairs) if p is not None]
     if not parts:
         base.unpersist()
+        if pairs is not None:
+            candidates.unpersist()
         return ReplayResult(rows.limit(0).select(key, ts, *ties), watermarks, first, iterations)
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p.select(*union.columns))
     final = dedup_keep_first(union, key, order).select(key, ts, *ties)
-    return ReplayResult(final, watermarks, first, iterations)
+    cached = (base,) if pairs is None else (base, candidates)
+    return ReplayResult(final, watermarks, first, iterations, cached)
 
 
 def _lower_bound(candidates: DataFrame, key: str, steps: list[int], w_first: int) -> dict:

@@ -20,6 +20,7 @@ from ridelake.functions.expressions import (
 )
 from ridelake.operators.ranking import nearest_rank, strictly_less_counts
 from ridelake.operators.sequences import carry_last
+from ridelake.session import shared_dir
 
 COMPLETED = "completed"
 SUCCESS = "success"
@@ -356,7 +357,10 @@ def rider_rfm_segments(dim_riders: DataFrame, as_of_date=dt.date(2026, 1, 1)) ->
         "rider_id",
         F.datediff(F.lit(as_of_date), utc_date("last_ride_date")).cast("int").alias("recency_days"),
         F.col("rider_total_trips").alias("frequency"),
-        F.col("rider_lifetime_value").alias("monetary")).persist()
+        F.col("rider_lifetime_value").alias("monetary"))
+    # Used by four passes; a reliable checkpoint fixes it once without holding memory.
+    shared_dir(active.sparkSession)
+    active = active.checkpoint(eager=True)
     n = active.count()
     out = active
     # Worse recency is a larger value: rank on the negated value.

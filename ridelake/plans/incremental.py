@@ -96,6 +96,7 @@ def late_event_report(events_raw: DataFrame) -> DataFrame:
     schema = "run_at timestamp, watermark timestamp"
     if schedule is None:
         return spark.createDataFrame([], schema + ", new_rows long, late_rows long, null_time_rows long")
+    result.release()
     runs = []
     for step in range(2, schedule.last_step + 1):
         w = None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.expressions import MICROS_PER_HOUR, hour_start_utc
+from ridelake.session import shared_dir
 
 HOURS_PER_WEEK = 168
 
@@ -73,7 +74,10 @@ def payment_anomaly_scores(payments: DataFrame, trips: DataFrame) -> DataFrame:
         "provider_failure_rate": F.col("_provider_fail_rate"),
     }
     data = base.select("payment_id", "trip_id", "payment_provider",
-                       *[expr.alias(name) for name, expr in signals.items()]).persist()
+                       *[expr.alias(name) for name, expr in signals.items()])
+    # Used by three passes; a reliable checkpoint fixes it once without holding memory.
+    shared_dir(data.sparkSession)
+    data = data.checkpoint(eager=True)
     medians = data.agg(*[F.percentile_approx(n, 0.5, 10_000).alias(n) for n in signals]).first()
     dev = {n: F.abs(F.col(n) - F.lit(medians[n] if medians[n] is not None else 0.0)) for n in signals}
     spread = data.agg(*[F.percentile_approx(dev[n], 0.5, 10_000).alias(f"{n}_mad") for n in signals],

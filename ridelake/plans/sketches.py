@@ -81,7 +81,7 @@ def heavy_hitters(df: DataFrame, item: str, share: float, counters: int = 1000)
 
     schema = f"{item} long, _count long, _is_total boolean"
     partial = df.where(F.col(item).isNotNull()).select(item).mapInPandas(summarise, schema)
-    merged = partial.groupBy("_is_total", item).agg(F.sum("_count").alias("_count")).persist()
+    merged = partial.groupBy("_is_total", item).agg(F.sum("_count").alias("_count"))
     # Summed partition summaries undercount each item by at most N/(k+1) in total.
     n = merged.where(F.col("_is_total")).agg(F.sum("_count")).first()[0] or 0
     floor = share * n - n / (k + 1)

@@ -85,6 +85,7 @@ def apply_status_event_batch(target: ChangeLogTable, marks: ChangeLogTable, batc
                                        initial_watermark_us=w_before if loaded else None)
         staged = result.target.persist()
         _append_and_compact(target, batch_id, staged)
+        result.release()
     w_after = w_before
     if staged is not None:
         newest = staged.agg(F.max(F.unix_micros(EVENT_TS))).first()[0]
@@ -94,6 +95,8 @@ def apply_status_event_batch(target: ChangeLogTable, marks: ChangeLogTable, batc
     _append_and_compact(marks, batch_id, spark.createDataFrame(
         [("w", loaded, w_after)], "k string, loaded boolean, watermark_us long"))
     rows.unpersist()
+    if staged is not None:
+        staged.unpersist()
 
 
 def status_events_stream(spark: SparkSession, root: str, store: TableStore,
