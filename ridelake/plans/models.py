@@ -118,13 +118,20 @@ def _completed(trips: DataFrame) -> DataFrame:
 def int_driver_metrics(drivers: DataFrame, trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Every staged driver with lifetime measures over their completed trips.
 
-    Fares are aggregated per driver before any payment join, so a trip with
-    several payments still counts its fare once. Payments are first rolled up
-    per trip (partial aggregation), then joined to the completed trips and
-    summed per driver.
+    Successful payments are first rolled up to one row per trip (map-side
+    aggregation), so joining them to the completed trips keeps one row per
+    trip and fares are counted once however many payments a trip has. One
+    aggregation per driver then yields every measure from a single pass over
+    the trips; the trips stay partitioned by trip id from staging, so the
+    join adds no shuffle of its own.
     """
-    completed = _completed(trips).where(F.col("driver_id").isNotNull())
-    trip_metrics = completed.groupBy("driver_id").agg(
+    completed = (_completed(trips).where(F.col("driver_id").isNotNull())
+                 .select("trip_id", "driver_id", "actual_fare", "requested_at"))
+    paid = (payments.where((F.col("payment_status") == F.lit(SUCCESS))
+                           & F.col("trip_id").isNotNull())
+            .groupBy("trip_id")
+            .agg(exact_sum(net_amount("amount", "fee")).alias("trip_net")))
+    per_driver = completed.join(paid, "trip_id", "left").groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("driver_lifetime_trips"),
         # Exact mean: decimal sum over the count of fares, rounded half up once.
         F.try_divide(exact_sum("actual_fare"), F.count("actual_fare")).cast("decimal(38,9)")
@@ -132,17 +139,9 @@ def int_driver_metrics(drivers: DataFrame, trips: DataFrame, payments: DataFrame
         exact_sum("actual_fare").alias("gross_revenue"),
         F.min("requested_at").alias("first_trip_at"),
         F.max("requested_at").alias("last_trip_at"),
+        exact_sum("trip_net").alias("net_revenue"),
     )
-    paid = (payments.where((F.col("payment_status") == F.lit(SUCCESS))
-                           & F.col("trip_id").isNotNull())
-            .groupBy("trip_id")
-            .agg(exact_sum(net_amount("amount", "fee")).alias("trip_net")))
-    payment_metrics = (completed.select("trip_id", "driver_id")
-                       .join(paid, "trip_id")
-                       .groupBy("driver_id")
-                       .agg(exact_sum("trip_net").alias("net_revenue")))
-    out = (drivers.join(trip_metrics, "driver_id", "left")
-           .join(payment_metrics, "driver_id", "left"))
+    out = drivers.join(per_driver, "driver_id", "left")
     return out.select(
         "driver_id", "city_id", "driver_status", "rating", "vehicle_id", "onboarding_date",
         "created_at", "updated_at",
