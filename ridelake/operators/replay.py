@@ -77,14 +77,20 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
     base = rows.withColumn("_us", us).persist()
     order = [F.col("_run").desc()] + [ts] + ties
 
+    # One pass for the first step that sees any row and the latest event time.
+    bounds = base.agg(F.min("_step").alias("first"), F.max("_us").alias("hi")).first()
     if initial_watermark_us is None:
-        first = base.agg(F.min("_step").alias("f")).first()["f"]
+        first = bounds["first"]
         if first is None:
             base.unpersist()
             return ReplayResult(rows.limit(0).select(key, ts, *ties), {}, None, 0)
         full = base.where(F.col("_step") <= first)
-        full_target = dedup_keep_first(full, key, [ts] + ties)
-        w_first = full_target.agg(F.max("_us").alias("w")).first()["w"]
+        # The full load keeps each key's earliest time, NULL first; its largest
+        # non-null time is the next watermark. Aggregated per key map-side.
+        per_key = full.groupBy(key).agg(
+            F.max(F.col("_us").isNull().cast("int")).alias("_has_null"),
+            F.min("_us").alias("_earliest"))
+        w_first = per_key.agg(F.max(F.when(F.col("_has_null") == 0, F.col("_earliest")))).first()[0]
         full_pairs = full.withColumn("_run", F.lit(first))
     else:
         first = 0
@@ -99,9 +105,9 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
             watermarks[s] = w_first
         pairs = None
     else:
-        bounds = base.where(F.col("_us").isNotNull()).agg(F.max("_us").alias("hi")).first()
         max_us = bounds["hi"] if bounds["hi"] is not None else w_first
-        candidates = base.where(F.col("_us") > F.lit(w_first)).persist()
+        # A filter over the cached rows; caching it again would copy nearly all of them.
+        candidates = base.where(F.col("_us") > F.lit(w_first))
         w = _lower_bound(candidates, key, steps, w_first)
         while True:
             iterations += 1
@@ -124,15 +130,12 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
     parts = [p for p in (full_pairs, pairs) if p is not None]
     if not parts:
         base.unpersist()
-        if pairs is not None:
-            candidates.unpersist()
         return ReplayResult(rows.limit(0).select(key, ts, *ties), watermarks, first, iterations)
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p.select(*union.columns))
     final = dedup_keep_first(union, key, order).select(key, ts, *ties)
-    cached = (base,) if pairs is None else (base, candidates)
-    return ReplayResult(final, watermarks, first, iterations, cached)
+    return ReplayResult(final, watermarks, first, iterations, (base,))
 
 
 def _lower_bound(candidates: DataFrame, key: str, steps: list[int], w_first: int) -> dict:
