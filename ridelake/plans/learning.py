@@ -122,7 +122,8 @@ def _driver_activity_features(trips: DataFrame, events: DataFrame, drivers: Data
     every later cut-off; for 30-day counts, the cut-offs within 30 days after
     it), so all cut-offs are computed by one aggregation per table.
     """
-    cut_us = sorted(int(c.timestamp() * 1_000_000) for c in cutoffs)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    cut_us = sorted((c - epoch) // dt.timedelta(microseconds=1) for c in cutoffs)
     cuts = F.array(*[F.lit(c) for c in cut_us])
     month = 30 * MICROS_PER_DAY
 
