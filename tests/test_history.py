@@ -4,6 +4,8 @@ import datetime as dt
 import hashlib
 import os
 
+import pytest
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -115,3 +117,13 @@ def test_history_fixture_run_by_run(spark):
     _check_fixture(rows)
     again = history.snapshot_run(state, eph.drop(LOADED_AT)).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, rows))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["drivers_snapshot", "trips_with_driver_version"])
+def test_history_matches_reference(spark, name, scale):
+    from ridelake.jobs import history as jobs
+    from tests.conftest import assert_matches_reference
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_reference(getattr(jobs, name)(spark, root), root, name)
