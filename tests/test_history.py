@@ -4,9 +4,8 @@ import datetime as dt
 import hashlib
 import os
 
-import pytest
-
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.plans import history

@@ -14,6 +14,7 @@ from tests.conftest import assert_matches_reference
 @pytest.mark.parametrize("name", [
     "check_completed_trip_duration", "check_completed_trip_has_payment",
     "check_no_negative_revenue", "trips_source_freshness", "trip_validation_quarantine",
+    "raw_check_suite", "staging_check_suite",
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_check_matches_reference(spark, name, scale):
