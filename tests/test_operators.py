@@ -1,8 +1,13 @@
 """Standalone operator jobs agree with the models and suites that compose them."""
 
+import os
+
+import pytest
+
 from ridelake.jobs import operators as ops
 from ridelake.jobs import layers, quality
 from ridelake.jobs.common import models
+from tests.conftest import assert_matches_reference
 
 
 def _bag(df):
@@ -52,3 +57,23 @@ def test_check_not_null_rows_match_suite(spark, odd):
     got = {r.column_name: r["count"] for r in ops.check_not_null(spark, odd).groupBy("column_name").count().collect()}
     for column, failures in suite.items():
         assert got.get(column, 0) == failures
+
+
+OPERATOR_QUERIES = {
+    "agg_count": ops.agg_count, "agg_sum": ops.agg_sum, "agg_min_max": ops.agg_min_max,
+    "agg_count_distinct": ops.agg_count_distinct, "agg_count_if": ops.agg_count_if,
+    "agg_conditional_sum": ops.agg_conditional_sum, "agg_multiplicity_flag": ops.agg_multiplicity_flag,
+    "decimal_subtract": ops.decimal_subtract, "calculate_net_revenue": ops.calculate_net_revenue,
+    "timestamp_diff_minutes": ops.timestamp_diff_minutes, "yn_flag": ops.yn_flag_job,
+    "format_timestamp": ops.format_timestamp, "valid_key_filter": ops.valid_key_filter_job,
+    "typed_projection": ops.typed_projection_job, "group_by": ops.group_by,
+    "fact_dim_join": ops.fact_dim_join, "filtered_left_join": ops.filtered_left_join,
+    "conjunctive_filter": ops.conjunctive_filter,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(OPERATOR_QUERIES))
+def test_operator_query_matches_reference(spark, name, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_reference(OPERATOR_QUERIES[name](spark, root), root, name)
