@@ -68,7 +68,9 @@ OPERATOR_QUERIES = {
     "format_timestamp": ops.format_timestamp, "valid_key_filter": ops.valid_key_filter_job,
     "typed_projection": ops.typed_projection_job, "group_by": ops.group_by,
     "fact_dim_join": ops.fact_dim_join, "filtered_left_join": ops.filtered_left_join,
-    "conjunctive_filter": ops.conjunctive_filter,
+    "conjunctive_filter": ops.conjunctive_filter, "check_not_null": ops.check_not_null,
+    "check_unique": ops.check_unique, "check_accepted_values": ops.check_accepted_values,
+    "check_relationships": ops.check_relationships, "check_suite": ops.check_suite,
 }
 
 
