@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.operators.graph import connected_components
 from ridelake.jobs import sketches as jobs
 from ridelake.jobs.common import models
 
@@ -107,3 +108,12 @@ def test_collusion_rings_match_union_find(spark, root):
     got = {(r.node_type, r.node_id): (r.component_id, r.component_size, r.edges)
            for r in jobs.collusion_rings(spark, root).collect()}
     assert got == expected
+
+
+def test_components_of_a_long_chain_and_odd_links(spark):
+    chain = [(i, i + 1) for i in range(100, 1300)]
+    odd = [(1, 2), (2, 1), (1, 2), (7, 7), (None, 3), (5, None), (1300, 1300)]
+    edges = spark.createDataFrame(chain + odd, "a long, b long")
+    found = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
+    assert found == {i: 100 for i in range(100, 1301)} | {1: 1, 2: 1}
+    assert connected_components(edges.limit(0), "a", "b").count() == 0
