@@ -3,7 +3,7 @@
 Almost all windows of a corpus occur once, so a first pass counts them roughly:
 every task fills a count-min sketch, and the sketches are merged by their
 cells. Counts are only ever too high, so a window that really repeats is never
-missed. The second pass groups just the windows estimated to repeat, by 128-bit
+missed. The second pass groups just the windows estimated to repeat, by 96-bit
 hashes, and finds the smallest document each one starts in.
 
 A window is counted through its anchor, the least hash of the shorter windows
@@ -17,7 +17,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.text import columns, map_batches, map_tasks, mix, text_slices
@@ -112,7 +112,8 @@ def repeated_anchors(docs: DataFrame, words: int, cells: int) -> np.ndarray:
     parts = map_tasks(docs.select("text").coalesce(cores), fill, schema)
     merged = map_tasks(parts.repartition("chunk").sortWithinPartitions("chunk"), _merged, schema)
     found = np.zeros(ROWS * cells // 8, np.uint8)
-    for number, again in zip(*(merged.select("chunk", "again").toArrow()[c].to_pylist() for c in ("chunk", "again"))):
+    table = merged.select("chunk", "again").toArrow()
+    for number, again in zip(table["chunk"].to_pylist(), table["again"].to_pylist()):
         part = found[number * CHUNK_BYTES:][:CHUNK_BYTES]
         part[:] = np.frombuffer(pa.decompress(again, CHUNK_BYTES, "zstd"), np.uint8)
     return found
@@ -123,7 +124,7 @@ def _repeats(docs: DataFrame, words: int, cells: int) -> DataFrame:
     seen = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, words, cells))
 
     def select(batch):
-        bitmap = seen.value
+        bitmap, ids = seen.value, batch.column("id").to_numpy()
         for rows, texts in text_slices(batch.column("text")):
             hashes = texts.hashes()
             at, anchor = _anchored(texts, words, hashes)
@@ -132,19 +133,27 @@ def _repeats(docs: DataFrame, words: int, cells: int) -> DataFrame:
             keep = np.flatnonzero(hit)
             if not len(keep):
                 continue
-            low = texts.windows(hashes, words)[1][keep]
-            high = texts.windows(texts.hashes(1), words)[1][keep]
+            low = texts.windows(hashes, words)[1][keep].view(np.int64)
+            high = texts.windows(texts.hashes(1), words)[1][keep].astype(np.int32)
             owner = texts.owner[at[keep]]
-            row = pa.array(owner + rows.start)
+            row = owner + rows.start
+            # A window that a smaller document of the same slice has needs no further search.
+            order = np.lexsort((ids[row], high, low))
+            new = np.diff(low[order], prepend=~low[order[:1]]) != 0
+            new |= np.diff(high[order], prepend=high[order[:1]]) != 0
+            least = ids[row][order][np.flatnonzero(new)][np.cumsum(new) - 1]
+            known = np.zeros(len(row), bool)
+            known[order] = ids[row][order] > least
             yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id").take(row), "version": batch.column("version").take(row),
-                "at": (at[keep] - texts.first[owner]).astype(np.int64),
-                "low": low.view(np.int64), "high": high.view(np.int64)})
+                "id": ids[row], "version": batch.column("version").take(pa.array(row)),
+                "at": (at[keep] - texts.first[owner]).astype(np.int32),
+                "known": known, "low": np.where(known, ids[row], low), "high": high})
 
-    windows = map_batches(docs.where("id IS NOT NULL"), select, "id long, version long, at long, low long, high long")
-    first = (windows.groupBy("low", "high").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-             .where(F.col("first") < F.col("last")).drop("last"))
-    return windows.join(first, ["low", "high"]).where(F.col("id") > F.col("first")).select("id", "version", "at")
+    windows = map_batches(docs.where("id IS NOT NULL"), select,
+                          "id long, version int, at int, known boolean, low long, high int")
+    first = F.min("id").over(Window.partitionBy("known", "low", "high"))
+    return (windows.withColumn("first", first).where(F.col("known") | (F.col("id") > F.col("first")))
+            .select("id", "version", "at"))
 
 
 def remove_repeats(docs: DataFrame, words: int = 13, id_column: str = "doc_id", text_column: str = "text",
@@ -159,7 +168,7 @@ def remove_repeats(docs: DataFrame, words: int = 13, id_column: str = "doc_id",
     sketch, a multiple of 2^18; a wider one estimates fewer windows too high.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
-                       F.xxhash64(text_column).alias("version"))
+                       F.hash(text_column).alias("version"))
     starts = (_repeats(docs, words, cells).groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
               .agg(F.collect_set("at").alias("starts")))
     joined = docs.join(starts.hint("shuffle_hash"), (F.col("id") == F.col("_id")) & (F.col("version") == F.col("_version")),
