@@ -21,7 +21,7 @@ REPEAT_WINDOW = 8
 RULES = {
     "few_words": "n_words < 20",
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
-    "symbol_heavy": "n_symbols > n_words",
+    "symbol_heavy": "10 * n_symbols > 3 * n_words",
     "repeated_lines": "n_lines >= 4 AND 2 * n_dup_lines > n_lines",
     "long_words": "word_chars > 40 * n_words",
 }
