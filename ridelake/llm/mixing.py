@@ -184,7 +184,8 @@ def parts(laid: DataFrame, plan: list[Share], seed: int = 0) -> DataFrame:
     head = F.col("block") * BLOCK_WORDS - F.col("start")
     begin, end = F.greatest(head, F.lit(0)), F.least(head + F.col("words"), F.col("size"))
     used = F.col("words").isNotNull() & (begin < end)
-    return (pieces.join(slots(laid.sparkSession, plan, seed), ["number", "block"], "left")
+    # Slots grow with the corpus, though Spark would guess from the few shards that they can be broadcast.
+    return (pieces.join(slots(laid.sparkSession, plan, seed).hint("merge"), ["number", "block"], "left")
             .select(*laid.columns, "pass", F.when(used, begin).alias("from"), F.when(used, end).alias("to")))
 
 
