@@ -21,22 +21,21 @@ With the watermarks known, the candidate (row, run) pairs are enumerated with
 a broadcast range lookup, and the final target is one keyed dedup: for each
 key, the row staged by the last run that saw a candidate for it.
 
-The runs table (one row per run) is what gets broadcast and collected; its
-size is bounded by the number of periods in the landed history, not by the
-data volume, and is checked against ``MAX_RUNS``.
+The runs table is small: it has a row for each run and for each day that holds
+an event, however far apart these days are.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.staging import dedup_keep_first
 
 MICROS_PER_DAY = 86_400_000_000
-MAX_RUNS = 200_000
 _FAR_FUTURE_US = 253_402_214_400_000_000  # 9999-12-31 00:00:00 UTC in microseconds
 
 
@@ -54,12 +53,6 @@ class ReplayResult:
             df.unpersist()
 
 
-def _broadcast_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    if len(rows) > MAX_RUNS * 4:
-        raise ValueError("runs table too large to broadcast")
-    return F.broadcast(spark.createDataFrame(rows, schema))
-
-
 def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
                           last_step: int, cumulative: bool,
                           initial_watermark_us: int | None = None) -> ReplayResult:
@@ -71,16 +64,12 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
     Returns the rows the runs wrote (the caller upserts them into its target).
     """
     spark = rows.sparkSession
-    if last_step > MAX_RUNS:
-        raise ValueError(f"{last_step} runs exceed the supported {MAX_RUNS}")
     us = F.unix_micros(F.col(ts))
     base = rows.withColumn("_us", us).persist()
     order = [F.col("_run").desc()] + [ts] + ties
 
-    # One pass for the first step that sees any row and the latest event time.
-    bounds = base.agg(F.min("_step").alias("first"), F.max("_us").alias("hi")).first()
     if initial_watermark_us is None:
-        first = bounds["first"]
+        first = base.agg(F.min("_step")).first()[0]
         if first is None:
             base.unpersist()
             return ReplayResult(rows.limit(0).select(key, ts, *ties), {}, None, 0)
@@ -105,13 +94,13 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
             watermarks[s] = w_first
         pairs = None
     else:
-        max_us = bounds["hi"] if bounds["hi"] is not None else w_first
         # A filter over the cached rows; caching it again would copy nearly all of them.
         candidates = base.where(F.col("_us") > F.lit(w_first))
+        days = sorted(r[0] for r in candidates.select(_day("_us")).distinct().collect())
         w = _lower_bound(candidates, key, steps, w_first)
         while True:
             iterations += 1
-            a = _run_maxima(candidates, key, w, steps, cumulative, max_us)
+            a = _run_maxima(candidates, key, w, steps, cumulative, days)
             nxt = {steps[0]: w_first}
             running = w_first
             for s in steps[1:]:
@@ -125,7 +114,7 @@ def replay_watermark_runs(rows: DataFrame, key: str, ts: str, ties: list[str],
                 break
             w = nxt
         watermarks = dict(w)
-        pairs = _pairs(candidates, w, steps, cumulative, max_us)
+        pairs = _pairs(candidates, w, steps, cumulative, days)
 
     parts = [p for p in (full_pairs, pairs) if p is not None]
     if not parts:
@@ -167,12 +156,16 @@ def _lower_bound(candidates: DataFrame, key: str, steps: list[int], w_first: int
     return bound
 
 
-def _run_table(spark: SparkSession, w: dict, steps: list[int], max_us: int) -> DataFrame:
+def _day(us: str) -> Column:
+    return F.floor(F.col(us) / F.lit(MICROS_PER_DAY))
+
+
+def _run_table(spark: SparkSession, w: dict, steps: list[int], days: list[int]) -> DataFrame:
     """Interval table for the range lookup "last run whose watermark is below t".
 
     Run i owns the times in (W[i], W[i+1]]; the last run owns everything above
-    its watermark. Intervals are cut into UTC-day buckets so that the lookup
-    is an equi-join on the bucket plus a range filter.
+    its watermark. Intervals are cut into the UTC days that hold events, so the
+    lookup is an equi-join on the day plus a range filter.
     """
     out = []
     for idx, s in enumerate(steps):
@@ -180,27 +173,25 @@ def _run_table(spark: SparkSession, w: dict, steps: list[int], max_us: int) -> D
         hi = w[steps[idx + 1]] if idx + 1 < len(steps) else _FAR_FUTURE_US
         if hi <= lo:
             continue
-        first_bucket = lo // MICROS_PER_DAY
-        last_bucket = min(hi, max_us) // MICROS_PER_DAY
-        for b in range(first_bucket, last_bucket + 1):
-            out.append((b, lo, hi, s))
-    return _broadcast_table(spark, out, "_bucket long, _lo long, _hi long, _last int")
+        for day in days[bisect_left(days, lo // MICROS_PER_DAY):bisect_right(days, hi // MICROS_PER_DAY)]:
+            out.append((day, lo, hi, s))
+    return spark.createDataFrame(out, "_bucket long, _lo long, _hi long, _last int")
 
 
 def _pairs(candidates: DataFrame, w: dict, steps: list[int], cumulative: bool,
-           max_us: int) -> DataFrame:
+           days: list[int]) -> DataFrame:
     """(row, run) pairs where the run sees the row and its time is above the run's watermark."""
     spark = candidates.sparkSession
     if cumulative:
-        table = _run_table(spark, w, steps, max_us)
-        located = (candidates.withColumn("_bucket", F.floor(F.col("_us") / F.lit(MICROS_PER_DAY)))
+        table = _run_table(spark, w, steps, days)
+        located = (candidates.withColumn("_bucket", _day("_us"))
                    .join(table, "_bucket")
                    .where((F.col("_us") > F.col("_lo")) & (F.col("_us") <= F.col("_hi"))))
         low = F.greatest(F.col("_step"), F.lit(steps[0]))
         return (located.where(low <= F.col("_last"))
                 .withColumn("_run", F.explode(F.sequence(low, F.col("_last"))))
                 .drop("_bucket", "_lo", "_hi", "_last"))
-    table = _broadcast_table(spark, [(s, w[s]) for s in steps], "_step int, _w long")
+    table = spark.createDataFrame([(s, w[s]) for s in steps], "_step int, _w long")
     return (candidates.join(table, "_step")
             .where(F.col("_us") > F.col("_w"))
             .withColumn("_run", F.col("_step"))
@@ -208,9 +199,9 @@ def _pairs(candidates: DataFrame, w: dict, steps: list[int], cumulative: bool,
 
 
 def _run_maxima(candidates: DataFrame, key: str, w: dict, steps: list[int], cumulative: bool,
-                max_us: int) -> dict:
+                days: list[int]) -> dict:
     """A_i(W[i]) for every run at once: max over keys of the earliest candidate time."""
-    pairs = _pairs(candidates, w, steps, cumulative, max_us)
+    pairs = _pairs(candidates, w, steps, cumulative, days)
     per_key = pairs.groupBy("_run", key).agg(F.min("_us").alias("_first"))
     per_run = per_key.groupBy("_run").agg(F.max("_first").alias("_a"))
     return {r["_run"]: r["_a"] for r in per_run.collect()}

@@ -107,3 +107,11 @@ def test_rerun_replaces_then_settles(spark):
     assert sorted((r.event_id, r.event_timestamp.hour) for r in second.collect()) == [(1, 12), (2, 11)]
     third = inc.incremental_run(second, rows)
     assert sorted(third.collect()) == sorted(second.collect())
+
+
+def test_events_dated_far_ahead_are_loaded(spark):
+    far = dt.datetime(6000, 1, 1, tzinfo=UTC)
+    rows = [(1, 7, "online", t(10), t(12)), (2, 7, "offline", far, t(12, day=2)),
+            (3, 7, "online", t(13, day=3), t(14, day=3))]
+    result, _ = inc.replay_daily_runs(_events(spark, rows))
+    assert sorted(r.event_id for r in result.target.collect()) == [1, 2]
