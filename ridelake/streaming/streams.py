@@ -12,6 +12,7 @@ batch replayed after a crash finds its output already committed and skips it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +28,14 @@ from ridelake.sources.store import ChangeLogTable, TableStore
 
 
 def raw_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A raw table of the landing folder as a stream, read with its declared schema."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """A raw table of the landing folder as a stream, read with its declared schema.
+
+    The table is any number of ``<name>*.parquet``, each a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(f"{root}/{name}*.parquet")
 
 
 COMPACT_EVERY = 24
@@ -172,7 +175,7 @@ def trip_payment_rollup_stream(spark: SparkSession, root: str, store: TableStore
             return
         incoming = stg_payments(batch).persist()
         before = payments_log.raw_rows(exclude_batch=batch_id)
-        _append_and_compact(payments_log, batch_id, incoming)
+        payments_log.append(batch_id, incoming)
         ids = incoming.select("payment_id")
         touched = incoming.select("trip_id")
         if before is not None:
@@ -193,6 +196,9 @@ def trip_payment_rollup_stream(spark: SparkSession, root: str, store: TableStore
                         F.lit(None).cast("string").alias("duplicate_payment_flag"),
                         F.lit(True).alias("_deleted")))
         _append_and_compact(rollup_log, batch_id, fresh.unionByName(gone))
+        # Only now: a batch that is repeated after a stop must still see the payments before it.
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            payments_log.compact(batch_id)
         incoming.unpersist()
 
     payments = raw_stream(spark, root, "payments_raw")
@@ -234,7 +240,9 @@ def driver_online_now_stream(spark: SparkSession, root: str, store: TableStore,
 
     events = raw_stream(spark, root, "driver_status_events_raw")
     _run(events.writeStream.foreachBatch(sink), f"{store.root}/_checkpoints/{table}")
-    current = store.read(table)
+    current = store.read_or_none(table)
+    if current is None:
+        current = spark.createDataFrame([], RAW_SCHEMAS["driver_status_events_raw"])
     homes = drivers.select("driver_id", "city_id")
     return (current.where(F.col("status") == F.lit("online"))
             .join(homes, "driver_id", "left")
@@ -272,19 +280,23 @@ def status_event_dedup_stream(spark: SparkSession, root: str, store: TableStore,
 # Raw landing ---------------------------------------------------------------------
 
 def check_declared_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Fail when a landed file lacks a declared column or holds another type.
+    """Fail when landed files disagree, lack a declared column or hold another type.
 
-    Only file footers are read, one per landed file of the table.
+    Spark reads the footers in tasks and merges their schemas. A table of which
+    nothing has landed passes.
     """
-    files = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(root).inputFiles()
-    for path in files:
-        found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
-        for field in RAW_SCHEMAS[name]:
-            if field.name not in found:
-                raise ValueError(f"{path}: column {field.name} is missing")
-            if found[field.name] != field.dataType:
-                raise ValueError(f"{path}: column {field.name} is {found[field.name]}, "
-                                 f"declared {field.dataType}")
+    try:
+        landed = spark.read.option("mergeSchema", True).parquet(f"{root}/{name}*.parquet").schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    found = {f.name: f.dataType for f in landed}
+    for field in RAW_SCHEMAS[name]:
+        if field.name not in found:
+            raise ValueError(f"{name}: column {field.name} is missing")
+        if found[field.name] != field.dataType:
+            raise ValueError(f"{name}: column {field.name} is {found[field.name]}, declared {field.dataType}")
 
 
 def raw_append_stream_landing(spark: SparkSession, root: str, store: TableStore,

@@ -29,8 +29,13 @@ def _split_landing(root: str) -> tuple[str, dict]:
 
 
 def _land(folder: str, halves: dict, part: int) -> None:
+    """Land the first half of each table as a file and the second as a folder of part files."""
     for name, parts in halves.items():
-        pq.write_table(parts[part], f"{folder}/{name}-part{part}.parquet")
+        path = f"{folder}/{name}-part{part}.parquet"
+        if part:
+            os.mkdir(path)
+            path += "/part-00000.parquet"
+        pq.write_table(parts[part], path)
 
 
 def simulate_hourly_batches(raw: pd.DataFrame) -> pd.DataFrame:
@@ -66,6 +71,13 @@ def _bag(df):
     return sorted(map(repr, df.collect()))
 
 
+def test_streams_of_an_empty_landing_folder(spark, sf001, tmp_path):
+    drivers = models(spark, sf001).stg_drivers
+    assert streams.driver_online_now_stream(spark, str(tmp_path), fresh_store(spark, "t"), drivers).count() == 0
+    landed = streams.raw_append_stream_landing(spark, str(tmp_path), fresh_store(spark, "t"), ["trips_raw"])
+    assert [r.rows_landed for r in landed.collect()] == [0]
+
+
 def test_restarted_streams_equal_batch(spark, sf01, landing):
     folder, halves = landing
     graph = models(spark, sf01)
