@@ -7,9 +7,8 @@ than a cold one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ THETA_LG_ENTRIES = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(col: str) -> F.Column:
+def approx_distinct(col: str | F.Column) -> F.Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(col, THETA_LG_ENTRIES)).cast("long")
 
 
@@ -34,8 +33,9 @@ def approx_distinct_riders_city_day(trips: DataFrame) -> DataFrame:
 
 def approx_distinct_vehicles_month(trips: DataFrame) -> DataFrame:
     base = trips.where(F.col("vehicle_id").isNotNull() & F.col("requested_at").isNotNull())
+    value = F.concat(F.lit("v"), "vehicle_id")  # sketches skip empty strings
     return base.groupBy(month_start_utc("requested_at").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("trips"), approx_distinct("vehicle_id").alias("approx_vehicles"))
+        F.count(F.lit(1)).alias("trips"), approx_distinct(value).alias("approx_vehicles"))
 
 
 def approx_fare_quantiles_city(trips: DataFrame) -> DataFrame:
@@ -47,47 +47,19 @@ def approx_fare_quantiles_city(trips: DataFrame) -> DataFrame:
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce item counts to at most k counters, undercounting each by the same amount."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def heavy_hitters(df: DataFrame, item: str, share: float) -> DataFrame:
+    """Items that hold at least ``share`` of the rows, with their estimated counts.
 
-
-def heavy_hitters(df: DataFrame, item: str, share: float, counters: int = 1000) -> DataFrame:
-    """Items holding at least ``share`` of the rows, found with mergeable Misra-Gries summaries.
-
-    Each partition summarises its items in at most ``counters`` counters and
-    the summaries are merged by summing. Every estimate is at most the true
-    count and at least the true count minus N/(counters+1), so every item at
-    or above ``share`` is returned, and items below share minus that error
-    are not.
+    One aggregate tracks 100 items for each that can hold the share, which
+    keeps estimates within a twentieth of the share; the cut lies a quarter
+    below it, so no item that reaches the share is missed.
     """
-    k = counters
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            total += len(batch)
-            vc = batch[item].value_counts()
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            counts = _misra_gries(counts, k)
-        yield pd.DataFrame({item: counts.index.astype("int64"), "_count": counts.values.astype("int64"),
-                            "_is_total": [False] * len(counts)})
-        yield pd.DataFrame({item: [0], "_count": [total], "_is_total": [True]})
-
-    schema = f"{item} long, _count long, _is_total boolean"
-    partial = df.where(F.col(item).isNotNull()).select(item).mapInPandas(summarise, schema)
-    merged = partial.groupBy("_is_total", item).agg(F.sum("_count").alias("_count"))
-    # Summed partition summaries undercount each item by at most N/(k+1) in total.
-    n = merged.where(F.col("_is_total")).agg(F.sum("_count")).first()[0] or 0
-    floor = share * n - n / (k + 1)
-    return (merged.where(~F.col("_is_total") & (F.col("_count") >= F.lit(floor))
-                         & (F.col("_count") > 0))
-            .select(item, F.col("_count").cast("long").alias("approx_events")))
+    most = ceil(2 / share)
+    top = F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(most * 50))
+    counted = df.where(F.col(item).isNotNull()).agg(F.count(F.lit(1)).alias("_n"), top.alias("_top"))
+    return (counted.select("_n", F.explode("_top").alias("_found"))
+            .where(F.col("_found.count") >= F.col("_n") * F.lit(0.75 * share))
+            .select(F.col("_found.item").alias(item), F.col("_found.count").alias("approx_events")))
 
 
 def approx_heavy_hitter_drivers_events(events: DataFrame, share: float = 0.01) -> DataFrame:
