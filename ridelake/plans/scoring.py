@@ -11,28 +11,33 @@ from ridelake.session import shared_dir
 HOURS_PER_WEEK = 168
 
 
-def demand_forecast_city_hour(trips: DataFrame, history_weeks: int = 4) -> DataFrame:
+def demand_forecast_city_hour(trips: DataFrame) -> DataFrame:
     """Hourly requests per city for the week after the last request hour.
 
     Seasonal profile: each forecast hour gets the mean request count of the
-    same weekday and hour over the last ``history_weeks`` weeks, counting
-    hours without requests as zero. Counts are aggregated before anything
-    else, so the work is one aggregation plus a small per-city grid.
+    same weekday and hour over all weeks in which the city had requests,
+    counting hours without requests as zero. Requests dated after the newest
+    change to any trip do not move the forecast week. Counts are aggregated
+    before anything else, so the rest is a small per-city grid.
     """
     base = trips.where(F.col("requested_at").isNotNull()).select(
         "city_id", F.unix_micros(hour_start_utc("requested_at")).alias("_hour_us"))
     hourly = base.groupBy("city_id", "_hour_us").agg(F.count(F.lit(1)).alias("_n"))
-    last_us = hourly.agg(F.max("_hour_us")).first()[0]
+    newest = trips.agg(F.unix_micros(F.max("updated_at"))).first()[0]
+    known = F.lit(True) if newest is None else F.col("_hour_us") <= F.lit(newest)
+    last_us = hourly.where(known).agg(F.max("_hour_us")).first()[0]
     if last_us is None:
         return trips.sparkSession.createDataFrame(
             [], "city_id long, window_start timestamp, predicted_requests double")
     week_us = HOURS_PER_WEEK * MICROS_PER_HOUR
-    recent = hourly.where(F.col("_hour_us") > F.lit(last_us - history_weeks * week_us))
+    week = F.call_function("div", F.col("_hour_us"), F.lit(week_us))
+    weeks = hourly.groupBy(F.col("city_id").alias("_city")).agg(F.count_distinct(week).alias("_weeks"))
+    history = hourly.join(weeks, F.col("city_id").eqNullSafe(F.col("_city")))
     slot = F.pmod(F.call_function("div", F.col("_hour_us"), F.lit(MICROS_PER_HOUR)),
                   F.lit(HOURS_PER_WEEK))
-    profile = (recent.withColumn("_slot", slot).groupBy("city_id", "_slot")
-               .agg((F.sum("_n") / F.lit(float(history_weeks))).alias("predicted_requests")))
-    cities = recent.select("city_id").distinct()
+    profile = (history.withColumn("_slot", slot).groupBy("city_id", "_slot")
+               .agg((F.sum("_n") / F.first("_weeks")).alias("predicted_requests")))
+    cities = hourly.select("city_id").distinct()
     ahead = cities.select("city_id", F.explode(F.sequence(F.lit(1), F.lit(HOURS_PER_WEEK))).alias("_k"))
     grid = ahead.withColumn("_hour_us", F.lit(last_us) + F.col("_k") * F.lit(MICROS_PER_HOUR)) \
         .withColumn("_slot", slot)
