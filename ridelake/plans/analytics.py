@@ -179,7 +179,7 @@ def monthly_revenue_growth(trips: DataFrame) -> DataFrame:
                           F.col("gross_fare").alias("prev_gross_fare"))
     out = monthly.join(prev, ["city_id", "month_start"], "left")
     growth = F.when(F.col("prev_gross_fare") != 0,
-                    (F.col("gross_fare") - F.col("prev_gross_fare")).cast("double")
+                    net_amount("gross_fare", "prev_gross_fare").cast("double")
                     / F.col("prev_gross_fare").cast("double"))
     return out.select("city_id", "month_start", "gross_fare", "prev_gross_fare",
                       growth.alias("growth"))
