@@ -142,3 +142,17 @@ def driver_utilization(spark: SparkSession, root: str) -> DataFrame:
 def driver_status_at_request(spark: SparkSession, root: str) -> DataFrame:
     graph = models(spark, root)
     return activity.driver_status_at_request(graph.stg_trips, graph.stg_driver_status_events)
+
+
+def city_cancellation_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.city_cancellation_by_hour(models(spark, root).stg_trips)
+
+
+def driver_weekly_earnings(spark: SparkSession, root: str) -> DataFrame:
+    graph = models(spark, root)
+    return analytics.driver_weekly_earnings(graph.stg_trips, graph.stg_payments)
+
+
+def payment_currency_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    graph = models(spark, root)
+    return analytics.payment_currency_mismatch(graph.stg_payments, graph.stg_trips)

@@ -433,3 +433,53 @@ def driver_cohort_activity(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     return (activity.join(sizes, "cohort_month")
             .select("cohort_month", "activity_month", "cohort_size", "active_drivers", "trips",
                     "gross_fare"))
+
+
+# Payouts and dispatch ----------------------------------------------------------
+
+def city_cancellation_by_hour(trips: DataFrame) -> DataFrame:
+    """Cancellation and no-show rates per city, UTC hour of day and surge band."""
+    surge = F.col("surge_multiplier")
+    band = (F.when(surge.isNull(), "unknown").when(surge <= 1, "none").when(surge <= 10, "surge")
+            .otherwise("extreme"))
+    out = trips.where(F.col("requested_at").isNotNull()).groupBy(
+        "city_id", hour_of_day_utc("requested_at").cast("int").alias("hour_of_day"), band.alias("surge_band")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        _count_if(F.col("status") == F.lit("cancelled")).alias("cancelled"),
+        _count_if(F.col("status") == F.lit("no_show")).alias("no_show"))
+    return (out.withColumn("cancellation_rate", _ratio("cancelled", "trips"))
+            .withColumn("no_show_rate", _ratio("no_show", "trips")))
+
+
+def driver_weekly_earnings(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Completed trips, fares and successful payments per driver and ISO week of the request.
+
+    Payments are summed per trip first, so a trip with several counts its fare once.
+    """
+    paid = payments.where(F.col("payment_status") == F.lit(SUCCESS)).groupBy("trip_id").agg(
+        exact_sum("amount").alias("_amount"), exact_sum("fee").alias("_fee"),
+        exact_sum(net_amount("amount", "fee")).alias("_net"))
+    done = _completed(trips).where(F.col("driver_id").isNotNull() & F.col("requested_at").isNotNull())
+    week = F.trunc(utc_date("requested_at"), "week")
+    return done.join(paid, "trip_id", "left").groupBy("driver_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.coalesce(exact_sum(column), _zero()).alias(name) for column, name in (
+            ("actual_fare", "gross_fare"), ("_amount", "paid_amount"), ("_fee", "paid_fee"),
+            ("_net", "net_revenue"))])
+
+
+def payment_currency_mismatch(payments: DataFrame, trips: DataFrame) -> DataFrame:
+    """Successful payments in another currency than most payments of the trip's city.
+
+    Currencies compare without outer spaces and in capitals; of equally common
+    ones the first by code point is the usual one.
+    """
+    plain = F.translate(F.trim("currency"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    cities = trips.where(F.col("city_id").isNotNull()).select("trip_id", "city_id")
+    paid = (payments.where((F.col("payment_status") == F.lit(SUCCESS)) & F.col("currency").isNotNull())
+            .join(cities, "trip_id").withColumn("_plain", plain))
+    usual = (paid.groupBy("city_id", "_plain").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("city_id").agg(F.min(F.struct(-F.col("_n"), F.col("_plain").alias("code"))).alias("_usual"))
+             .select("city_id", F.col("_usual.code").alias("usual_currency")))
+    return (paid.join(usual, "city_id").where(F.col("_plain") != F.col("usual_currency"))
+            .select("payment_id", "trip_id", "city_id", "currency", "usual_currency", "amount"))

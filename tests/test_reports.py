@@ -18,7 +18,7 @@ REPORTS = [
     "rider_inactivity_list", "rider_rfm_segments", "rider_cohort_retention",
     "rider_first_trip_latency", "driver_cohort_activity", "driver_status_flapping",
     "driver_online_sessions", "driver_status_at_request", "driver_daily_online_hours",
-    "driver_utilization",
+    "driver_utilization", "city_cancellation_by_hour", "driver_weekly_earnings", "payment_currency_mismatch",
 ]
 
 
