@@ -280,14 +280,9 @@ def trip_duration_minutes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Staged trips with a NULL in a required column: one row per trip and column."""
-    graph = models(spark, root)
-    trips = graph.stg_trips
-    parts = [q.check_not_null(trips, c.column).select("trip_id", F.lit(c.column).alias("column_name"))
-             for c in declared_checks() if c.entity == "trips" and c.check == "not_null"]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    required = [c.column for c in declared_checks() if c.entity == "trips" and c.check == "not_null"]
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
+    return models(spark, root).stg_trips.select("trip_id", F.explode(missing).alias("column_name"))
 
 
 def _raw_by_entity(spark: SparkSession, root: str) -> dict:
