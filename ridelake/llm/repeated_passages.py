@@ -13,8 +13,6 @@ so the sketch holds a fraction of the entries.
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
