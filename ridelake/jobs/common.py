@@ -11,6 +11,8 @@ from ridelake.session import apply_session_defaults, new_work_dir, shared_dir
 from ridelake.sources.raw import RawTables
 from ridelake.sources.store import TableStore
 
+WAREHOUSE_SETTING = "spark.ridelake.warehouse"
+
 
 def models(spark: SparkSession, root: str) -> ModelGraph:
     apply_session_defaults(spark)
@@ -18,7 +20,14 @@ def models(spark: SparkSession, root: str) -> ModelGraph:
 
 
 def warehouse(spark: SparkSession, root: str) -> TableStore:
-    """The stored tables built from one landing folder, below the shared folder."""
+    """The lasting tables built from one landing folder.
+
+    They lie in the folder that ``spark.ridelake.warehouse`` names, one for each
+    landing folder, or else in a folder of their own below the shared folder.
+    """
+    named = spark.conf.get(WAREHOUSE_SETTING, None)
+    if named:
+        return TableStore(spark, named)
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return TableStore(spark, f"{shared_dir(spark)}/ridelake/warehouse/{digest}")
 

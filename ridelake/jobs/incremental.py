@@ -2,24 +2,45 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs.common import models, warehouse
 from ridelake.plans import incremental as inc
 from ridelake.sources.raw import RawTables
+from ridelake.sources.store import TableStore
 
 TARGET = "stg_driver_status_events_daily"
 
 
-def _store_replayed_target(spark: SparkSession, root: str):
-    """Write the target left by the daily runs to the warehouse; return the store."""
+def _updated_target(spark: SparkSession, root: str) -> TableStore:
+    """Bring the stored target up to the newest daily run; return the store.
+
+    The date of the last run applied is the table's version number, so both are
+    committed at once. Only later runs are applied; with nothing stored, all are
+    replayed. Rows that land after a run was applied wait for the next day's.
+    """
     models(spark, root)
     events = RawTables(spark, root).events
-    result, _ = inc.replay_daily_runs(events)
     store = warehouse(spark, root)
-    store.replace(TARGET, inc.empty_target(events) if result is None else result.target)
-    if result is not None:
-        result.release()
+    schedule = inc.daily_schedule(events)
+    if schedule is None:
+        if not store.exists(TARGET):
+            store.replace(TARGET, inc.empty_target(events))
+        return store
+    newest = schedule.run_at(schedule.last_step)
+    version, applied = int(f"{newest:%Y%m%d}"), store.current_version(TARGET)
+    if applied is not None and applied >= version:
+        return store
+    stored = store.read_or_none(TARGET)
+    if stored is None or stored.isEmpty():
+        result, _ = inc.replay_daily_runs(events)
+    else:
+        last = dt.datetime.strptime(f"{applied:08d}", "%Y%m%d").replace(hour=inc.RUN_HOUR, tzinfo=dt.timezone.utc)
+        result = inc.apply_later_runs(stored, events, last, newest)
+    store.replace(TARGET, result.target, version=version)
+    result.release()
     return store
 
 
@@ -29,7 +50,7 @@ def stg_driver_status_events_incremental(spark: SparkSession, root: str) -> Data
     The daily states are derived in a few distributed jobs (see
     ``replay_watermark_runs``) and the final target is stored in one atomic write.
     """
-    return _store_replayed_target(spark, root).read(TARGET)
+    return _updated_target(spark, root).read(TARGET)
 
 
 def stg_driver_status_events_rerun(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +60,7 @@ def stg_driver_status_events_rerun(spark: SparkSession, root: str) -> DataFrame:
     only when its write succeeds, so a run stopped before its write and started
     again leaves the same table as one uninterrupted run.
     """
-    store = _store_replayed_target(spark, root)
+    store = _updated_target(spark, root)
     target = store.read(TARGET)
     events = RawTables(spark, root).events
     store.replace(TARGET + "_rerun", inc.incremental_run(target, events))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs.common import models
-from ridelake.jobs.history import snapshot_history
+from ridelake.jobs.history import drivers_snapshot
 from ridelake.plans import learning, scoring
 
 
@@ -19,7 +19,7 @@ def cancellation_propensity_model(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     graph = models(spark, root)
-    return learning.driver_churn_prediction(snapshot_history(spark, root), graph.stg_trips,
+    return learning.driver_churn_prediction(drivers_snapshot(spark, root), graph.stg_trips,
                                             graph.stg_driver_status_events, graph.stg_drivers)
 
 

@@ -20,6 +20,7 @@ from ridelake.functions import (
 )
 from ridelake.functions.expressions import parse_seconds_text
 from ridelake.jobs.common import models, warehouse
+from ridelake.jobs.quality import stored_staging
 from ridelake.operators import quality as q
 from ridelake.operators.merge import high_watermark_filter, max_value
 from ridelake.operators.staging import dedup_keep_first, typed_projection, valid_key_filter
@@ -336,7 +337,7 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
     """Every layer's checks in one report: raw, staging and intermediate."""
-    graph = models(spark, root)
+    graph = stored_staging(spark, root)
     parts = [quality.raw_check_suite(graph.raw).withColumn("layer", F.lit("raw")),
              quality.staging_check_suite(graph).withColumn("layer", F.lit("staging")),
              quality.intermediate_check_suite(graph).withColumn("layer", F.lit("intermediate"))]

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.jobs.common import fresh_store, models
+from ridelake.jobs.common import models, warehouse
 from ridelake.plans import pipeline
-from ridelake.sources.raw import RawTables
 
 
 def gated_build(spark: SparkSession, root: str, on_fail: str = "stop") -> DataFrame:
-    """One clean daily build into a new store."""
-    models(spark, root)
-    store = fresh_store(spark, "gated_build")
-    return pipeline.gated_build(spark, RawTables(spark, root), store, on_fail)
+    """One daily build into the warehouse; status events go on from the last build's."""
+    raw = models(spark, root).raw
+    return pipeline.gated_build(spark, raw, warehouse(spark, root), on_fail)
 
 
 def gated_build_restart(spark: SparkSession, root: str, on_fail: str = "stop") -> DataFrame:
@@ -23,8 +21,5 @@ def gated_build_restart(spark: SparkSession, root: str, on_fail: str = "stop") -
     replaces every table it writes with the same content, and only the
     incremental status-event target moves on, as a rerun of that model does.
     """
-    models(spark, root)
-    store = fresh_store(spark, "gated_build_restart")
-    raw = RawTables(spark, root)
-    pipeline.gated_build(spark, raw, store, on_fail)
-    return pipeline.gated_build(spark, raw, store, on_fail)
+    gated_build(spark, root, on_fail)
+    return gated_build(spark, root, on_fail)

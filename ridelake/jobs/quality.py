@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from ridelake.jobs.common import models, warehouse
 from ridelake.plans import quality
+from ridelake.plans.models import ModelGraph
+from ridelake.plans.pipeline import STAGING, write_tables
+
+FULL_EVENTS = "stg_driver_status_events_full"
 
 
 def raw_check_suite(spark: SparkSession, root: str) -> DataFrame:
@@ -14,12 +18,23 @@ def raw_check_suite(spark: SparkSession, root: str) -> DataFrame:
     return quality.raw_check_suite(graph.raw)
 
 
-def staging_check_suite(spark: SparkSession, root: str) -> DataFrame:
-    """The staging gate's report over staged tables derived from the raw tables.
+def stored_staging(spark: SparkSession, root: str) -> ModelGraph:
+    """The models over newly stored staged tables, so that many checks share one dedup of each.
 
-    The gated build runs the same suite over the stored staged tables instead.
+    Status events are staged in full, beside the incremental target.
     """
-    return quality.staging_check_suite(models(spark, root))
+    graph = models(spark, root)
+    store = warehouse(spark, root)
+    write_tables(store, {name: (lambda n=name: getattr(graph, n)) for name in STAGING}
+                 | {FULL_EVENTS: lambda: graph.stg_driver_status_events})
+    stored = {name: store.read(name) for name in STAGING}
+    stored["stg_driver_status_events"] = store.read(FULL_EVENTS)
+    return ModelGraph.from_tables(graph.raw, **stored)
+
+
+def staging_check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The staging gate's report."""
+    return quality.staging_check_suite(stored_staging(spark, root))
 
 
 def check_completed_trip_duration(spark: SparkSession, root: str) -> DataFrame:

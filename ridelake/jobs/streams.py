@@ -1,41 +1,43 @@
-"""Streaming jobs, each started on a fresh store and run to the end of the landed data."""
+"""Streaming jobs, each run to the end of the landed data.
+
+Checkpoints and tables last in the warehouse, so a job called again goes on
+where its last call stopped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.jobs.common import fresh_store, models
+from ridelake.jobs.common import models, warehouse
 from ridelake.schemas import RAW_TABLES
 from ridelake.streaming import streams
 
 
 def status_events_stream(spark: SparkSession, root: str) -> DataFrame:
     models(spark, root)
-    return streams.status_events_stream(spark, root, fresh_store(spark, "status_events_stream"))
+    return streams.status_events_stream(spark, root, warehouse(spark, root))
 
 
 def city_hourly_demand_stream(spark: SparkSession, root: str) -> DataFrame:
     models(spark, root)
-    return streams.city_hourly_demand_stream(spark, root, fresh_store(spark, "city_hourly_demand"))
+    return streams.city_hourly_demand_stream(spark, root, warehouse(spark, root))
 
 
 def trip_payment_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     models(spark, root)
-    return streams.trip_payment_rollup_stream(spark, root, fresh_store(spark, "payment_rollup"))
+    return streams.trip_payment_rollup_stream(spark, root, warehouse(spark, root))
 
 
 def driver_online_now_stream(spark: SparkSession, root: str) -> DataFrame:
     graph = models(spark, root)
-    return streams.driver_online_now_stream(spark, root, fresh_store(spark, "online_now"),
-                                            graph.stg_drivers)
+    return streams.driver_online_now_stream(spark, root, warehouse(spark, root), graph.stg_drivers)
 
 
 def status_event_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     models(spark, root)
-    return streams.status_event_dedup_stream(spark, root, fresh_store(spark, "event_dedup"))
+    return streams.status_event_dedup_stream(spark, root, warehouse(spark, root))
 
 
 def raw_append_stream_landing(spark: SparkSession, root: str) -> DataFrame:
     models(spark, root)
-    return streams.raw_append_stream_landing(spark, root, fresh_store(spark, "raw_landing"),
-                                             list(RAW_TABLES))
+    return streams.raw_append_stream_landing(spark, root, warehouse(spark, root), list(RAW_TABLES))

@@ -94,6 +94,24 @@ def daily_snapshot_history(ephemeral: DataFrame, loaded_at: Column, run_hour: in
     ).select(*SNAPSHOT_COLUMNS)
 
 
+def extend_history(stored: DataFrame, ephemeral: DataFrame, loaded_at: Column) -> DataFrame:
+    """A stored history after the daily runs that saw the given driver rows.
+
+    A row no newer than its driver's open version changes nothing, so rows seen
+    before do no harm, and versions whose raw rows are gone stay.
+    """
+    is_open = F.col("valid_to") == _open_end()
+    open_text = stored.where(is_open).select(KEY, F.col(VERSION_TEXT).alias("_open_text"))
+    newer = (ephemeral.join(open_text, KEY, "left")
+             .where(F.col("_open_text").isNull() | (F.col(VERSION_TEXT) > F.col("_open_text")))
+             .drop("_open_text"))
+    added = daily_snapshot_history(newer, loaded_at)
+    closes = added.groupBy(KEY).agg(F.min("valid_from").alias("_closes_at"))
+    kept = stored.join(closes, KEY, "left").withColumn(
+        "valid_to", F.when(is_open, F.coalesce("_closes_at", "valid_to")).otherwise(F.col("valid_to")))
+    return kept.select(*SNAPSHOT_COLUMNS).unionByName(added)
+
+
 def trips_with_driver_version(trips: DataFrame, history: DataFrame) -> DataFrame:
     """Each trip with the driver version valid at request time (NULLs when none covers it).
 

@@ -9,7 +9,8 @@ schedule one day at a time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +86,28 @@ def replay_daily_runs(events_raw: DataFrame) -> tuple[ReplayResult | None, Daily
     return result, schedule
 
 
+def apply_later_runs(target: DataFrame, events_raw: DataFrame, last_run: dt.datetime,
+                     newest_run: dt.datetime) -> ReplayResult:
+    """The stored target after the daily runs that follow ``last_run``, up to ``newest_run``.
+
+    Only events above the target's largest time can change it, so older raw
+    rows are not read and may be gone.
+    """
+    watermark = max_value(target.select(F.unix_micros(TS).alias("us")), "us")
+    if watermark is None:
+        return ReplayResult(target, {}, None, 0)
+    runs = (newest_run - last_run).days
+    schedule = DailySchedule(_micros(last_run) + MICROS_PER_DAY, runs)
+    seen = high_watermark_filter(events_raw, TS, micros_to_timestamp(watermark))
+    result = replay_watermark_runs(staged_input(with_daily_step(seen, schedule)), KEY, TS, TIES, runs,
+                                   cumulative=True, initial_watermark_us=watermark)
+    return replace(result, target=upsert(target, result.target, KEY))
+
+
+def _micros(instant: dt.datetime) -> int:
+    return (instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
 def empty_target(events_raw: DataFrame) -> DataFrame:
     return typed_projection(events_raw, EVENT_COLUMNS).limit(0)
 

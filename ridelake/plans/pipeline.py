@@ -19,13 +19,13 @@ from ridelake.plans import incremental as inc
 from ridelake.plans import models as m
 from ridelake.plans import quality
 from ridelake.plans.models import ModelGraph
+from ridelake.schemas import LAYERS
 from ridelake.sources.store import TableStore
 
-STAGING = ["stg_cities", "stg_drivers", "stg_riders", "stg_trips", "stg_payments"]
 EVENTS_TARGET = "stg_driver_status_events"
-INTERMEDIATE = ["int_trips", "int_payments", "int_trips_enriched", "int_driver_metrics",
-                "int_rider_metrics"]
-MARTS = ["facts_trips", "dim_drivers", "dim_riders", "dim_cities"]
+STAGING = [name for name in LAYERS["staging"] if name != EVENTS_TARGET]
+INTERMEDIATE = LAYERS["intermediate"]
+MARTS = LAYERS["marts"]
 REPORT_SCHEMA = "layer string, built boolean, checks_failed long"
 
 
@@ -44,7 +44,7 @@ def _failed_checks(report: DataFrame) -> int:
     return report.where(F.col("status") == F.lit("fail")).count()
 
 
-def _write_all(store: TableStore, tables: dict) -> None:
+def write_tables(store: TableStore, tables: dict) -> None:
     """Write independent tables as concurrent Spark jobs; each write commits on its own.
 
     Small tables then overlap instead of queueing; on a busy cluster the
@@ -62,7 +62,7 @@ def build_staging(raw, store: TableStore) -> None:
     target = store.read_or_none(EVENTS_TARGET)
     tables = {name: (lambda n=name: getattr(graph, n)) for name in STAGING}
     tables[EVENTS_TARGET] = lambda: inc.incremental_run(target, raw.events)
-    _write_all(store, tables)
+    write_tables(store, tables)
 
 
 def check_staging(raw, store: TableStore) -> int:
@@ -75,10 +75,10 @@ def check_staging(raw, store: TableStore) -> int:
 
 def build_intermediate(raw, store: TableStore) -> None:
     graph = _stored_graph(raw, store, STAGING)
-    _write_all(store, {"int_trips": lambda: graph.int_trips,
+    write_tables(store, {"int_trips": lambda: graph.int_trips,
                        "int_payments": lambda: graph.int_payments})
     graph = _stored_graph(raw, store, STAGING + ["int_trips", "int_payments"])
-    _write_all(store, {"int_trips_enriched": lambda: graph.int_trips_enriched,
+    write_tables(store, {"int_trips_enriched": lambda: graph.int_trips_enriched,
                        "int_driver_metrics": lambda: graph.int_driver_metrics,
                        "int_rider_metrics": lambda: graph.int_rider_metrics})
 
@@ -92,7 +92,7 @@ def check_intermediate(raw, store: TableStore) -> int:
 
 def build_marts(raw, store: TableStore) -> None:
     stored = _stored_graph(raw, store, ["stg_cities"] + INTERMEDIATE)
-    _write_all(store, {"facts_trips": lambda: m.facts_trips(stored.int_trips_enriched),
+    write_tables(store, {"facts_trips": lambda: m.facts_trips(stored.int_trips_enriched),
                        "dim_drivers": lambda: m.dim_drivers(stored.int_driver_metrics),
                        "dim_riders": lambda: m.dim_riders(stored.int_rider_metrics),
                        "dim_cities": lambda: m.dim_cities(stored.stg_cities)})

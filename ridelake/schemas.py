@@ -147,3 +147,13 @@ def declared_checks() -> list[CheckSpec]:
             if ent == entity:
                 checks.append(CheckSpec(entity, "relationships", col, parent=parent))
     return checks
+
+# Stored models by layer.
+LAYERS = {
+    "staging": ["stg_cities", "stg_drivers", "stg_riders", "stg_trips", "stg_payments",
+                "stg_driver_status_events"],
+    "intermediate": ["int_trips", "int_payments", "int_trips_enriched", "int_driver_metrics",
+                     "int_rider_metrics"],
+    "marts": ["facts_trips", "dim_drivers", "dim_riders", "dim_cities"],
+    "snapshots": ["drivers_snapshot"],
+}

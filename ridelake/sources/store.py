@@ -2,16 +2,19 @@
 
 Each table is a folder of numbered versions::
 
-    <root>/<table>/v00000001/part-*.parquet, _SUCCESS
-    <root>/<table>/v00000002/...
-    <root>/<table>/v00000003-<attempt>/...   (explicitly numbered writes)
-
-A write goes to a brand-new version folder; Spark's job commit writes
-``_SUCCESS`` last, and readers only see the newest version holding that
-marker. A job that dies mid-write leaves an uncommitted folder that no reader
-ever sees and no later write reuses, so a table is never half written and a
-restart simply writes again. This is how replace, append and keyed upsert stay
-atomic on plain parquet, which has no MERGE. One writer per table is assumed.
+    <root>/<layer>/<table>/v00000001/part-*.parquet, _SUCCESS
+    <root>/<layer>/<table>/a00000002/...             (rows appended to version 1)
+    <root>/<layer>/<table>/v00000003-<attempt>/...   (explicitly numbered writes)
+
+Models lie below their layer; other tables lie directly below the root. A write
+goes to a brand-new folder; Spark's job commit writes ``_SUCCESS`` last, and
+readers only see folders holding that marker: the newest full version and what
+was appended after it. A job that dies mid-write leaves an uncommitted folder
+that no reader ever sees and no later write reuses, so a table is never half
+written and a restart simply writes again. This is how replace, append and keyed
+upsert stay atomic on plain parquet, which has no MERGE. One writer per table is
+assumed. Nothing is deleted: ``superseded`` lists the folders that a clean-up job
+may remove once no query reads them any more.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})(-[0-9a-f]{32})?$")
+from ridelake.schemas import LAYERS
+
+_VERSION = re.compile(r"^([va])(\d{8})(-[0-9a-f]{32})?$")
+_LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
 
 class TableStore:
@@ -33,9 +39,14 @@ class TableStore:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
+    def folder(self, table: str) -> str:
+        """Where a table's versions lie."""
+        layer = _LAYER_OF.get(table)
+        return f"{self.root}/{layer}/{table}" if layer else f"{self.root}/{table}"
+
     # listing -------------------------------------------------------------
-    def _versions(self, table: str) -> list[tuple[int, bool]]:
-        path = self._Path(f"{self.root}/{table}")
+    def _versions(self, table: str) -> list[tuple[int, bool, str]]:
+        path = self._Path(self.folder(table))
         if not self._fs.exists(path):
             return []
         out = []
@@ -43,8 +54,8 @@ class TableStore:
             name = status.getPath().getName()
             m = _VERSION.match(name)
             if m and status.isDirectory():
-                done = self._fs.exists(self._Path(f"{self.root}/{table}/{name}/_SUCCESS"))
-                out.append((int(m.group(1)), done, name))
+                done = self._fs.exists(self._Path(f"{self.folder(table)}/{name}/_SUCCESS"))
+                out.append((int(m.group(2)), done, name))
         return sorted(out)
 
     def _committed(self, table: str) -> dict[int, str]:
@@ -59,29 +70,42 @@ class TableStore:
 
     def path(self, table: str, version: int) -> str:
         name = self._committed(table).get(version, f"v{version:08d}")
-        return f"{self.root}/{table}/{name}"
+        return f"{self.folder(table)}/{name}"
+
+    def _live_paths(self, table: str, version: int) -> list[str]:
+        """The folders that make up a version: the last full write up to it and later appends."""
+        names = {v: name for v, name in self._committed(table).items() if v <= version}
+        base = max((v for v, name in names.items() if name.startswith("v")), default=0)
+        return [f"{self.folder(table)}/{names[v]}" for v in sorted(names) if v >= base]
+
+    def superseded(self, table: str) -> list[str]:
+        """Folders of a table that its current version does not use (ask while no write runs)."""
+        version = self.current_version(table)
+        live = set() if version is None else set(self._live_paths(table, version))
+        return [path for _, _, name in self._versions(table)
+                if (path := f"{self.folder(table)}/{name}") not in live]
 
     # reading -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         version = self.current_version(table)
         if version is None:
             raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(table, version))
+        return self.spark.read.parquet(*self._live_paths(table, version))
 
     def read_version(self, table: str, version: int) -> DataFrame | None:
         """A committed version of a table, or None when it was never committed."""
         if not self.is_committed(table, version):
             return None
-        return self.spark.read.parquet(self.path(table, version))
+        return self.spark.read.parquet(*self._live_paths(table, version))
 
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
     # writing -------------------------------------------------------------
-    def _next_path(self, table: str) -> str:
+    def _next_path(self, table: str, kind: str = "v") -> str:
         versions = self._versions(table)
         nxt = (max(v for v, _, _ in versions) + 1) if versions else 1
-        return f"{self.root}/{table}/v{nxt:08d}"
+        return f"{self.folder(table)}/{kind}{nxt:08d}"
 
     def is_committed(self, table: str, version: int) -> bool:
         return version in self._committed(table)
@@ -99,7 +123,7 @@ class TableStore:
                 return self.path(table, version)
             # Each attempt gets its own folder; an attempt that died mid-write
             # stays uncommitted and is never read.
-            target = f"{self.root}/{table}/v{version:08d}-{uuid.uuid4().hex}"
+            target = f"{self.folder(table)}/v{version:08d}-{uuid.uuid4().hex}"
         else:
             target = self._next_path(table)
         writer = df.write.mode("errorifexists")
@@ -109,10 +133,15 @@ class TableStore:
         return target
 
     def append(self, table: str, df: DataFrame) -> str:
-        """Current rows plus ``df``, committed as one new version."""
-        current = self.read_or_none(table)
-        combined = df if current is None else current.unionByName(df)
-        return self.replace(table, combined)
+        """Add ``df`` to the current rows as a folder of its own; stored rows are not rewritten.
+
+        After many small appends, ``replace(table, read(table))`` merges their files.
+        """
+        if not self.exists(table):
+            return self.replace(table, df)
+        target = self._next_path(table, "a")
+        df.write.mode("errorifexists").parquet(target)
+        return target
 
     def upsert(self, table: str, batch: DataFrame, key: str | list[str]) -> str:
         """Rows of ``batch`` replace stored rows with the same key; the rest are kept."""
@@ -152,7 +181,7 @@ class ChangeLogTable:
                 .where(F.col("_rn") == 1).drop("_rn"))
 
     def _entries(self) -> tuple[dict[int, str], dict[int, str]]:
-        fs, path_cls, root = self.store._fs, self.store._Path, f"{self.store.root}/{self.table}"
+        fs, path_cls, root = self.store._fs, self.store._Path, self.store.folder(self.table)
         batches, compactions = {}, {}
         if not fs.exists(path_cls(root)):
             return batches, compactions
@@ -175,7 +204,7 @@ class ChangeLogTable:
         if self.has_batch(batch_id):
             return
         changes.withColumn("_batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
-            f"{self.store.root}/{self.table}/b{batch_id:010d}-{uuid.uuid4().hex}")
+            f"{self.store.folder(self.table)}/b{batch_id:010d}-{uuid.uuid4().hex}")
 
     def _live_paths(self, exclude_batch: int | None = None) -> list[str]:
         batches, compactions = self._entries()
@@ -207,4 +236,4 @@ class ChangeLogTable:
             return
         merged = self.merge(rows).withColumn("_batch", F.lit(batch_id))
         merged.write.mode("errorifexists").parquet(
-            f"{self.store.root}/{self.table}/c{batch_id:010d}-{uuid.uuid4().hex}")
+            f"{self.store.folder(self.table)}/c{batch_id:010d}-{uuid.uuid4().hex}")
