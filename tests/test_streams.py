@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.jobs.common import fresh_store, models
 from ridelake.plans.models import int_payments, stg_payments
-from ridelake.schemas import RAW_TABLES
+from ridelake.schemas import RAW_SCHEMAS, RAW_TABLES
 from ridelake.streaming import streams
 from tests.test_incremental import _rows, _spark_rows, _stage
 
@@ -138,3 +139,35 @@ def test_status_events_stream_over_many_batches_with_compaction(spark, sf001):
     store = fresh_store(spark, "t")
     got = streams.status_events_stream(spark, folder, store, max_files=1)
     assert _spark_rows(got) == _rows(simulate_hourly_batches(df))
+
+
+def test_payment_rollup_stopped_between_its_two_writes(spark, tmp_path, monkeypatch):
+    """A payment that moves to another trip is counted once, though its batch had to run twice."""
+    schema = RAW_SCHEMAS["payments_raw"]
+    for part, (trip, hour) in enumerate([(100, 10), (200, 9)]):  # made-up payment, resent with an earlier time
+        time = pd.Timestamp(2026, 1, 1, hour, tz="UTC").to_pydatetime()
+        row = {"payment_id": 1, "trip_id": trip, "payment_status": "success", "amount": Decimal(5),
+               "fee": Decimal(1), "created_at": time, "_loaded_at": time}
+        frame = spark.createDataFrame([[row.get(c) for c in schema.names]], schema)
+        frame.coalesce(1).write.parquet(f"{tmp_path}/later/payments_raw-{part}.parquet")
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 1)
+    store = fresh_store(spark, "t")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (tmp_path / "later/payments_raw-0.parquet").rename(landing / "payments_raw-0.parquet")
+    streams.trip_payment_rollup_stream(spark, str(landing), store)
+    (tmp_path / "later/payments_raw-1.parquet").rename(landing / "payments_raw-1.parquet")
+
+    append = streams.ChangeLogTable.append
+
+    def stop_before_the_rollup(log, batch_id, changes):
+        if log.table == "int_payments_stream":
+            raise RuntimeError("stopped")
+        append(log, batch_id, changes)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(streams.ChangeLogTable, "append", stop_before_the_rollup)
+        with pytest.raises(Exception):
+            streams.trip_payment_rollup_stream(spark, str(landing), store)
+    result = streams.trip_payment_rollup_stream(spark, str(landing), store)
+    assert [(r.trip_id, r.net_revenue) for r in result.collect()] == [(200, Decimal(4))]
