@@ -99,8 +99,10 @@ def repeated_anchors(docs: DataFrame, words: int, cells: int) -> np.ndarray:
         sketch = Sketch(cells)
         for batch in batches:
             for _, texts in text_slices(batch.column("text")):
-                _, anchor = _anchored(texts, words, texts.hashes())
-                sketch.add(anchor[np.diff(anchor, prepend=~anchor[:1]) != 0])
+                at, anchor = _anchored(texts, words, texts.hashes())
+                # Neighbours that share an anchor count once, but never across two documents.
+                new = np.diff(anchor, prepend=~anchor[:1]) != 0
+                sketch.add(anchor[new | (np.diff(texts.owner[at], prepend=-1) != 0)])
         for chunk in sketch.chunks():
             yield _chunk_batch([chunk])
 

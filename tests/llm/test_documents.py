@@ -131,6 +131,15 @@ def test_repeated_passages(docs, rows, odd_docs):
     assert repeated_passages.remove_repeats(odd_docs, cells=1 << 18).count() == odd_docs.count()
 
 
+@pytest.mark.parametrize("length", [13, 15])
+def test_short_copies_side_by_side_in_one_file(spark, tmp_path, length):
+    text = " ".join(f"w{i}" for i in range(length))
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string").coalesce(1).write.parquet(path)
+    found = by_id(repeated_passages.remove_repeats(spark.read.parquet(path), cells=1 << 18))
+    assert [found[i].n_removed for i in range(3)] == [0, length, length]
+
+
 def test_packed_pieces_hold_every_id_once(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = tokenizers.Tokenizer.from_file(path)
