@@ -103,6 +103,7 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
         has = np.zeros((len(sets), 1024), np.float32)
         has[row[part], column[part] - start] = 1
         both += has @ has.T
+    both = both.astype(np.float64)  # 100 times a large set is beyond the whole numbers of 32-bit floats
     return 100 * both >= percent * (size[:, None] + size - both)
 
 
