@@ -31,8 +31,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _only_kept(docs, near_copies.near_copies(docs))
+    """One document of each group of near copies, linked from a similarity of 0.8 on."""
+    return _only_kept(docs, near_copies.near_copies(docs, percent=80))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A document is its set of distinct five-word shingles. Two small collections of
 half keys are made from a few MinHash values, and each table of the search is
 keyed by one half from either: 7 and 7 halves of two values each give 49
 tables for 28 MinHash values instead of 196. At a similarity of 0.85 a pair
-meets in some table with a probability of 0.9997.
+meets in some table with a probability of 0.9997, at 0.8 with one of 0.998.
 
 Documents with equal sets are one class, and only classes are compared. The
 classes that tables bring together form clusters. Within a cluster, every

@@ -169,6 +169,16 @@ def test_pipeline_stages_keep_what_they_should(spark, docs, tmp_path):
     assert len(kept) == len(set(kept)) and set(kept) < set(texts)
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{k}" for k in range(105)]
+    near, far = list(words), list(words)
+    near[30] = near[70] = "changed"  # 91 of 111 shingles in common: 0.82
+    far[20] = far[50] = far[80] = "other"  # 86 of 116 with the first text: 0.74
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))]
+    kept = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_pipeline_of_no_documents(spark, docs, tmp_path):
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
