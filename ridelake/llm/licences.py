@@ -1,12 +1,13 @@
 """Licence notices inside documents, found by MinHash over overlapping windows.
 
-Notices of similar length form a class. Texts are cut into blocks of half the
+A notice is its set of five-word shingles; a shorter one is a single shingle of
+all its words. Notices of similar length form a class. Texts are cut into blocks of half the
 class's longest notice, and a window is as many blocks as a notice can touch,
 so each copy lies within one that is mostly notice. A window whose least hash
 equals a notice's under any of several hash functions, each a band of its own,
 proposes this notice; a class has as many bands as a copy needs to be proposed
-with a probability of 0.9999. The exact share of the notice's five-word
-shingles in the window then decides.
+with a probability of 0.9999. The exact share of the notice's shingles in the
+window then decides.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from ridelake.llm.text import Runs, columns, map_batches, stream, text_slices
 SHINGLE_WORDS = 5
 MISSED = 1e-4
 
-# Standard notices by SPDX licence identifier.
+# Standard notices by SPDX licence identifier; reserved rights have none, so theirs is a LicenseRef.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -50,6 +51,7 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright to the public domain."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
 # Words are runs of ASCII letters and digits and of all other characters beyond ASCII.
@@ -57,10 +59,10 @@ _BREAK = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
 
 
 class NoticeClass:
-    """Notices of similar length, with their least hashes in each band."""
+    """Notices of similar length in shingles of ``words`` words, with their least hashes in each band."""
 
-    def __init__(self, notices: list[tuple[int, np.ndarray]], share: float):
-        self.notices = notices
+    def __init__(self, words: int, notices: list[tuple[int, np.ndarray]], share: float):
+        self.words, self.notices = words, notices
         longest, shortest = (f(len(s) for _, s in notices) for f in (max, min))
         self.block = max(1, longest // 2)
         self.reach = ceil((longest - 1) / self.block) + 1
@@ -88,22 +90,26 @@ class NoticeClass:
         return found
 
 
-def _shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[Runs, np.ndarray, np.ndarray]:
+def _shingles(data: np.ndarray, bounds: np.ndarray, sizes: set[int]) -> tuple[Runs, dict]:
+    """The words of texts, and (first word, hash) of their shingles for each size."""
     words = Runs(data, bounds, _BREAK)
-    return words, *words.windows(words.hashes(), SHINGLE_WORDS)
+    hashes = words.hashes()
+    return words, {size: words.windows(hashes, size) for size in sizes}
 
 
 def notice_classes(notices: list[tuple[str, str]], share: float) -> list[NoticeClass]:
-    """Notices by class; a notice must have at least five words."""
-    classes: dict[int, list] = {}
+    """Notices by class; a notice must have a word."""
+    classes: dict[tuple, list] = {}
     (_, texts), = text_slices(pa.array([text for _, text in notices]), lower=True, size=1 << 40)
-    words, at, shingles = _shingles(texts.data, texts.bounds)
+    words, shingles = _shingles(texts.data, texts.bounds, set(range(1, SHINGLE_WORDS + 1)))
     for number, (name, _) in enumerate(notices):
-        own = np.unique(shingles[words.owner[at] == number])
-        if not len(own):
-            raise ValueError(f"a notice of {name} has fewer than {SHINGLE_WORDS} words")
-        classes.setdefault(len(own).bit_length(), []).append((number, own))
-    return [NoticeClass(c, share) for c in classes.values()]
+        size = min(SHINGLE_WORDS, int(words.counts[number]))
+        if not size:
+            raise ValueError(f"a notice of {name} has no words")
+        at, hashes = shingles[size]
+        own = np.unique(hashes[words.owner[at] == number])
+        classes.setdefault((size, len(own).bit_length()), []).append((number, own))
+    return [NoticeClass(size, c, share) for (size, _), c in classes.items()]
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, share: float = 0.8,
@@ -117,13 +123,17 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, shar
     through, whether NULL or repeated.
     """
     classes = notice_classes(notices, share)
+    sizes = {group.words for group in classes}
 
     def scan(batch):
         for rows, texts in text_slices(batch.column("text"), lower=True):
-            words, at, shingles = _shingles(texts.data, texts.bounds)
-            owner = words.owner[at]
+            words, by_size = _shingles(texts.data, texts.bounds, sizes)
             places: list[list] = [[] for _ in texts.counts]
-            for group in classes if len(at) else []:
+            for group in classes:
+                at, shingles = by_size[group.words]
+                if not len(at):
+                    continue
+                owner = words.owner[at]
                 for start, stop, n in group.proposals(shingles):
                     number, own = group.notices[n]
                     hit = start + np.flatnonzero(np.isin(shingles[start:stop], own))
@@ -132,8 +142,8 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, shar
                         part = len(np.unique(shingles[mine])) / len(own)
                         if part >= share:
                             first = int(at[mine[0]] - words.first[doc])
-                            places[doc].append((-part, -len(own), notices[number][0], first,
-                                                int(at[mine[-1]] - at[mine[0]]) + SHINGLE_WORDS))
+                            places[doc].append((-part, -len(own) - group.words, notices[number][0], first,
+                                                int(at[mine[-1]] - at[mine[0]]) + group.words))
             found = [_fullest(p) for p in places]
             yield pa.RecordBatch.from_arrays(
                 [columns(batch, rows, ["id"])["id"],

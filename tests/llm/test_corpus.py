@@ -101,6 +101,18 @@ def test_licence_notices_in_texts(spark):
         assert r.licences == ([] if r.doc_id in ("none", None) else [r.doc_id]), r
 
 
+def test_notices_of_few_words(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    rows = [(1, "All rights reserved."), (2, "some words before\nALL RIGHTS RESERVED.\nand after"),
+            (3, "all rights are reserved"), (4, "all rights"), (5, "reserved. All rights"),
+            (6, "All rights reserved. Released under the MIT License.")]
+    found = {r.doc_id: r for r in licences.find_notices(
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert {i: r.licences for i, r in found.items()} == {
+        1: [reserved], 2: [reserved], 3: [], 4: [], 5: [], 6: [reserved, "MIT"]}
+    assert [(n.first_word, n.n_words, n.share) for n in found[2].notices] == [(3, 3, 1.0)]
+
+
 def test_notices_are_found_as_by_full_search(spark, docs):
     notice = [("x", "one two three four five six seven eight nine ten eleven twelve")]
     draw = random.Random(4)
