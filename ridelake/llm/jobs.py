@@ -20,6 +20,8 @@ from ridelake.llm import (
     packing,
     quality,
     repeated_passages,
+    search,
+    sharding,
     token_counts,
     warc,
 )
@@ -29,6 +31,7 @@ CONTEXT_TOKENS = 512
 MIX_WEIGHTS = [1.0, 2.0, 3.0]
 MOST_REPEATS = 3.0
 END_ID = 1
+SHARDS = 24
 
 
 def tokenizer(name: str) -> str:
@@ -110,3 +113,15 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one has."""
     left = repeated_passages.remove_repeats(documents(spark, root))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best."""
+    return search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of nearly equal size, and the place there, of every document."""
+    return sharding.shard(documents(spark, root), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

@@ -21,6 +21,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _NEWLINE = np.zeros(256, bool)
 _NEWLINE[10] = True
+_NO_TERM = np.ones(256, bool)
+_NO_TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -116,9 +118,16 @@ class Texts(Runs):
         return self.data[self.bounds[i]:self.bounds[i + 1]].tobytes().split()
 
 
-def text_slices(column: pa.Array, lower: bool = False,
-                size: int = SLICE_BYTES) -> Iterator[tuple[slice, Texts]]:
-    """Row ranges of a text column with their words; null counts as empty.
+class Terms(Runs):
+    """Search terms of consecutive texts: runs of letters, digits and all characters beyond ASCII."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        super().__init__(data, bounds, _NO_TERM)
+
+
+def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES,
+                kind: type = Texts) -> Iterator[tuple[slice, Texts]]:
+    """Row ranges of a text column with their words (or terms); null counts as empty.
 
     ``lower`` lower-cases A to Z and leaves every other character as it is.
     """
@@ -133,8 +142,8 @@ def text_slices(column: pa.Array, lower: bool = False,
         stop = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         stop = min(max(stop, row + 1), len(column))
         part = data[offsets[row]:offsets[stop]]
-        yield slice(row, stop), Texts(_LOWER[part] if lower else part,
-                                      offsets[row:stop + 1] - offsets[row])
+        yield slice(row, stop), kind(_LOWER[part] if lower else part,
+                                     offsets[row:stop + 1] - offsets[row])
         row = stop
 
 
