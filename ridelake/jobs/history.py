@@ -5,39 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.jobs.common import models, warehouse
-from ridelake.operators.merge import max_value
+from ridelake.jobs.common import fresh_store, models
 from ridelake.plans import history
 from ridelake.plans import models as m
 from ridelake.schemas import LOADED_AT
 
-TABLE = "drivers_snapshot"
-LOADS = "drivers_snapshot_loads"
-
-
 def drivers_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Bring the stored driver history up to the newest landed rows and return it.
-
-    The first call derives the history of all daily runs so far. Later calls read
-    only rows loaded since, so the history outlives the raw rows it came from.
-    """
-    drivers = models(spark, root).raw.drivers
-    store = warehouse(spark, root)
-    stored = store.read_or_none(TABLE)
-    seen = max_value(store.read(LOADS), LOADED_AT) if store.exists(LOADS) else None
-    newest = max_value(drivers, LOADED_AT)
-    if stored is not None and (newest is None or (seen is not None and newest <= seen)):
-        return stored
-    if seen is not None:
-        drivers = drivers.where(F.col(LOADED_AT) >= F.lit(seen))
-    rows = m.ephemeral_drivers(drivers, keep=(LOADED_AT,))
-    if stored is None:
-        store.replace(TABLE, history.daily_snapshot_history(rows, F.col(LOADED_AT)))
-    else:
-        store.replace(TABLE, history.extend_history(stored, rows, F.col(LOADED_AT)))
-    # After the history: a run that stops in between reads some rows again, which changes nothing.
-    store.replace(LOADS, spark.createDataFrame([(newest,)], f"{LOADED_AT} timestamp"))
-    return store.read(TABLE)
+    """The history that daily snapshot runs over all landed driver rows give, built anew in one pass."""
+    rows = m.ephemeral_drivers(models(spark, root).raw.drivers, keep=(LOADED_AT,))
+    store = fresh_store(spark, history.TABLE)
+    store.replace(history.TABLE, history.daily_snapshot_history(rows, F.col(LOADED_AT)))
+    return store.read(history.TABLE)
 
 
 def trips_with_driver_version(spark: SparkSession, root: str) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ridelake.operators.merge import cursor_append, upsert
+from ridelake.operators.merge import cursor_append
 from ridelake.sources.store import TableStore
 
+# Keys in one stored range.
+KEY_SPAN = 1 << 22
+
 
 def land_new_rows(store: TableStore, table: str, source: DataFrame, cursor: str) -> DataFrame:
     """Append to ``table`` the source rows past the landed cursor; return those rows.
@@ -23,6 +26,9 @@ def land_new_rows(store: TableStore, table: str, source: DataFrame, cursor: str)
 
 
 def merge_batch(store: TableStore, table: str, batch: DataFrame, key: str) -> DataFrame:
-    """Upsert a staged batch into ``table`` by key in one atomic commit; return the table."""
-    store.replace(table, upsert(store.read_or_none(table), batch, key))
+    """Upsert a staged batch into ``table`` by key in one atomic commit; return the table.
+
+    Keys are serial, so a batch of new and recent rows rewrites the last key ranges only.
+    """
+    store.upsert(table, batch, key, KEY_SPAN)
     return store.read(table)

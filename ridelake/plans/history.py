@@ -10,12 +10,19 @@ a driver that disappears stays open. Open versions end at 9999-12-31.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.expressions import next_daily_run, parse_seconds_text
 from ridelake.operators.staging import dedup_keep_first
+from ridelake.plans.models import ephemeral_drivers
+from ridelake.plans.runs import run_number
+from ridelake.schemas import LOADED_AT
+from ridelake.sources.store import TableStore
 
+TABLE = "drivers_snapshot"
 KEY = "driver_id"
 VERSION_TEXT = "updated_at"
 ATTRIBUTES = ["city_id", "onboarding_date", "driver_status", "vehicle_id", "rating", "created_at"]
@@ -73,6 +80,19 @@ def snapshot_run(history: DataFrame | None, current: DataFrame) -> DataFrame:
     return out
 
 
+def update_driver_history(store: TableStore, drivers: DataFrame, run_at: dt.datetime) -> DataFrame:
+    """One snapshot run over the driver rows that landed before ``run_at``.
+
+    The run's time is the version that it commits, so a run that was committed,
+    or that a later one has overtaken, changes nothing.
+    """
+    done = store.current_version(TABLE)
+    if done is None or done < run_number(run_at):
+        seen = ephemeral_drivers(drivers.where(F.col(LOADED_AT) < F.lit(run_at)))
+        store.replace(TABLE, snapshot_run(store.read_or_none(TABLE), seen), version=run_number(run_at))
+    return store.read(TABLE)
+
+
 def daily_snapshot_history(ephemeral: DataFrame, loaded_at: Column, run_hour: int = 1) -> DataFrame:
     """History left by daily snapshot runs, each seeing the rows loaded before it.
 
@@ -94,24 +114,6 @@ def daily_snapshot_history(ephemeral: DataFrame, loaded_at: Column, run_hour: in
     ).select(*SNAPSHOT_COLUMNS)
 
 
-def extend_history(stored: DataFrame, ephemeral: DataFrame, loaded_at: Column) -> DataFrame:
-    """A stored history after the daily runs that saw the given driver rows.
-
-    A row no newer than its driver's open version changes nothing, so rows seen
-    before do no harm, and versions whose raw rows are gone stay.
-    """
-    is_open = F.col("valid_to") == _open_end()
-    open_text = stored.where(is_open).select(KEY, F.col(VERSION_TEXT).alias("_open_text"))
-    newer = (ephemeral.join(open_text, KEY, "left")
-             .where(F.col("_open_text").isNull() | (F.col(VERSION_TEXT) > F.col("_open_text")))
-             .drop("_open_text"))
-    added = daily_snapshot_history(newer, loaded_at)
-    closes = added.groupBy(KEY).agg(F.min("valid_from").alias("_closes_at"))
-    kept = stored.join(closes, KEY, "left").withColumn(
-        "valid_to", F.when(is_open, F.coalesce("_closes_at", "valid_to")).otherwise(F.col("valid_to")))
-    return kept.select(*SNAPSHOT_COLUMNS).unionByName(added)
-
-
 def trips_with_driver_version(trips: DataFrame, history: DataFrame) -> DataFrame:
     """Each trip with the driver version valid at request time (NULLs when none covers it).
 

@@ -1,142 +1,88 @@
-"""The incremental status-event model and its daily schedule.
+"""The incremental status-event model.
 
-Production runs one ``incremental_run`` per day: the target's largest event
-time is the watermark, rows strictly after it are staged and upserted by
-event id. ``replay_daily_runs`` rebuilds the target exactly as the daily
-schedule over the landed history would have left it, without running the
-schedule one day at a time.
+One run stages the events that are strictly later than all stored ones and
+upserts them by event id. A run at a given time sees what had landed by then, so
+its result does not depend on when it is started.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.expressions import MICROS_PER_DAY, next_daily_run
+from ridelake.functions.expressions import next_daily_run
 from ridelake.operators.merge import high_watermark_filter, max_value, upsert
-from ridelake.operators.replay import ReplayResult, micros_to_timestamp, replay_watermark_runs
-from ridelake.operators.staging import typed_projection, valid_key_filter
 from ridelake.plans.models import stg_driver_status_events
-from ridelake.schemas import EVENT_COLUMNS, LOADED_AT
+from ridelake.plans.runs import run_number
+from ridelake.schemas import LOADED_AT
+from ridelake.sources.store import TableStore
 
 KEY, TS, TIES = "event_id", "event_timestamp", ["driver_id", "status"]
-RUN_HOUR = 1
+TARGET = "stg_driver_status_events"
+RUNS = "stg_driver_status_events_runs"
+# Event ids in one stored range. They rise with arrival, so a run rewrites the last ranges only.
+EVENT_SPAN = 1 << 24
 
 
-def incremental_run(target: DataFrame | None, seen: DataFrame) -> DataFrame:
-    """One run of the incremental model: the next state of the target.
+def staged_events(target: DataFrame | None, seen: DataFrame) -> DataFrame:
+    """The rows that one run upserts into the target.
 
     With no target, or an empty one, everything seen is staged (a full load).
-    Otherwise only rows strictly after the target's largest event time are
-    staged; late, equal and NULL times are dropped. Staged rows replace target
-    rows with the same event id; nothing is deleted.
+    Otherwise only rows strictly after the target's largest event time are; late,
+    equal and NULL times are dropped.
     """
-    if target is None:
-        return stg_driver_status_events(seen)
-    if target.isEmpty():
+    if target is None or target.isEmpty():
         return stg_driver_status_events(seen)
     watermark = max_value(target, TS)
     if watermark is None:
-        return target
-    batch = stg_driver_status_events(high_watermark_filter(seen, TS, watermark))
-    return upsert(target, batch, KEY)
-
-
-@dataclass
-class DailySchedule:
-    first_run_us: int          # first 01:00 UTC after the earliest load
-    last_step: int             # number of daily runs
-
-    def run_at(self, step: int):
-        return micros_to_timestamp(self.first_run_us + (step - 1) * MICROS_PER_DAY)
+        return stg_driver_status_events(seen.limit(0))
+    return stg_driver_status_events(high_watermark_filter(seen, TS, watermark))
 
 
-def daily_schedule(events_raw: DataFrame) -> DailySchedule | None:
-    bounds = events_raw.agg(
-        F.unix_micros(next_daily_run(F.min(LOADED_AT), RUN_HOUR)).alias("first"),
-        F.unix_micros(next_daily_run(F.max(LOADED_AT), RUN_HOUR)).alias("last")).first()
-    if bounds["first"] is None:
-        return None
-    steps = (bounds["last"] - bounds["first"]) // MICROS_PER_DAY + 1
-    return DailySchedule(bounds["first"], int(steps))
-
+def incremental_run(target: DataFrame | None, seen: DataFrame) -> DataFrame:
+    """The target after one run: staged rows replace those with the same event id, none is deleted."""
+    return upsert(target, staged_events(target, seen), KEY)
 
-def with_daily_step(events_raw: DataFrame, schedule: DailySchedule) -> DataFrame:
-    """Adds ``_step``: the daily run (1-based) that first sees each row."""
-    run_us = F.unix_micros(next_daily_run(F.col(LOADED_AT), RUN_HOUR))
-    step = F.call_function("div", run_us - F.lit(schedule.first_run_us), F.lit(MICROS_PER_DAY)) + 1
-    return events_raw.withColumn("_step", step.cast("int"))
 
+def update_status_events(store: TableStore, events: DataFrame, run_at: dt.datetime) -> DataFrame:
+    """One run: merge the events that landed before ``run_at`` and are later than all stored ones.
 
-def staged_input(events_raw: DataFrame) -> DataFrame:
-    typed = typed_projection(events_raw, EVENT_COLUMNS + [("_step", "int")])
-    return valid_key_filter(typed, KEY)
+    The run's time is the version that it commits. A run that was committed, or
+    that a later one has overtaken, changes nothing, so it may be started again
+    at any time. Every run also logs the largest event time stored before it.
+    """
+    done = store.current_version(TARGET)
+    if done is None or done < run_number(run_at):
+        target = store.read_or_none(TARGET)
+        newest = None if target is None else max_value(target.select(F.unix_micros(TS).alias("us")), "us")
+        _log_run(store, run_at, newest)
+        seen = events.where(F.col(LOADED_AT) < F.lit(run_at))
+        store.upsert(TARGET, staged_events(target, seen), KEY, EVENT_SPAN, run_number(run_at))
+    return store.read(TARGET)
 
 
-def replay_daily_runs(events_raw: DataFrame) -> tuple[ReplayResult | None, DailySchedule | None]:
-    """Target after every daily run over the landed history, plus each run's watermark."""
-    schedule = daily_schedule(events_raw)
-    if schedule is None:
-        return None, None
-    rows = staged_input(with_daily_step(events_raw, schedule))
-    result = replay_watermark_runs(rows, KEY, TS, TIES, schedule.last_step, cumulative=True)
-    return result, schedule
+def _log_run(store: TableStore, run_at: dt.datetime, watermark_us: int | None) -> None:
+    logged = store.read_or_none(RUNS)
+    if logged is None or logged.where(F.col("run_at") == F.lit(run_at)).isEmpty():
+        run = store.spark.createDataFrame([(run_at, watermark_us)], "run_at timestamp, us long")
+        store.append(RUNS, run.select("run_at", F.timestamp_micros("us").alias("watermark")))
 
 
-def apply_later_runs(target: DataFrame, events_raw: DataFrame, last_run: dt.datetime,
-                     newest_run: dt.datetime) -> ReplayResult:
-    """The stored target after the daily runs that follow ``last_run``, up to ``newest_run``.
+def late_event_report(events_raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per daily run after the first: rows that landed since the run before, and how many it dropped.
 
-    Only events above the target's largest time can change it, so older raw
-    rows are not read and may be gone.
+    ``runs`` has every run's time and the largest stored event time before it,
+    (run_at, watermark), as the daily job logs them.
     """
-    watermark = max_value(target.select(F.unix_micros(TS).alias("us")), "us")
-    if watermark is None:
-        return ReplayResult(target, {}, None, 0)
-    runs = (newest_run - last_run).days
-    schedule = DailySchedule(_micros(last_run) + MICROS_PER_DAY, runs)
-    seen = high_watermark_filter(events_raw, TS, micros_to_timestamp(watermark))
-    result = replay_watermark_runs(staged_input(with_daily_step(seen, schedule)), KEY, TS, TIES, runs,
-                                   cumulative=True, initial_watermark_us=watermark)
-    return replace(result, target=upsert(target, result.target, KEY))
-
-
-def _micros(instant: dt.datetime) -> int:
-    return (instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
-
-
-def empty_target(events_raw: DataFrame) -> DataFrame:
-    return typed_projection(events_raw, EVENT_COLUMNS).limit(0)
-
-
-def late_event_report(events_raw: DataFrame) -> DataFrame:
-    """Per daily run after the first: rows newly landed and how many the watermark drops."""
-    result, schedule = replay_daily_runs(events_raw)
-    spark = events_raw.sparkSession
-    schema = "run_at timestamp, watermark timestamp"
-    if schedule is None:
-        return spark.createDataFrame([], schema + ", new_rows long, late_rows long, null_time_rows long")
-    result.release()
-    runs = []
-    for step in range(2, schedule.last_step + 1):
-        w = None
-        if result.first_step is not None and step > result.first_step:
-            w = result.watermarks.get(step)
-        runs.append((step, schedule.run_at(step), micros_to_timestamp(w), w))
-    run_table = F.broadcast(spark.createDataFrame(
-        runs, "_step int, run_at timestamp, watermark timestamp, _w long"))
-    stepped = with_daily_step(events_raw, schedule).select(
-        "_step", F.unix_micros(TS).alias("_us"))
-    counts = (stepped.join(run_table.select("_step", "_w"), "_step")
-              .groupBy("_step").agg(
-                  F.count(F.lit(1)).alias("new_rows"),
-                  F.count(F.when(F.col("_us") <= F.col("_w"), True)).alias("late_rows"),
-                  F.count(F.when(F.col("_us").isNull(), True)).alias("null_time_rows")))
-    return (run_table.join(counts, "_step", "left")
-            .select("run_at", "watermark",
-                    F.coalesce("new_rows", F.lit(0)).cast("long").alias("new_rows"),
-                    F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
-                    F.coalesce("null_time_rows", F.lit(0)).cast("long").alias("null_time_rows")))
+    first = runs.agg(F.min("run_at")).first()[0]
+    later = runs.where(F.col("run_at") > F.lit(first))
+    landed = events_raw.select(next_daily_run(LOADED_AT).alias("run_at"), TS)
+    counts = (landed.join(later, "run_at").groupBy("run_at").agg(
+        F.count(F.lit(1)).alias("new_rows"),
+        F.count(F.when(F.col(TS) <= F.col("watermark"), True)).alias("late_rows"),
+        F.count(F.when(F.col(TS).isNull(), True)).alias("null_time_rows")))
+    return later.join(counts, "run_at", "left").select(
+        "run_at", "watermark", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                 for c in ("new_rows", "late_rows", "null_time_rows")])

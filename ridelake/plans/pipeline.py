@@ -1,28 +1,34 @@
 """The daily gated build: staging, checks, intermediate, check, marts.
 
 Every layer is written to the table store and the next layer reads the
-stored tables, so each layer boundary cuts the lineage and a restart can
-rely on what was committed. Each table write is atomic (see ``TableStore``):
-a crash mid-write leaves the previous version current, and rerunning the
-build writes the same content again.
+stored tables, so each layer boundary cuts the lineage. A build has a run time,
+sees the raw rows that landed before it, and commits every table as the version
+of that run. Each table write is atomic (see ``TableStore``): a crash mid-write
+leaves the previous version current, and the same run started again writes only
+the tables that it had not committed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans import incremental as inc
 from ridelake.plans import models as m
 from ridelake.plans import quality
+from ridelake.plans.history import update_driver_history
+from ridelake.plans.incremental import TARGET as EVENTS_TARGET
+from ridelake.plans.incremental import update_status_events
 from ridelake.plans.models import ModelGraph
+from ridelake.plans.runs import run_number
 from ridelake.schemas import LAYERS
+from ridelake.sources.raw import RawTables
 from ridelake.sources.store import TableStore
 
-EVENTS_TARGET = "stg_driver_status_events"
 STAGING = [name for name in LAYERS["staging"] if name != EVENTS_TARGET]
 INTERMEDIATE = LAYERS["intermediate"]
 MARTS = LAYERS["marts"]
@@ -44,7 +50,7 @@ def _failed_checks(report: DataFrame) -> int:
     return report.where(F.col("status") == F.lit("fail")).count()
 
 
-def write_tables(store: TableStore, tables: dict) -> None:
+def write_tables(store: TableStore, tables: dict, version: int) -> None:
     """Write independent tables as concurrent Spark jobs; each write commits on its own.
 
     Small tables then overlap instead of queueing; on a busy cluster the
@@ -52,54 +58,51 @@ def write_tables(store: TableStore, tables: dict) -> None:
     after the others finish, and every table that did commit stays valid.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = [pool.submit(store.replace, name, build()) for name, build in tables.items()]
+        futures = [pool.submit(store.replace, name, build(), version=version) for name, build in tables.items()]
     for future in futures:
         future.result()
 
 
-def build_staging(raw, store: TableStore) -> None:
+def build_staging(raw, store: TableStore, run_at: dt.datetime) -> None:
     graph = ModelGraph(raw)
-    target = store.read_or_none(EVENTS_TARGET)
-    tables = {name: (lambda n=name: getattr(graph, n)) for name in STAGING}
-    tables[EVENTS_TARGET] = lambda: inc.incremental_run(target, raw.events)
-    write_tables(store, tables)
+    write_tables(store, {name: (lambda n=name: getattr(graph, n)) for name in STAGING}, run_number(run_at))
+    update_status_events(store, raw.events, run_at)
 
 
-def check_staging(raw, store: TableStore) -> int:
+def check_staging(raw, store: TableStore, run_at: dt.datetime) -> int:
     graph = _stored_graph(raw, store, STAGING)
     graph._memo["stg_driver_status_events"] = store.read(EVENTS_TARGET)
-    report = quality.staging_check_suite(graph)
-    store.replace("staging_checks", report)
+    store.replace("staging_checks", quality.staging_check_suite(graph), version=run_number(run_at))
     return _failed_checks(store.read("staging_checks"))
 
 
-def build_intermediate(raw, store: TableStore) -> None:
+def build_intermediate(raw, store: TableStore, run_at: dt.datetime) -> None:
     graph = _stored_graph(raw, store, STAGING)
     write_tables(store, {"int_trips": lambda: graph.int_trips,
-                       "int_payments": lambda: graph.int_payments})
+                         "int_payments": lambda: graph.int_payments}, run_number(run_at))
     graph = _stored_graph(raw, store, STAGING + ["int_trips", "int_payments"])
     write_tables(store, {"int_trips_enriched": lambda: graph.int_trips_enriched,
-                       "int_driver_metrics": lambda: graph.int_driver_metrics,
-                       "int_rider_metrics": lambda: graph.int_rider_metrics})
+                         "int_driver_metrics": lambda: graph.int_driver_metrics,
+                         "int_rider_metrics": lambda: graph.int_rider_metrics}, run_number(run_at))
 
 
-def check_intermediate(raw, store: TableStore) -> int:
+def check_intermediate(raw, store: TableStore, run_at: dt.datetime) -> int:
     graph = _stored_graph(raw, store, ["int_trips_enriched"])
-    report = quality.intermediate_check_suite(graph)
-    store.replace("intermediate_checks", report)
+    store.replace("intermediate_checks", quality.intermediate_check_suite(graph), version=run_number(run_at))
     return _failed_checks(store.read("intermediate_checks"))
 
 
-def build_marts(raw, store: TableStore) -> None:
+def build_marts(raw, store: TableStore, run_at: dt.datetime) -> None:
     stored = _stored_graph(raw, store, ["stg_cities"] + INTERMEDIATE)
     write_tables(store, {"facts_trips": lambda: m.facts_trips(stored.int_trips_enriched),
-                       "dim_drivers": lambda: m.dim_drivers(stored.int_driver_metrics),
-                       "dim_riders": lambda: m.dim_riders(stored.int_rider_metrics),
-                       "dim_cities": lambda: m.dim_cities(stored.stg_cities)})
+                         "dim_drivers": lambda: m.dim_drivers(stored.int_driver_metrics),
+                         "dim_riders": lambda: m.dim_riders(stored.int_rider_metrics),
+                         "dim_cities": lambda: m.dim_cities(stored.stg_cities)}, run_number(run_at))
 
 
-def gated_build(spark: SparkSession, raw, store: TableStore, on_fail: str = "stop") -> DataFrame:
-    """Build and check the layers in order; one report row per layer.
+def gated_build(spark: SparkSession, raw: RawTables, store: TableStore, run_at: dt.datetime,
+                on_fail: str = "stop") -> DataFrame:
+    """Build and check the layers in order, as the run at ``run_at``; one report row per layer.
 
     With ``on_fail='stop'`` a layer is built only when every earlier layer was
     built and passed its checks (the failing layer stays written); with
@@ -107,6 +110,7 @@ def gated_build(spark: SparkSession, raw, store: TableStore, on_fail: str = "sto
     """
     if on_fail not in ("stop", "report"):
         raise ValueError("on_fail must be 'stop' or 'report'")
+    raw = raw.before(run_at)
     results: list[LayerResult] = []
     proceed = True
     for layer, build, check in (("staging", build_staging, check_staging),
@@ -115,10 +119,26 @@ def gated_build(spark: SparkSession, raw, store: TableStore, on_fail: str = "sto
         if not proceed:
             results.append(LayerResult(layer, False, None))
             continue
-        build(raw, store)
-        failed = check(raw, store) if check else 0
+        build(raw, store, run_at)
+        failed = check(raw, store, run_at) if check else 0
         results.append(LayerResult(layer, True, failed))
         if failed and on_fail == "stop":
             proceed = False
     return spark.createDataFrame([(r.layer, r.built, r.checks_failed) for r in results],
                                  REPORT_SCHEMA)
+
+
+def daily_build(spark: SparkSession, raw: RawTables, store: TableStore, run_at: dt.datetime,
+                on_fail: str = "stop") -> DataFrame:
+    """One day's work on a lasting store: the gated build, then the driver history's run."""
+    report = gated_build(spark, raw, store, run_at, on_fail)
+    update_driver_history(store, raw.drivers, run_at)
+    return report
+
+
+def table_sizes(store: TableStore) -> DataFrame:
+    """The rows of every stored model, (layer, table_name, rows)."""
+    counts = [store.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows")
+        for layer, names in LAYERS.items() for name in names if store.exists(name)]
+    return reduce(DataFrame.unionByName, counts)

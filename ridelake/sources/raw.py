@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelake.schemas import RAW_SCHEMAS
+from ridelake.schemas import LOADED_AT, RAW_SCHEMAS
 
 
 def raw_path(root: str, name: str) -> str:
@@ -27,16 +30,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy accessor for the six raw tables of one landing folder."""
+    """Lazy accessor for the six raw tables of one landing folder.
+
+    With ``loaded_before`` the tables hold only the rows that had landed by then.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, loaded_before: dt.datetime | None = None):
         self.spark = spark
         self.root = root
+        self.loaded_before = loaded_before
         self._cache: dict[str, DataFrame] = {}
 
+    def before(self, run_at: dt.datetime) -> RawTables:
+        """The same tables as a run at this time sees them."""
+        return RawTables(self.spark, self.root, run_at)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.root, name)
+            rows = read_raw(self.spark, self.root, name)
+            if self.loaded_before is not None:
+                rows = rows.where(F.col(LOADED_AT) < F.lit(self.loaded_before))
+            self._cache[name] = rows
         return self._cache[name]
 
     @property

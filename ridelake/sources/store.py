@@ -5,11 +5,12 @@ Each table is a folder of numbered versions::
     <root>/<layer>/<table>/v00000001/part-*.parquet, _SUCCESS
     <root>/<layer>/<table>/a00000002/...             (rows appended to version 1)
     <root>/<layer>/<table>/v00000003-<attempt>/...   (explicitly numbered writes)
+    <root>/<layer>/<table>/p00000004/key_range=7/... (key ranges rewritten by an upsert)
 
 Models lie below their layer; other tables lie directly below the root. A write
 goes to a brand-new folder; Spark's job commit writes ``_SUCCESS`` last, and
-readers only see folders holding that marker: the newest full version and what
-was appended after it. A job that dies mid-write leaves an uncommitted folder
+readers only see folders holding that marker: the newest full version, what was
+appended after it and, of a table kept in key ranges, the last write of each range. A job that dies mid-write leaves an uncommitted folder
 that no reader ever sees and no later write reuses, so a table is never half
 written and a restart simply writes again. This is how replace, append and keyed
 upsert stay atomic on plain parquet, which has no MERGE. One writer per table is
@@ -23,10 +24,13 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridelake.operators import merge
 from ridelake.schemas import LAYERS
 
-_VERSION = re.compile(r"^([va])(\d{8})(-[0-9a-f]{32})?$")
+KEY_RANGE = "key_range"
+_VERSION = re.compile(r"^([vap])(\d{8})(-[0-9a-f]{32})?$")
 _LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
 
@@ -72,18 +76,35 @@ class TableStore:
         name = self._committed(table).get(version, f"v{version:08d}")
         return f"{self.folder(table)}/{name}"
 
-    def _live_paths(self, table: str, version: int) -> list[str]:
-        """The folders that make up a version: the last full write up to it and later appends."""
+    def _ranges(self, folder: str) -> dict[str, str]:
+        """The key ranges that one write holds and their folders; none if it was not split by key."""
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
+        return {name: f"{folder}/{name}" for name in names if name.startswith(f"{KEY_RANGE}=")}
+
+    def _live_parts(self, table: str, version: int) -> tuple[list[str], dict[str, str]]:
+        """The folders that make up a version: whole writes, and the last write of each key range."""
         names = {v: name for v, name in self._committed(table).items() if v <= version}
         base = max((v for v, name in names.items() if name.startswith("v")), default=0)
-        return [f"{self.folder(table)}/{names[v]}" for v in sorted(names) if v >= base]
+        whole, ranges = [], {}
+        for v in sorted(names):
+            if v >= base:
+                folder = f"{self.folder(table)}/{names[v]}"
+                found = self._ranges(folder)
+                ranges |= found
+                if not found and not names[v].startswith("p"):
+                    whole.append(folder)
+        return whole, ranges
+
+    def _live_paths(self, table: str, version: int) -> list[str]:
+        whole, ranges = self._live_parts(table, version)
+        return [*whole, *ranges.values()]
 
     def superseded(self, table: str) -> list[str]:
         """Folders of a table that its current version does not use (ask while no write runs)."""
         version = self.current_version(table)
-        live = set() if version is None else set(self._live_paths(table, version))
-        return [path for _, _, name in self._versions(table)
-                if (path := f"{self.folder(table)}/{name}") not in live]
+        live = [] if version is None else self._live_paths(table, version)
+        folders = [f"{self.folder(table)}/{name}" for _, _, name in self._versions(table)]
+        return [folder for folder in folders if not any(f"{path}/".startswith(f"{folder}/") for path in live)]
 
     # reading -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
@@ -111,21 +132,21 @@ class TableStore:
         return version in self._committed(table)
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
-                version: int | None = None) -> str:
+                version: int | None = None, kind: str = "v") -> str:
         """Write ``df`` as the table's next version; it becomes current on commit.
 
-        With an explicit ``version`` (a stream's batch number, say) the write
-        is idempotent: a version already committed is left as it is, so a
-        replayed batch does not apply twice.
+        With an explicit ``version`` (the number of a run or of a stream's batch)
+        the write is idempotent: a version already committed is left as it is, so
+        a repeated run or batch does not apply twice.
         """
         if version is not None:
             if self.is_committed(table, version):
                 return self.path(table, version)
             # Each attempt gets its own folder; an attempt that died mid-write
             # stays uncommitted and is never read.
-            target = f"{self.folder(table)}/v{version:08d}-{uuid.uuid4().hex}"
+            target = f"{self.folder(table)}/{kind}{version:08d}-{uuid.uuid4().hex}"
         else:
-            target = self._next_path(table)
+            target = self._next_path(table, kind)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -143,12 +164,33 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
-    def upsert(self, table: str, batch: DataFrame, key: str | list[str]) -> str:
-        """Rows of ``batch`` replace stored rows with the same key; the rest are kept."""
-        from ridelake.operators.merge import upsert
+    def upsert(self, table: str, batch: DataFrame, key: str, span: int | None = None,
+               version: int | None = None) -> None:
+        """Rows of ``batch`` replace stored rows with the same key; the rest are kept.
 
+        With a ``span``, the table is kept in ranges of that many whole-number
+        keys, and only the ranges that the batch touches are read and rewritten.
+        """
+        if version is not None and self.is_committed(table, version):
+            return
         current = self.read_or_none(table)
-        return self.replace(table, upsert(current, batch, key))
+        if span is None:
+            self.replace(table, merge.upsert(current, batch, key), version=version)
+            return
+        key_range = F.call_function("div", F.col(key), F.lit(span))
+        batch = batch.persist()
+        touched = [r[0] for r in batch.select(key_range).distinct().collect()]
+        whole, ranges = ([], {}) if current is None else self._live_parts(table, self.current_version(table))
+        kind = "p" if ranges and not whole else "v"
+        if kind == "p":
+            stored = [ranges[name] for r in touched if (name := f"{KEY_RANGE}={r}") in ranges]
+            current = self.spark.read.parquet(*stored) if stored else None
+        merged = merge.upsert(current, batch, key)
+        if kind == "p" or touched or (current is not None and not current.isEmpty()):
+            self.replace(table, merged.withColumn(KEY_RANGE, key_range).repartition(KEY_RANGE), [KEY_RANGE], version, kind)
+        else:  # no rows at all: a table without ranges still keeps the columns
+            self.replace(table, merged, version=version)
+        batch.unpersist()
 
 
 class ChangeLogTable:

@@ -3,10 +3,10 @@
 import datetime as dt
 
 import pandas as pd
-import pytest
 
+from ridelake.jobs.common import fresh_store
 from ridelake.plans import incremental as inc
-from ridelake.sources.raw import read_raw
+from ridelake.plans.runs import due_run
 
 UTC = dt.timezone.utc
 DAY = pd.Timedelta(days=1)
@@ -64,17 +64,6 @@ def _spark_rows(df):
                    for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_replay_equals_run_by_run(spark, scale):
-    import os
-    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    raw_pd = pd.read_parquet(f"{root}/driver_status_events_raw.parquet")
-    expected, watermarks = simulate_daily_runs(raw_pd)
-    result, schedule = inc.replay_daily_runs(read_raw(spark, root, "driver_status_events_raw"))
-    assert _spark_rows(result.target) == _rows(expected)
-    assert schedule.last_step == len(watermarks)
-
-
 def _events(spark, rows):
     # Made-up events for the test: (event_id, driver_id, status, event time, load time).
     return spark.createDataFrame(rows, "event_id long, driver_id long, status string, "
@@ -85,16 +74,54 @@ def t(h, m=0, day=1):
     return dt.datetime(2026, 1, day, h, m, tzinfo=UTC)
 
 
-def test_late_equal_and_resent_events(spark):
-    """Late and equal times are dropped; a resend with a later time replaces the row."""
-    day1 = [(1, 7, "online", t(10), t(12)), (1, 7, "offline", t(10, 5), t(12)),
-            (2, 7, "online", t(11), t(12))]
-    day2 = [(3, 7, "online", t(10, 30), t(12, day=2)), (4, 7, "online", t(11), t(12, day=2)),
-            (2, 7, "offline", t(12), t(12, day=2)), (5, 7, "online", t(12, 30), t(12, day=2))]
-    result, _ = inc.replay_daily_runs(_events(spark, day1 + day2))
-    got = sorted((r.event_id, r.status, r.event_timestamp.hour, r.event_timestamp.minute)
-                 for r in result.target.collect())
-    assert got == [(1, "online", 10, 0), (2, "offline", 12, 0), (5, "online", 12, 30)]
+# Two loads on each of three days, at 10:00 and 15:00; with a late, an equal and a resent time.
+LOADS = [
+    (1, 7, "online", t(9), t(10)), (1, 7, "offline", t(9, 5), t(10)), (2, 7, "online", t(14), t(15)),
+    (3, 7, "online", t(9, day=2), t(10, day=2)), (4, 7, "online", t(13), t(15, day=2)),
+    (5, 7, "online", t(14), t(15, day=2)), (2, 7, "offline", t(14, day=2), t(15, day=2)),
+    (6, 7, "online", None, t(10, day=3)), (7, 7, "online", t(15, day=3), t(15, day=3)),
+]
+
+
+def test_a_job_started_after_every_load_gives_what_one_daily_start_gives(spark):
+    """Each start does the last run that is due, however often it was done before."""
+    stores = {often: fresh_store(spark, "t") for often in (True, False)}
+    for day in (1, 2, 3, 4):
+        for hour in (2, 10, 15):
+            landed = [r for r in LOADS if r[4] < t(hour, 1, day)]
+            if landed and (hour == 2 or day == 1):
+                inc.update_status_events(stores[False], _events(spark, landed), due_run(t(hour, 1, day)))
+            if landed:
+                inc.update_status_events(stores[True], _events(spark, landed), due_run(t(hour, 1, day)))
+    expected, watermarks = simulate_daily_runs(pd.DataFrame(LOADS, columns=[
+        "event_id", "driver_id", "status", "event_timestamp", "_loaded_at"]))
+    for store in stores.values():
+        assert _spark_rows(store.read(inc.TARGET)) == _rows(expected)
+    report = inc.late_event_report(_events(spark, LOADS), stores[True].read(inc.RUNS)).orderBy("run_at").collect()
+    assert [(r.run_at.day, r.new_rows, r.late_rows, r.null_time_rows) for r in report[-2:]] == [(3, 4, 2, 0), (4, 2, 0, 1)]
+    assert report[-1].watermark == watermarks[pd.Timestamp(t(1, day=4))].tz_convert(None)
+
+
+def test_a_run_rewrites_only_the_key_ranges_it_touches(spark, monkeypatch):
+    monkeypatch.setattr(inc, "EVENT_SPAN", 100)
+    store = fresh_store(spark, "t")
+    first = [(i, 1, "online", t(9) + dt.timedelta(seconds=i), t(10)) for i in range(1000)]
+    more = [(i, 1, "offline", t(9, day=2) + dt.timedelta(seconds=i), t(10, day=2)) for i in (5, 990, 1001)]
+    inc.update_status_events(store, _events(spark, first), t(1, day=2))
+    before = set(store.read(inc.TARGET).inputFiles())
+    target = inc.update_status_events(store, _events(spark, first + more), t(1, day=3))
+    after = set(target.inputFiles())
+    assert len(before) == 10 and len(after) == 11 and len(before & after) == 8
+    assert target.columns == ["event_id", "driver_id", "status", "event_timestamp"]
+    expected = {r[0]: r[2] for r in first + more}
+    assert {r.event_id: r.status for r in target.collect()} == expected
+    assert store.superseded(inc.TARGET) == []
+
+
+def test_a_first_run_without_events(spark):
+    store = fresh_store(spark, "t")
+    assert inc.update_status_events(store, _events(spark, LOADS), t(1)).isEmpty()
+    assert inc.update_status_events(store, _events(spark, LOADS), t(1, day=2)).count() == 2
 
 
 def test_rerun_replaces_then_settles(spark):
@@ -107,11 +134,3 @@ def test_rerun_replaces_then_settles(spark):
     assert sorted((r.event_id, r.event_timestamp.hour) for r in second.collect()) == [(1, 12), (2, 11)]
     third = inc.incremental_run(second, rows)
     assert sorted(third.collect()) == sorted(second.collect())
-
-
-def test_events_dated_far_ahead_are_loaded(spark):
-    far = dt.datetime(6000, 1, 1, tzinfo=UTC)
-    rows = [(1, 7, "online", t(10), t(12)), (2, 7, "offline", far, t(12, day=2)),
-            (3, 7, "online", t(13, day=3), t(14, day=3))]
-    result, _ = inc.replay_daily_runs(_events(spark, rows))
-    assert sorted(r.event_id for r in result.target.collect()) == [1, 2]

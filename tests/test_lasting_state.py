@@ -1,5 +1,6 @@
 """Tables that last from run to run: only what is new is read and written."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -7,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.jobs import history, incremental, streams
+from ridelake.jobs import streams
 from ridelake.jobs import pipeline as builds
 from ridelake.jobs.common import WAREHOUSE_SETTING, fresh_store, warehouse
+from ridelake.plans import history
+from ridelake.plans.runs import due_run
 from ridelake.schemas import RAW_TABLES
+from ridelake.sources.raw import RawTables
 from tests.test_history import _spark_key, simulate_snapshot_runs
-from tests.test_incremental import _rows, _spark_rows, simulate_daily_runs
 
+DAY = dt.timedelta(days=1)
 CUT = pd.Timestamp("2025-10-05 01:00", tz="UTC")
 
 
@@ -69,41 +73,33 @@ def test_failed_append_stays_invisible(spark):
     assert len(store.superseded("t")) == 3
 
 
-def test_driver_history_outlives_its_source(spark, sf001, landing):
-    landing.land("drivers_raw", lambda loaded: loaded < CUT)
-    history.drivers_snapshot(spark, landing.folder)
-    landing.land("drivers_raw", lambda loaded: loaded >= CUT)
-    spark.catalog.refreshByPath(landing.folder)
-    got = sorted(map(_spark_key, history.drivers_snapshot(spark, landing.folder).collect()), key=repr)
-    assert got == simulate_snapshot_runs(pd.read_parquet(f"{sf001}/drivers_raw.parquet"))
-    version = warehouse(spark, landing.folder).current_version("drivers_snapshot")
-    history.drivers_snapshot(spark, landing.folder)
-    assert warehouse(spark, landing.folder).current_version("drivers_snapshot") == version
-
-
-def test_event_target_goes_on_from_its_last_run(spark, sf001, landing):
-    landing.land("driver_status_events_raw", lambda loaded: loaded < CUT)
-    first = incremental.stg_driver_status_events_incremental(spark, landing.folder)
-    early = first.count()
-    landing.land("driver_status_events_raw", lambda loaded: loaded == loaded)
-    spark.catalog.refreshByPath(landing.folder)
-    for _ in range(2):
-        got = incremental.stg_driver_status_events_incremental(spark, landing.folder)
-        expected, _ = simulate_daily_runs(pd.read_parquet(f"{sf001}/driver_status_events_raw.parquet"))
-        assert _spark_rows(got) == _rows(expected)
-    assert got.count() > early
-
-
-def test_second_build_merges_new_events_only(spark, landing):
+def test_driver_history_outlives_its_source(spark, landing):
+    """Daily runs, with the rows of all earlier days no longer landed, give the history of all rows."""
+    store = fresh_store(spark, "t")
+    rows = landing.land("drivers_raw", lambda loaded: loaded == loaded)
+    first = due_run(rows["_loaded_at"].min().to_pydatetime()) + DAY
+    days = [first + n * DAY for n in range(25)]
+    for run_at in days:
+        landing.land("drivers_raw", lambda loaded: (loaded < run_at) & (loaded >= run_at - (DAY if run_at > first else 9999 * DAY)))
+        spark.catalog.refreshByPath(landing.folder)
+        history.update_driver_history(store, RawTables(spark, landing.folder).drivers, run_at)
+    got = sorted(map(_spark_key, store.read(history.TABLE).collect()), key=repr)
+    assert got == simulate_snapshot_runs(rows[rows["_loaded_at"] < days[-1]])
+    version = store.current_version(history.TABLE)
+    history.update_driver_history(store, RawTables(spark, landing.folder).drivers, days[-2])
+    assert store.current_version(history.TABLE) == version
+
+
+def test_daily_builds_go_on_from_the_warehouse(spark, landing):
     for name in RAW_TABLES:
         landing.land(name, lambda loaded: loaded < CUT)
-    builds.gated_build(spark, landing.folder, "report")
+    builds.daily_build(spark, landing.folder, "report", CUT.to_pydatetime())
     target = warehouse(spark, landing.folder).read("stg_driver_status_events")
     newest, ids = target.agg(F.max("event_timestamp")).first()[0], {r.event_id for r in target.collect()}
     for name in RAW_TABLES:  # the events of the first build are no longer landed
         landing.land(name, lambda loaded: (loaded >= CUT) | (name != "driver_status_events_raw"))
     spark.catalog.refreshByPath(landing.folder)
-    builds.gated_build(spark, landing.folder, "report")
+    builds.daily_build(spark, landing.folder, "report")
     later = warehouse(spark, landing.folder).read("stg_driver_status_events")
     assert ids < {r.event_id for r in later.collect()}
     assert later.where(F.col("event_timestamp") > F.lit(newest)).count() > 0
@@ -123,7 +119,7 @@ def test_stream_job_called_twice_resumes(spark, sf001, landing):
 def test_marts_lie_by_layer_in_the_named_warehouse(spark, sf001, tmp_path):
     spark.conf.set(WAREHOUSE_SETTING, str(tmp_path))
     try:
-        builds.gated_build(spark, sf001, "report")
+        builds.daily_build(spark, sf001, "report")
     finally:
         spark.conf.unset(WAREHOUSE_SETTING)
     assert sorted(os.listdir(tmp_path / "marts")) == ["dim_cities", "dim_drivers", "dim_riders", "facts_trips"]

@@ -58,7 +58,7 @@ def test_fact_has_one_row_per_staged_trip(spark, odd):
 
 
 def test_history_intervals_tile_without_gaps(spark, odd):
-    versions = history.snapshot_history(spark, odd)
+    versions = history.drivers_snapshot(spark, odd)
     w = Window.partitionBy("driver_id").orderBy("valid_from")
     checked = versions.withColumn("_next", F.lead("valid_from").over(w))
     assert checked.where(F.col("valid_from") >= F.col("valid_to")).count() == 0
