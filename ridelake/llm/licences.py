@@ -24,6 +24,16 @@ from ridelake.llm.text import Runs, columns, map_batches, stream, text_slices
 SHINGLE_WORDS = 5
 MISSED = 1e-4
 
+# The BSD licences share their first words and two conditions; the longer one adds a third.
+BSD_PERMISSION = ("Redistribution and use in source and binary forms, with or without modification, are "
+                  "permitted provided that the following conditions are met: ")
+BSD_CONDITIONS = ("1. Redistributions of source code must retain the above copyright notice, this list of conditions "
+                  "and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+                  "notice, this list of conditions and the following disclaimer in the documentation and/or other "
+                  "materials provided with the distribution. ")
+BSD_ENDORSEMENT = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                   "endorse or promote products derived from this software without specific prior written permission.")
+
 # Standard notices by SPDX licence identifier; reserved rights have none, so theirs is a LicenseRef.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -35,8 +45,10 @@ NOTICES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
             "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
             "copies."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", BSD_PERMISSION),
+    ("BSD-3-Clause", BSD_PERMISSION),
+    ("BSD-2-Clause", BSD_PERMISSION + BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD_PERMISSION + BSD_CONDITIONS + BSD_ENDORSEMENT),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
@@ -46,6 +58,15 @@ NOTICES = [
     ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms "
                          "of the GNU General Public License as published by the Free Software Foundation; either "
                          "version 2 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms "
+                          "of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                          "either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms "
+                          "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                          "either version 2.1 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms "
+                          "of the GNU Affero General Public License as published by the Free Software Foundation, "
+                          "either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -117,9 +138,9 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, shar
     """(id, licences, notices) of every row's whole text.
 
     ``notices`` lists each place that holds at least ``share`` of a notice's
-    shingles, as licence, first_word, n_words and share; of overlapping ones
-    the fullest stays, then the longest, then the first by name. ``licences``
-    has their distinct names in order. A NULL text has none. Ids are passed
+    shingles, as licence, first_word, n_words and share. Of overlapping ones that
+    with the most words in common stays, then the fullest; equally good ones all
+    stay. ``licences`` has their distinct names in order. A NULL text has none. Ids are passed
     through, whether NULL or repeated.
     """
     classes = notice_classes(notices, share)
@@ -139,10 +160,10 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, shar
                     hit = start + np.flatnonzero(np.isin(shingles[start:stop], own))
                     for doc in np.unique(owner[hit]):
                         mine = hit[owner[hit] == doc]
-                        part = len(np.unique(shingles[mine])) / len(own)
-                        if part >= share:
+                        common = len(np.unique(shingles[mine]))
+                        if common >= share * len(own):
                             first = int(at[mine[0]] - words.first[doc])
-                            places[doc].append((-part, -len(own) - group.words, notices[number][0], first,
+                            places[doc].append((-common - group.words, -common / len(own), notices[number][0], first,
                                                 int(at[mine[-1]] - at[mine[0]]) + group.words))
             found = [_fullest(p) for p in places]
             yield pa.RecordBatch.from_arrays(
@@ -161,9 +182,11 @@ _PLACE = pa.struct([("licence", pa.string()), ("first_word", pa.int64()), ("n_wo
 
 
 def _fullest(places: list[tuple]) -> list[dict]:
-    """The places that no better one overlaps, in text order."""
-    chosen = []
-    for part, _, name, first, n in sorted(set(places)):
-        if all(first >= c["first_word"] + c["n_words"] or first + n <= c["first_word"] for c in chosen):
-            chosen.append({"licence": name, "first_word": first, "n_words": n, "share": -part})
-    return sorted(chosen, key=lambda c: c["first_word"])
+    """The places that no better one overlaps, in text order; of one licence, no two that overlap."""
+    chosen: list[tuple] = []
+    for place in sorted(set(places)):
+        *rank, name, first, n = place
+        if all(first >= c[3] + c[4] or first + n <= c[3] or (rank == [*c[:2]] and name != c[2]) for c in chosen):
+            chosen.append(place)
+    return [{"licence": name, "first_word": first, "n_words": n, "share": -part}
+            for _, part, name, first, n in sorted(chosen, key=lambda c: (c[3], c[2]))]

@@ -91,9 +91,11 @@ def test_codewords_differ_in_many_places(n):
 
 def test_licence_notices_in_texts(spark):
     filler = "some other words that say nothing of terms " * 40
-    texts = {name: f"{filler[:k * 37]}\n{notice}\n{filler}" for k, (name, notice) in enumerate(licences.NOTICES)}
+    both = licences.BSD_PERMISSION  # opens either licence
+    texts = [(name, f"{filler[:k * 37]}\n{notice}\n{filler}")
+             for k, (name, notice) in enumerate(licences.NOTICES) if notice != both]
     edited = licences.NOTICES[2][1].replace("publish,", "print,")
-    rows = [*texts.items(), ("MIT", filler + edited.upper()), ("none", filler), ("none", None), ("none", ""),
+    rows = [*texts, ("MIT", filler + edited.upper()), ("none", filler), ("none", None), ("none", ""),
             (None, "released under the mit licence")]
     found = licences.find_notices(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert len(found) == len(rows)
@@ -101,6 +103,19 @@ def test_licence_notices_in_texts(spark):
         assert r.licences == ([] if r.doc_id in ("none", None) else [r.doc_id]), r
 
 
+def test_licences_with_common_words(spark):
+    """Edited notices keep the name of the closest licence; words of two licences name both."""
+    bsd3 = licences.BSD_PERMISSION + licences.BSD_CONDITIONS + licences.BSD_ENDORSEMENT
+    lesser = dict(licences.NOTICES)["LGPL-3.0-or-later"]
+    rows = [(1, "before\n" + licences.BSD_PERMISSION), (2, bsd3.replace("copyright holder", "Made Up Company")),
+            (3, bsd3.replace(licences.BSD_ENDORSEMENT, "THIS SOFTWARE IS PROVIDED AS IS")),
+            (4, lesser.replace("This program", "Made Up Program")), (5, lesser.replace("Lesser ", ""))]
+    found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {
+        1: ["BSD-2-Clause", "BSD-3-Clause"], 2: ["BSD-3-Clause"], 3: ["BSD-2-Clause"],
+        4: ["LGPL-3.0-or-later"], 5: ["GPL-3.0-or-later"]}
+
+
 def test_notices_of_few_words(spark):
     reserved = "LicenseRef-All-Rights-Reserved"
     rows = [(1, "All rights reserved."), (2, "some words before\nALL RIGHTS RESERVED.\nand after"),
