@@ -203,7 +203,25 @@ def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
     far[20] = far[50] = far[80] = "other"  # 86 of 116 with the first text: 0.74
     rows = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))]
     kept = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    left = sorted(r.doc_id for r in kept.collect())
+    assert left in ([1, 3], [2, 3])
+
+
+def test_pipeline_decides_row_by_row(spark):
+    """Missing and repeated ids neither save a bad document nor cost a good one."""
+    draw = random.Random(8)
+    good = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(6)]
+    bad = "one two " * 90
+    rows = [(None, bad), (7, bad), (7, good[0]), (None, good[1]), (None, good[2]), (3, good[3]), (3, good[3]),
+            (3, good[4]), (None, good[4] + " more"), (None, None), (9, good[5])]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    for (_, stage), left in zip(corpus_pipeline.STAGES[:3], (8, 7, 6)):
+        docs = stage(spark, docs, "").cache()
+        assert docs.count() == left
+    found = {r.text.removesuffix(" more") for r in docs.collect()}
+    assert found == set(good)
+    mixed = corpus_pipeline.source_mixing(spark, docs, "")
+    assert mixed.columns == docs.columns and {r.text.removesuffix(" more") for r in mixed.collect()} == set(good)
 
 
 def test_pipeline_of_no_documents(spark, docs, tmp_path):

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
@@ -109,6 +112,46 @@ def test_near_copies_match_all_pairs(docs, rows, monkeypatch, block):
         i: (len(s), top(i), top(i) == i) for i, s in sets.items()}
 
 
+def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
+    """Comparisons grow with the pages, and real copies among them are still found."""
+    compared = spark.sparkContext.accumulator(0)
+    links = near_copies._links
+
+    def counted(percent):
+        link = links(percent)
+
+        def run(table: pa.Table) -> pa.Table:
+            compared.add(len(table) * (len(table) - 1) // 2)
+            return link(table)
+        return run
+
+    monkeypatch.setattr(near_copies, "_links", counted)
+    draw = random.Random(2)
+    template = " ".join(f"menu{i}" for i in range(60))
+    for n in (300, 1200):
+        before = compared.value
+        pages = [f"{template} " + " ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(n)]
+        pages += [page + " edited" for page in pages[:20]]
+        found = near_copies.near_copies(spark.createDataFrame([(f"p{i:05}", p) for i, p in enumerate(pages)],
+                                                              "doc_id string, text string")).collect()
+        assert sum(not r.kept for r in found) == 20
+        assert compared.value - before <= n
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_first_shingles_of_similar_sets_meet(percent):
+    draw = np.random.default_rng(percent)
+    for _ in range(500):
+        base = draw.choice(1000, draw.integers(1, 60), replace=False).astype(np.uint64)
+        kept = base[draw.random(len(base)) < 0.95]
+        other = np.unique(np.append(kept, draw.choice(5000, draw.integers(0, 5)).astype(np.uint64)))
+        base, common = np.unique(base), draw.choice(1000, 300).astype(np.uint64)
+        both = len(np.intersect1d(base, other))
+        if 100 * both >= percent * (len(base) + len(other) - both) and both:
+            a, b = (near_copies.first_shingles(s, common, percent) for s in (base, other))
+            assert len(np.intersect1d(a, b))
+
+
 def test_near_copies_of_odd_rows(odd_docs):
     found = near_copies.near_copies(odd_docs).collect()
     assert len(found) == odd_docs.count()
