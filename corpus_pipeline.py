@@ -8,21 +8,33 @@ back, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.llm import exact_copies, jobs, mixing, near_copies, packing, quality
 from ridelake.session import new_work_dir
 
 
+ROW = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds a key by which a stage decides, as ids may be missing or repeated.
+
+    It is a 64-bit hash of id and text: rows that agree in both fare alike.
+    """
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
 def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id the decisions, (doc_id, kept), do not drop."""
-    dropped = decisions.where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Rows of the keyed ``docs`` that the decisions, with a key and kept, do not drop."""
+    dropped = decisions.where("NOT kept").select(ROW).distinct()
+    return docs.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break no rule of the current policy."""
-    rules = quality.POLICIES[quality.CURRENT_POLICY]
-    return _only_kept(docs, quality.ledger(docs).select("doc_id", (~quality.fails(rules)).alias("kept")))
+    rules, keyed = quality.POLICIES[quality.CURRENT_POLICY], _keyed(docs)
+    return _only_kept(keyed, quality.ledger(keyed, ROW).select(ROW, (~quality.fails(rules)).alias("kept")))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +44,13 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, linked from a similarity of 0.8 on."""
-    return _only_kept(docs, near_copies.near_copies(docs, percent=80))
+    keyed = _keyed(docs)
+    return _only_kept(keyed, near_copies.near_copies(keyed, percent=80, id_column=ROW))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the shares that the sources' target weights ask for."""
-    return mixing.mixed_documents(docs, jobs.MIX_WEIGHTS, jobs.MOST_REPEATS)
+    return mixing.mixed_documents(_keyed(docs), jobs.MIX_WEIGHTS, jobs.MOST_REPEATS, id_column=ROW).drop(ROW)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
