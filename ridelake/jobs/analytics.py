@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs.common import models
-from ridelake.plans import activity, analytics
+from ridelake.plans import activity, analytics, corrections
 
 
 def city_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -156,3 +156,31 @@ def driver_weekly_earnings(spark: SparkSession, root: str) -> DataFrame:
 def payment_currency_mismatch(spark: SparkSession, root: str) -> DataFrame:
     graph = models(spark, root)
     return analytics.payment_currency_mismatch(graph.stg_payments, graph.stg_trips)
+
+
+def city_supply_demand_hourly(spark: SparkSession, root: str) -> DataFrame:
+    graph = models(spark, root)
+    sessions = activity.driver_online_sessions(graph.stg_driver_status_events)
+    return activity.city_supply_demand_hourly(sessions, graph.stg_drivers, graph.stg_trips)
+
+
+def driver_duty_periods(spark: SparkSession, root: str) -> DataFrame:
+    return activity.driver_duty_periods(activity.driver_online_sessions(models(spark, root).stg_driver_status_events))
+
+
+def double_booked_trips(spark: SparkSession, root: str) -> DataFrame:
+    return activity.double_booked_trips(models(spark, root).stg_trips)
+
+
+def trip_corrections_missed(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.trip_corrections_missed(models(spark, root).raw.trips)
+
+
+def revenue_restatement_month(spark: SparkSession, root: str) -> DataFrame:
+    graph = models(spark, root)
+    return corrections.revenue_restatement_month(graph.raw.trips, graph.raw.payments, graph.facts_trips)
+
+
+def corporate_account_statements(spark: SparkSession, root: str) -> DataFrame:
+    graph = models(spark, root)
+    return analytics.corporate_account_statements(graph.stg_trips, graph.stg_payments)

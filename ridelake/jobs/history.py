@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.jobs.common import fresh_store, models
+from ridelake.jobs.common import fresh_store, models, write_and_read
 from ridelake.plans import history
 from ridelake.plans import models as m
 from ridelake.schemas import LOADED_AT
@@ -21,3 +21,13 @@ def drivers_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def trips_with_driver_version(spark: SparkSession, root: str) -> DataFrame:
     trips = models(spark, root).stg_trips
     return history.trips_with_driver_version(trips, drivers_snapshot(spark, root))
+
+
+def rider_driver_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    return history.rider_driver_rating_drift(drivers_snapshot(spark, root))
+
+
+def dim_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """The vehicle dimension, written to the warehouse."""
+    vehicles = m.dim_vehicles(models(spark, root).facts_trips, drivers_snapshot(spark, root))
+    return write_and_read(spark, root, "dim_vehicles", vehicles)

@@ -35,3 +35,8 @@ def demand_forecast_city_hour(spark: SparkSession, root: str) -> DataFrame:
 def payment_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     graph = models(spark, root)
     return scoring.payment_anomaly_scores(graph.stg_payments, graph.stg_trips)
+
+
+def rider_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    graph = models(spark, root)
+    return learning.rider_spend_forecast(graph.stg_riders, graph.stg_trips)

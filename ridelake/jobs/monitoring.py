@@ -27,3 +27,8 @@ def raw_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
 def event_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     models(spark, root)
     return monitoring.event_lateness_profile(RawTables(spark, root).events)
+
+
+def trips_freshness_breaches(spark: SparkSession, root: str) -> DataFrame:
+    models(spark, root)
+    return monitoring.freshness_breaches(RawTables(spark, root).trips)

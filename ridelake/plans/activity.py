@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import utc_date
 from ridelake.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR, hour_start_utc
-from ridelake.operators.sequences import carry_last
+from ridelake.operators.sequences import carry_last, running_sums_before
 
 STATUSES = ["online", "offline"]
 
@@ -68,18 +68,20 @@ def driver_online_sessions(events: DataFrame) -> DataFrame:
     return out.withColumn("online_seconds", seconds)
 
 
+def _split(df: DataFrame, start: str, end: str, unit: int) -> DataFrame:
+    """One row per UTC day or hour that [start, end) touches: its number and the piece's microseconds."""
+    s, e = F.unix_micros(start), F.unix_micros(end)
+    first, last = (F.floor(t / F.lit(unit)).cast("long") for t in (s, e - 1))
+    exploded = df.withColumn("_s", s).withColumn("_e", e).withColumn("_unit", F.explode(F.sequence(first, last)))
+    begin = F.col("_unit") * F.lit(unit)
+    piece = F.least(F.col("_e"), begin + F.lit(unit)) - F.greatest(F.col("_s"), begin)
+    return exploded.withColumn("_piece", piece)
+
+
 def _split_at_midnight(df: DataFrame, start: str, end: str) -> DataFrame:
     """One row per UTC date an interval [start, end) touches, with the piece's microseconds."""
-    s, e = F.unix_micros(start), F.unix_micros(end)
-    first_day = F.floor(s / F.lit(MICROS_PER_DAY)).cast("long")
-    last_day = F.floor((e - 1) / F.lit(MICROS_PER_DAY)).cast("long")
-    exploded = df.withColumn("_s", s).withColumn("_e", e).withColumn(
-        "_dayno", F.explode(F.sequence(first_day, last_day)))
-    day_start = F.col("_dayno") * F.lit(MICROS_PER_DAY)
-    piece = (F.least(F.col("_e"), day_start + F.lit(MICROS_PER_DAY))
-             - F.greatest(F.col("_s"), day_start))
-    return exploded.withColumn("_piece", piece).withColumn(
-        "activity_date", F.date_from_unix_date(F.col("_dayno").cast("int")))
+    return _split(df, start, end, MICROS_PER_DAY).withColumn(
+        "activity_date", F.date_from_unix_date(F.col("_unit").cast("int")))
 
 
 def driver_daily_online_hours(sessions: DataFrame) -> DataFrame:
@@ -137,3 +139,68 @@ def driver_status_at_request(trips: DataFrame, events: DataFrame) -> DataFrame:
         "trip_id", "driver_id", "requested_at",
         F.col("_last_event.status").alias("status_at_request"),
         F.col("_last_event.since").alias("status_since"))
+
+
+def city_supply_demand_hourly(sessions: DataFrame, drivers: DataFrame, trips: DataFrame) -> DataFrame:
+    """Driver time online against ride requests, per city and UTC hour.
+
+    Closed sessions are split at full hours and count for the driver's home city;
+    trips of any status count for their own. Both sides meet in one aggregate.
+    """
+    closed = sessions.where(F.col("ended_at") > F.col("started_at"))
+    online = (_split(closed, "started_at", "ended_at", MICROS_PER_HOUR)
+              .groupBy("driver_id", "_unit").agg(F.sum("_piece").alias("micros"))
+              .join(drivers.select("driver_id", "city_id"), "driver_id", "left")
+              .select("city_id", "_unit", "micros", F.lit(1).alias("drivers"), F.lit(0).alias("requests"),
+                      F.lit(0).alias("completed")))
+    hour = F.floor(F.unix_micros("requested_at") / F.lit(MICROS_PER_HOUR)).cast("long")
+    demand = trips.where(F.col("requested_at").isNotNull()).select(
+        "city_id", hour.alias("_unit"), F.lit(0).cast("long").alias("micros"), F.lit(0).alias("drivers"),
+        F.lit(1).alias("requests"), (F.col("status").eqNullSafe("completed")).cast("int").alias("completed"))
+    hours = F.col("online_hours")
+    return (online.unionByName(demand).groupBy("city_id", "_unit")
+            .agg(F.sum("drivers").alias("online_drivers"),
+                 (F.sum("micros") / F.lit(float(MICROS_PER_HOUR))).alias("online_hours"),
+                 F.sum("requests").alias("requests"), F.sum("completed").alias("completed"))
+            .select("city_id", F.timestamp_micros(F.col("_unit") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
+                    "online_drivers", "online_hours", "requests", "completed",
+                    F.when(hours > 0, F.col("requests") / hours).alias("requests_per_online_hour")))
+
+
+def driver_duty_periods(sessions: DataFrame, rest_hours: float = 6, limit_hours: float = 10) -> DataFrame:
+    """Closed online sessions joined into duty periods, which end at a rest of ``rest_hours`` or more."""
+    order = ["started_at", "ended_at", "start_event_id"]
+    closed = sessions.where(F.col("ended_at").isNotNull()).withColumn("_day", utc_date("started_at"))
+    seq = carry_last(closed, "driver_id", "_day", order, "ended_at", "_rested_since")
+    rest = F.unix_micros("started_at") - F.unix_micros("_rested_since")
+    begins = F.col("_rested_since").isNull() | (rest >= F.lit(int(rest_hours * MICROS_PER_HOUR)))
+    marked = seq.withColumn("_begin", F.when(begins, F.struct(*order)))
+    periods = carry_last(marked, "driver_id", "_day", order, "_begin", "_period", inclusive=True)
+    online = F.sum(F.unix_micros("ended_at") - F.unix_micros("started_at"))
+    return periods.groupBy("driver_id", "_period").agg(
+        F.max_by("ended_at", F.struct(*order)).alias("duty_end"), F.count(F.lit(1)).alias("sessions"),
+        online.alias("_online")).select(
+        "driver_id", F.col("_period.started_at").alias("duty_start"), "duty_end", "sessions",
+        (F.col("_online") / F.lit(float(MICROS_PER_HOUR))).alias("online_hours"),
+        (F.col("_online") > F.lit(int(limit_hours * MICROS_PER_HOUR))).alias("over_limit"))
+
+
+def double_booked_trips(trips: DataFrame) -> DataFrame:
+    """Completed trips that overlap others of the same driver, with the number of these.
+
+    A trip overlaps all those that start before it ends, but for those that end
+    by its start. Both numbers are running counts over the driver's starts and
+    ends in order of time, so no pair of trips is ever formed.
+    """
+    columns = ["trip_id", "driver_id", "vehicle_id", "pickup_at", "dropoff_at"]
+    rides = trips.where((F.col("status") == F.lit("completed")) & F.col("driver_id").isNotNull()
+                        & (F.col("pickup_at") < F.col("dropoff_at"))).select(*columns)
+    ends = rides.select(*columns, F.col("dropoff_at").alias("_t"), F.lit(0).alias("_start"), F.lit(1).alias("_end"))
+    starts = rides.select(*columns, F.col("pickup_at").alias("_t"), F.lit(1).alias("_start"), F.lit(0).alias("_end"))
+    points = ends.unionByName(starts).withColumn("_day", utc_date("_t"))
+    # At equal times ends come first: a trip that starts as another ends does not overlap it.
+    counted = running_sums_before(points, "driver_id", "_day", ["_t", "_start", "trip_id"], ["_start", "_end"])
+    started = F.max(F.when(F.col("_end") == 1, F.col("_start_before")))
+    ended = F.max(F.when(F.col("_start") == 1, F.col("_end_before")))
+    overlaps = counted.groupBy(*columns).agg((started - ended - 1).cast("long").alias("overlapping_trips"))
+    return overlaps.where(F.col("overlapping_trips") > 0)

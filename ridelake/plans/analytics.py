@@ -351,7 +351,7 @@ def rider_rfm_segments(dim_riders: DataFrame, as_of_date=dt.date(2026, 1, 1)) ->
     p is the share of riders with a strictly worse value; each measure's rank
     comes from a distributed prefix sum over its distinct values. A rider
     whose last ride time is unknown (a completed trip without a request
-    time) has no recency and gets no recency score.
+    time) has no recency, which is worse than any number of days.
     """
     active = dim_riders.where(F.col("rider_total_trips") > 0).select(
         "rider_id",
@@ -364,14 +364,15 @@ def rider_rfm_segments(dim_riders: DataFrame, as_of_date=dt.date(2026, 1, 1)) ->
     n = active.count()
     out = active
     # Worse recency is a larger value: rank on the negated value.
-    measures = {"r_score": (-F.col("recency_days")).alias("_v"),
+    recency = F.coalesce(-F.col("recency_days"), F.lit(-(2 ** 31)))
+    measures = {"r_score": recency.alias("_v"),
                 "f_score": F.col("frequency").alias("_v"),
                 "m_score": F.col("monetary").alias("_v")}
     source = {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetary"}
     for score, expr in measures.items():
         values = active.select(expr)
         less = strictly_less_counts(values, "_v")
-        key = (-F.col(source[score])) if score == "r_score" else F.col(source[score])
+        key = recency if score == "r_score" else F.col(source[score])
         scored = less.select("_v", F.least(F.lit(5), F.lit(1) + F.floor(
             F.lit(5) * F.col("less_count") / F.lit(max(n, 1)))).cast("int").alias(score))
         out = out.join(scored, key == scored["_v"], "left").drop("_v")
@@ -379,6 +380,32 @@ def rider_rfm_segments(dim_riders: DataFrame, as_of_date=dt.date(2026, 1, 1)) ->
                       "r_score", "f_score", "m_score")
 
 
+def corporate_account_statements(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per corporate account and month: rides billed, payments received and the balance carried forward.
+
+    A ride is billed in the month of its request, and a payment counts in its own
+    month. The balance is a running sum over an account's months.
+    """
+    billed = _completed(trips).where(F.col("is_corporate") & F.col("rider_id").isNotNull()
+                                     & F.col("requested_at").isNotNull())
+    nothing = F.lit(0).cast("decimal(38,9)")
+    received = (payments.where((F.col("payment_status") == F.lit("success")) & F.col("created_at").isNotNull())
+                .select("trip_id", "amount", F.col("created_at").alias("_paid_at"))
+                .join(billed.select("trip_id", "rider_id"), "trip_id"))
+    entries = billed.select("rider_id", month_start_utc("requested_at").alias("month_start"), F.lit(1).alias("ride"),
+                            F.coalesce("actual_fare", nothing).alias("fare"), nothing.alias("payment")).unionByName(
+        received.select("rider_id", month_start_utc("_paid_at").alias("month_start"), F.lit(0).alias("ride"),
+                        nothing.alias("fare"), F.coalesce("amount", nothing).alias("payment")))
+    months = entries.groupBy("rider_id", "month_start").agg(
+        F.sum("ride").alias("trips"), exact_sum("fare").alias("billed"), exact_sum("payment").alias("paid"))
+    so_far = Window.partitionBy("rider_id").orderBy("month_start")
+    change = net_amount("billed", "paid")
+    closing = F.sum(change).over(so_far).cast("decimal(38,9)")
+    return months.withColumn("closing_balance", closing).select(
+        "rider_id", "month_start", "trips", net_amount("closing_balance", change).alias("opening_balance"),
+        "billed", "paid", "closing_balance")
+
+
 def rider_cohort_retention(riders: DataFrame, trips: DataFrame) -> DataFrame:
     cohorts = riders.where(F.col("signup_date").isNotNull()).select(
         "rider_id", F.trunc("signup_date", "month").alias("cohort_month"))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.expressions import next_daily_run, parse_seconds_text
+from ridelake.functions.expressions import net_amount, next_daily_run, parse_seconds_text
 from ridelake.operators.staging import dedup_keep_first
 from ridelake.plans.models import ephemeral_drivers
 from ridelake.plans.runs import run_number
@@ -136,3 +136,13 @@ def trips_with_driver_version(trips: DataFrame, history: DataFrame) -> DataFrame
         F.when(F.col("_trip_vehicle").isNull() | F.col("vehicle_id").isNull(), F.lit(None))
         .otherwise(F.col("_trip_vehicle") == F.col("vehicle_id")).cast("boolean")
         .alias("vehicle_matches"))
+
+
+def rider_driver_rating_drift(history: DataFrame, threshold: str = "0.1") -> DataFrame:
+    """Versions whose rating is more than ``threshold`` from the driver's previous known one."""
+    before = Window.partitionBy(KEY).orderBy("valid_from")
+    rated = history.where(F.col("rating").isNotNull()).select(
+        KEY, "valid_from", F.lag("valid_from").over(before).alias("previous_valid_from"),
+        F.lag("rating").over(before).alias("previous_rating"), "rating")
+    moved = rated.withColumn("rating_change", net_amount("rating", "previous_rating"))
+    return moved.where(F.abs("rating_change") > F.lit(threshold).cast("decimal(38,9)"))

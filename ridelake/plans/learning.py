@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +80,8 @@ def cancellation_features(trips: DataFrame) -> DataFrame:
         "city_id", F.when(F.col("status") != F.lit("completed"), 1.0).otherwise(0.0).alias("label"),
         F.lit(1).alias("_one"))
     labelled = labelled.withColumn("_cancel", F.col("label").cast("int"))
-    keyed = labelled.withColumn("_rider", F.coalesce(F.col("rider_id"), F.lit(-1))) \
+    # Trips without a rider have no history; each is a rider of its own kind, apart from all ids.
+    keyed = labelled.withColumn("_rider", F.struct("rider_id", F.when(F.col("rider_id").isNull(), F.col("trip_id")).alias("trip"))) \
         .withColumn("_day", utc_date("requested_at"))
     history = running_sums_before(keyed, "_rider", "_day", ["requested_at", "trip_id"],
                                   ["_one", "_cancel"])
@@ -169,10 +170,14 @@ def driver_churn_prediction(history: DataFrame, trips: DataFrame, events: DataFr
     features at those cut-offs then scores the drivers active at the end of
     the history.
     """
+    inputs = ["rating", "tenure_days", "trips_30d", "days_since_trip", "log_events_30d", "onlines_30d"]
     end = history.agg(F.max("valid_from")).first()[0]
+    first_trip = trips.agg(F.min("requested_at")).first()[0]
+    if end is None or first_trip is None:  # nothing to learn from
+        return history.sparkSession.createDataFrame(
+            [], "driver_id long, churn_risk double, " + ", ".join(f"{c} double" for c in inputs))
     if end.tzinfo is None:
         end = end.replace(tzinfo=dt.timezone.utc)
-    first_trip = trips.agg(F.min("requested_at")).first()[0]
     if first_trip.tzinfo is None:
         first_trip = first_trip.replace(tzinfo=dt.timezone.utc)
     # Training examples pooled over monthly cut-offs: a driver active at a
@@ -202,7 +207,6 @@ def driver_churn_prediction(history: DataFrame, trips: DataFrame, events: DataFr
     end_col = F.lit(end).cast("timestamp")
     train = labelled.where(F.col("cutoff") < end_col)
     current = labelled.where(F.col("cutoff") == end_col)
-    inputs = ["rating", "tenure_days", "trips_30d", "days_since_trip", "log_events_30d", "onlines_30d"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(stages=[assembler, scaler, LogisticRegression(maxIter=100, regParam=0.01)]).fit(train)
@@ -235,3 +239,59 @@ def rider_segmentation_clusters(dim_riders: DataFrame, trips: DataFrame, k: int
         KMeans(k=k, seed=7, featuresCol="features", predictionCol="segment")])
     model = pipeline.fit(riders)
     return model.transform(riders).select("rider_id", "segment", *inputs)
+
+
+# Rider spending --------------------------------------------------------------------
+
+QUARTER_DAYS = 92
+
+
+def _spending_before(trips: DataFrame, riders: DataFrame, cut: dt.datetime) -> DataFrame:
+    """What is known at ``cut`` of every rider with an earlier completed trip."""
+    at = F.lit(cut)
+    age = F.datediff(at, F.col("requested_at"))
+    fare = F.coalesce(F.col("actual_fare").cast("double"), F.lit(0.0))
+    recent = {f"spend_{days}d": F.sum(F.when(age <= days, fare).otherwise(0.0)) for days in (30, QUARTER_DAYS, 365)}
+    known = trips.where(F.col("requested_at") < at).groupBy("rider_id").agg(
+        *[value.alias(name) for name, value in recent.items()],
+        F.count(F.when(age <= QUARTER_DAYS, True)).cast("double").alias("trips_92d"),
+        F.min(age).cast("double").alias("days_since_trip"), F.max(age).cast("double").alias("days_since_first"))
+    tenure = F.coalesce(F.datediff(at, F.col("signup_date")).cast("double"), F.lit(-1.0))
+    return riders.select("rider_id", tenure.alias("tenure_days")).join(known, "rider_id")
+
+
+def rider_spend_forecast(riders: DataFrame, trips: DataFrame,
+                         cut: dt.datetime = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """What each known rider will spend on completed trips in the quarter after ``cut``.
+
+    Boosted trees learn from two earlier quarters, in which the outcome is known
+    by the cut. They learn the ratio to what the rider's pace so far would give,
+    so the few very large accounts do not drown the others.
+    """
+    rides = trips.where((F.col("status") == F.lit("completed")) & F.col("requested_at").isNotNull())
+    quarter = dt.timedelta(days=QUARTER_DAYS)
+    examples = None
+    for start in (cut - quarter, cut - quarter * 3 / 2):
+        spent = rides.where((F.col("requested_at") >= F.lit(start)) & (F.col("requested_at") < F.lit(start + quarter))) \
+            .groupBy("rider_id").agg(F.sum(F.col("actual_fare").cast("double")).alias("spent"))
+        part = _spending_before(rides, riders, start).join(spent, "rider_id", "left")
+        examples = part if examples is None else examples.unionByName(part)
+    inputs = ["tenure_days", "log_spend_30d", "log_spend_92d", "log_spend_365d", "trips_92d", "days_since_trip",
+              "days_since_first", "log_pace"]
+    known = _with_pace(_spending_before(rides, riders, cut))
+    examples = _with_pace(examples).withColumn(
+        "label", F.log1p(F.greatest(F.coalesce("spent", F.lit(0.0)), F.lit(0.0))) - F.col("log_pace"))
+    if examples.isEmpty():
+        return known.select("rider_id", F.expm1("log_pace").alias("predicted_spend"))
+    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), GBTRegressor(
+        lossType="absolute", maxIter=30, maxDepth=4, minInstancesPerNode=5, seed=7)]).fit(examples)
+    forecast = F.greatest(F.expm1(F.col("prediction") + F.col("log_pace")), F.lit(0.0))
+    return model.transform(known).select("rider_id", forecast.alias("predicted_spend"))
+
+
+def _with_pace(known: DataFrame) -> DataFrame:
+    """Adds logarithms, and that of a quarter's spending at the rider's pace over the last year."""
+    spans = F.greatest(F.least(F.col("days_since_first"), F.lit(365.0)), F.lit(float(QUARTER_DAYS)))
+    pace = F.greatest(F.col("spend_365d"), F.lit(0.0)) * F.lit(float(QUARTER_DAYS)) / spans
+    logs = {f"log_spend_{d}d": F.log1p(F.greatest(F.col(f"spend_{d}d"), F.lit(0.0))) for d in (30, QUARTER_DAYS, 365)}
+    return known.withColumns({**logs, "log_pace": F.log1p(pace)})

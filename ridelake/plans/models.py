@@ -209,6 +209,27 @@ def dim_cities(cities: DataFrame) -> DataFrame:
     return cities.select(*DIM_CITY_COLUMNS)
 
 
+def dim_vehicles(facts: DataFrame, driver_history: DataFrame) -> DataFrame:
+    """Every vehicle of the facts or the driver history, with its current driver and lifetime figures."""
+    done = F.col("status") == F.lit(COMPLETED)
+    driven = facts.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
+        F.count(F.when(done, True)).alias("vehicle_lifetime_trips"),
+        exact_sum(F.when(done, F.col("actual_fare"))).alias("gross_revenue"),
+        exact_sum(F.when(done, F.col("net_revenue"))).alias("net_revenue"),
+        F.min(F.when(done, F.col("requested_at"))).alias("first_trip_at"),
+        F.max(F.when(done, F.col("requested_at"))).alias("last_trip_at"))
+    is_open = F.year("valid_to") == 9999
+    newest_first = F.struct((-F.unix_micros("valid_from")).alias("age"), "driver_id")
+    held = driver_history.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
+        F.count(F.when(is_open, True)).alias("current_drivers"),
+        F.min(F.when(is_open, newest_first)).getField("driver_id").alias("current_driver_id"))
+    return driven.join(held, "vehicle_id", "full").select(
+        "vehicle_id", "current_driver_id", coalesce_zero("current_drivers").cast("long").alias("current_drivers"),
+        coalesce_zero("vehicle_lifetime_trips").cast("long").alias("vehicle_lifetime_trips"),
+        coalesce_zero("gross_revenue").cast("decimal(38,9)").alias("gross_revenue"),
+        coalesce_zero("net_revenue").cast("decimal(38,9)").alias("net_revenue"), "first_trip_at", "last_trip_at")
+
+
 # Wiring ----------------------------------------------------------------------
 
 @dataclass

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import utc_date
@@ -75,3 +75,27 @@ def event_lateness_profile(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_late") > two_hours, 1)).alias("over_2h"),
         F.count(F.when(F.col("_late") < 0, 1)).alias("negative"),
         F.call_function("div", F.max("_late"), F.lit(1_000_000)).alias("max_lateness_seconds"))
+
+
+def freshness_breaches(raw: DataFrame, column: str = "updated_at", hours: float = 2) -> DataFrame:
+    """Unbroken spells in which the newest ``column`` value landed so far was older than ``hours``.
+
+    Rows are first reduced to one for each load; the loads, some thousands a
+    year, are then gone through in order of time.
+    """
+    limit = F.lit(int(hours * MICROS_PER_HOUR))
+    loads = raw.groupBy(F.unix_micros(LOADED_AT).alias("at")).agg(F.max(F.unix_micros(column)).alias("newest"))
+    order = Window.orderBy("at")
+    seen = loads.select("at", F.max("newest").over(order).alias("newest"), F.lead("at").over(order).alias("next"),
+                        (F.row_number().over(order) == 1).alias("first"))
+    known = F.col("newest").isNotNull()
+    stale = ~known | (F.col("at") - F.col("newest") > limit)
+    turns_stale = ~known | (F.coalesce("next", "at") - F.col("newest") > limit)
+    spells = (seen.where(turns_stale).withColumn("stale", stale)
+              .withColumn("spell", F.count(F.when(~F.col("stale") | F.col("first"), 1)).over(order)))
+    begin = F.when(F.col("stale"), F.col("at")).otherwise(F.col("newest") + limit)
+    age = F.max(F.coalesce("next", "at") - F.col("newest"))
+    return spells.groupBy("spell").agg(
+        F.timestamp_micros(F.min_by(begin, "at")).alias("breach_start"),
+        F.timestamp_micros(F.max_by("next", "at")).alias("breach_end"),
+        F.call_function("div", age, F.lit(1_000_000)).alias("max_age_seconds")).drop("spell")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans import models as m
 from ridelake.plans import quality
+from ridelake.plans.corrections import changed_facts
 from ridelake.plans.history import update_driver_history
 from ridelake.plans.incremental import TARGET as EVENTS_TARGET
 from ridelake.plans.incremental import update_status_events
@@ -32,6 +33,8 @@ from ridelake.sources.store import TableStore
 STAGING = [name for name in LAYERS["staging"] if name != EVENTS_TARGET]
 INTERMEDIATE = LAYERS["intermediate"]
 MARTS = LAYERS["marts"]
+# Trips in one stored range of the fact.
+TRIP_SPAN = 1 << 22
 REPORT_SCHEMA = "layer string, built boolean, checks_failed long"
 
 
@@ -142,3 +145,16 @@ def table_sizes(store: TableStore) -> DataFrame:
         F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows")
         for layer, names in LAYERS.items() for name in names if store.exists(name)]
     return reduce(DataFrame.unionByName, counts)
+
+
+def refresh_facts(raw: RawTables, store: TableStore, since: dt.datetime, run_at: dt.datetime) -> DataFrame:
+    """Merge into the stored trip fact what landed from ``since`` to ``run_at``; return the changed rows.
+
+    The changes are worked out from the fact as it was before the merge, so the
+    tables that follow can read them afterwards. Only key ranges with changes are
+    written, in one commit.
+    """
+    raw, stored = raw.before(run_at), store.read("facts_trips")
+    changes = changed_facts(raw.trips, raw.payments, stored, since)
+    store.upsert("facts_trips", changes.select(*m.FACT_COLUMNS), "trip_id", TRIP_SPAN, run_number(run_at))
+    return changes

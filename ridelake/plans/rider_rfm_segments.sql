@@ -1,10 +1,9 @@
 -- needs: dim_riders
 -- Recency, frequency and monetary scores from the share of riders with a worse value;
--- a rider whose last ride time is unknown gets no recency score.
+-- an unknown last ride time is worse than any.
 SELECT rider_id, recency_days, frequency, monetary,
-       CASE WHEN recency_days IS NOT NULL THEN
-       CAST(LEAST(5, 1 + floor(5 * (COUNT(recency_days) OVER (ORDER BY recency_days DESC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-                                  - COUNT(recency_days) OVER (PARTITION BY recency_days)) / n)) AS INTEGER) END AS r_score,
+       CAST(LEAST(5, 1 + floor(5 * (COUNT(*) OVER (ORDER BY recency_days DESC NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                                  - COUNT(*) OVER (PARTITION BY recency_days)) / n)) AS INTEGER) AS r_score,
        CAST(LEAST(5, 1 + floor(5 * (COUNT(*) OVER (ORDER BY frequency RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
                                   - COUNT(*) OVER (PARTITION BY frequency)) / n)) AS INTEGER) AS f_score,
        CAST(LEAST(5, 1 + floor(5 * (COUNT(*) OVER (ORDER BY monetary RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

@@ -5,7 +5,7 @@ Each table is a folder of numbered versions::
     <root>/<layer>/<table>/v00000001/part-*.parquet, _SUCCESS
     <root>/<layer>/<table>/a00000002/...             (rows appended to version 1)
     <root>/<layer>/<table>/v00000003-<attempt>/...   (explicitly numbered writes)
-    <root>/<layer>/<table>/p00000004/key_range=7/... (key ranges rewritten by an upsert)
+    <root>/<layer>/<table>/p00000004/keys_by_1000=7/... (key ranges rewritten by an upsert)
 
 Models lie below their layer; other tables lie directly below the root. A write
 goes to a brand-new folder; Spark's job commit writes ``_SUCCESS`` last, and
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import merge
 from ridelake.schemas import LAYERS
 
-KEY_RANGE = "key_range"
+KEY_RANGE = "keys_by_"
 _VERSION = re.compile(r"^([vap])(\d{8})(-[0-9a-f]{32})?$")
 _LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
@@ -79,7 +79,7 @@ class TableStore:
     def _ranges(self, folder: str) -> dict[str, str]:
         """The key ranges that one write holds and their folders; none if it was not split by key."""
         names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
-        return {name: f"{folder}/{name}" for name in names if name.startswith(f"{KEY_RANGE}=")}
+        return {name: f"{folder}/{name}" for name in names if name.startswith(KEY_RANGE)}
 
     def _live_parts(self, table: str, version: int) -> tuple[list[str], dict[str, str]]:
         """The folders that make up a version: whole writes, and the last write of each key range."""
@@ -169,7 +169,8 @@ class TableStore:
         """Rows of ``batch`` replace stored rows with the same key; the rest are kept.
 
         With a ``span``, the table is kept in ranges of that many whole-number
-        keys, and only the ranges that the batch touches are read and rewritten.
+        keys, and only the ranges that the batch touches are read and rewritten. A
+        table kept otherwise is rewritten once, into such ranges.
         """
         if version is not None and self.is_committed(table, version):
             return
@@ -181,13 +182,14 @@ class TableStore:
         batch = batch.persist()
         touched = [r[0] for r in batch.select(key_range).distinct().collect()]
         whole, ranges = ([], {}) if current is None else self._live_parts(table, self.current_version(table))
-        kind = "p" if ranges and not whole else "v"
+        column = f"{KEY_RANGE}{span}"
+        kind = "p" if ranges and not whole and all(name.startswith(f"{column}=") for name in ranges) else "v"
         if kind == "p":
-            stored = [ranges[name] for r in touched if (name := f"{KEY_RANGE}={r}") in ranges]
+            stored = [ranges[name] for r in touched if (name := f"{column}={r}") in ranges]
             current = self.spark.read.parquet(*stored) if stored else None
         merged = merge.upsert(current, batch, key)
         if kind == "p" or touched or (current is not None and not current.isEmpty()):
-            self.replace(table, merged.withColumn(KEY_RANGE, key_range).repartition(KEY_RANGE), [KEY_RANGE], version, kind)
+            self.replace(table, merged.withColumn(column, key_range).repartition(column), [column], version, kind)
         else:  # no rows at all: a table without ranges still keeps the columns
             self.replace(table, merged, version=version)
         batch.unpersist()

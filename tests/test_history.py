@@ -119,7 +119,7 @@ def test_history_fixture_run_by_run(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["drivers_snapshot", "trips_with_driver_version"])
+@pytest.mark.parametrize("name", ["drivers_snapshot", "trips_with_driver_version", "rider_driver_rating_drift", "dim_vehicles"])
 def test_history_matches_reference(spark, name, scale):
     from ridelake.jobs import history as jobs
     from tests.conftest import assert_matches_reference

@@ -19,6 +19,8 @@ REPORTS = [
     "rider_first_trip_latency", "driver_cohort_activity", "driver_status_flapping",
     "driver_online_sessions", "driver_status_at_request", "driver_daily_online_hours",
     "driver_utilization", "city_cancellation_by_hour", "driver_weekly_earnings", "payment_currency_mismatch",
+    "double_booked_trips", "driver_duty_periods", "city_supply_demand_hourly", "trip_corrections_missed",
+    "corporate_account_statements",
 ]
 
 
