@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ridelake.jobs import learning as jobs
 from ridelake.jobs.common import models
+from ridelake.jobs.history import drivers_snapshot
+from ridelake.plans import learning
 from ridelake.plans.learning import SPLIT_AT
 
 
@@ -84,3 +86,20 @@ def test_segments_churn_and_anomalies_cover_their_rows(spark, sf01):
     # The most anomalous payments include fees above their amount, a known defect.
     top = scores.orderBy(F.col("anomaly_score").desc()).limit(50).join(graph.stg_payments, "payment_id")
     assert top.where(F.col("fee") > F.col("amount")).count() > 0
+
+
+def test_churn_without_history_or_trips(spark, sf001):
+    graph = models(spark, sf001)
+    history = drivers_snapshot(spark, sf001)
+    parts = graph.stg_trips, graph.stg_driver_status_events, graph.stg_drivers
+    for scored in (learning.driver_churn_prediction(history.limit(0), *parts),
+                   learning.driver_churn_prediction(history, parts[0].limit(0), *parts[1:])):
+        assert scored.columns[:2] == ["driver_id", "churn_risk"] and scored.isEmpty()
+
+
+def test_a_rider_numbered_minus_one_is_not_the_missing_rider(spark, sf001):
+    trips = models(spark, sf001).stg_trips.where("rider_id IS NOT NULL AND status = 'completed'")
+    mixed = trips.withColumn("rider_id", F.when(F.col("trip_id") % 2 == 0, F.lit(-1)).cast("long"))
+    alone = mixed.where("rider_id = -1")
+    prior = [{r.trip_id: r.log_prior_trips for r in learning.cancellation_features(t).collect()} for t in (mixed, alone)]
+    assert prior[1] and all(prior[0][trip] == value for trip, value in prior[1].items())
