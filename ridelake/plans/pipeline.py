@@ -53,7 +53,7 @@ def _failed_checks(report: DataFrame) -> int:
     return report.where(F.col("status") == F.lit("fail")).count()
 
 
-def write_tables(store: TableStore, tables: dict, version: int) -> None:
+def write_tables(store: TableStore, tables: dict, version: int | None = None) -> None:
     """Write independent tables as concurrent Spark jobs; each write commits on its own.
 
     Small tables then overlap instead of queueing; on a busy cluster the
