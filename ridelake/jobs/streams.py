@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs.common import models, warehouse
 from ridelake.schemas import RAW_TABLES
-from ridelake.streaming import streams
+from ridelake.streaming import alerts, streams
 
 
 def status_events_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -41,3 +41,8 @@ def status_event_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
 def raw_append_stream_landing(spark: SparkSession, root: str) -> DataFrame:
     models(spark, root)
     return streams.raw_append_stream_landing(spark, root, warehouse(spark, root), list(RAW_TABLES))
+
+
+def unpaid_trip_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    models(spark, root)
+    return alerts.unpaid_trip_alert_stream(spark, root, warehouse(spark, root))

@@ -30,6 +30,7 @@ from ridelake.operators import merge
 from ridelake.schemas import LAYERS
 
 KEY_RANGE = "keys_by_"
+NULL_RANGE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
 _VERSION = re.compile(r"^([vap])(\d{8})(-[0-9a-f]{32})?$")
 _LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
@@ -122,6 +123,24 @@ class TableStore:
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
+    def _touched(self, batch: DataFrame, key: str, span: int) -> list[str]:
+        """Names of the key ranges that hold a key of ``batch``."""
+        numbers = batch.select(F.call_function("div", F.col(key), F.lit(span))).distinct().collect()
+        return [f"{KEY_RANGE}{span}={NULL_RANGE if n is None else n}" for (n,) in numbers]
+
+    def read_touched(self, table: str, batch: DataFrame, key: str, span: int) -> DataFrame | None:
+        """Stored rows of the key ranges that ``batch`` touches; None if there are none.
+
+        A table that is not kept in ranges of that span is read whole.
+        """
+        if not self.exists(table):
+            return None
+        whole, ranges = self._live_parts(table, self.current_version(table))
+        if whole or not all(name.startswith(f"{KEY_RANGE}{span}=") for name in ranges):
+            return self.read(table)
+        stored = [ranges[name] for name in self._touched(batch, key, span) if name in ranges]
+        return self.spark.read.parquet(*stored) if stored else None
+
     # writing -------------------------------------------------------------
     def _next_path(self, table: str, kind: str = "v") -> str:
         versions = self._versions(table)
@@ -180,12 +199,12 @@ class TableStore:
             return
         key_range = F.call_function("div", F.col(key), F.lit(span))
         batch = batch.persist()
-        touched = [r[0] for r in batch.select(key_range).distinct().collect()]
+        touched = self._touched(batch, key, span)
         whole, ranges = ([], {}) if current is None else self._live_parts(table, self.current_version(table))
         column = f"{KEY_RANGE}{span}"
         kind = "p" if ranges and not whole and all(name.startswith(f"{column}=") for name in ranges) else "v"
         if kind == "p":
-            stored = [ranges[name] for r in touched if (name := f"{column}={r}") in ranges]
+            stored = [ranges[name] for name in touched if name in ranges]
             current = self.spark.read.parquet(*stored) if stored else None
         merged = merge.upsert(current, batch, key)
         if kind == "p" or touched or (current is not None and not current.isEmpty()):
@@ -193,91 +212,3 @@ class TableStore:
         else:  # no rows at all: a table without ranges still keeps the columns
             self.replace(table, merged, version=version)
         batch.unpersist()
-
-
-class ChangeLogTable:
-    """A keyed table stored as a log of per-batch changes and merged on read.
-
-    Each micro-batch appends only the rows it changed, as its own committed
-    folder ``b<batch>-<attempt>/`` (idempotent: a batch already committed is
-    skipped). Reading merges the rows of the latest compaction and of every
-    later batch; by default the row of the latest batch wins per key, and a
-    log may give its own ``merge`` (for example, earliest row per key).
-    ``compact(batch)`` writes the merged rows as of a batch as one committed
-    snapshot ``c<batch>-<attempt>/``, after which reads skip older batches.
-    Writes cost the batch, not the table.
-    """
-
-    _ENTRY = re.compile(r"^([bc])(\d{10})-[0-9a-f]{32}$")
-
-    def __init__(self, store: TableStore, table: str, key: list[str], merge=None):
-        self.store = store
-        self.table = table
-        self.key = key
-        self.merge = merge or self._newest_per_key
-
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        from pyspark.sql import Window
-        from pyspark.sql import functions as F
-
-        latest = Window.partitionBy(*self.key).orderBy(F.col("_batch").desc())
-        return (rows.withColumn("_rn", F.row_number().over(latest))
-                .where(F.col("_rn") == 1).drop("_rn"))
-
-    def _entries(self) -> tuple[dict[int, str], dict[int, str]]:
-        fs, path_cls, root = self.store._fs, self.store._Path, self.store.folder(self.table)
-        batches, compactions = {}, {}
-        if not fs.exists(path_cls(root)):
-            return batches, compactions
-        for status in fs.listStatus(path_cls(root)):
-            name = status.getPath().getName()
-            m = self._ENTRY.match(name)
-            if m and fs.exists(path_cls(f"{root}/{name}/_SUCCESS")):
-                (batches if m.group(1) == "b" else compactions)[int(m.group(2))] = f"{root}/{name}"
-        return batches, compactions
-
-    def _batches(self) -> dict[int, str]:
-        return self._entries()[0]
-
-    def has_batch(self, batch_id: int) -> bool:
-        return batch_id in self._batches()
-
-    def append(self, batch_id: int, changes: DataFrame) -> None:
-        from pyspark.sql import functions as F
-
-        if self.has_batch(batch_id):
-            return
-        changes.withColumn("_batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
-            f"{self.store.folder(self.table)}/b{batch_id:010d}-{uuid.uuid4().hex}")
-
-    def _live_paths(self, exclude_batch: int | None = None) -> list[str]:
-        batches, compactions = self._entries()
-        base = max(compactions) if compactions else -1
-        paths = [compactions[base]] if compactions else []
-        paths += [batches[b] for b in sorted(batches) if b > base and b != exclude_batch]
-        return paths
-
-    def raw_rows(self, exclude_batch: int | None = None) -> DataFrame | None:
-        """Rows of the latest compaction and every later batch (optionally but one), unmerged."""
-        paths = self._live_paths(exclude_batch)
-        if not paths:
-            return None
-        return self.store.spark.read.parquet(*paths)
-
-    def read(self) -> DataFrame | None:
-        """Current rows: one scan of the live folders, merged per key."""
-        rows = self.raw_rows()
-        return None if rows is None else self.merge(rows).drop("_batch")
-
-    def compact(self, batch_id: int) -> None:
-        """Write the merged rows as of ``batch_id`` as one snapshot (idempotent)."""
-        from pyspark.sql import functions as F
-
-        if batch_id in self._entries()[1]:
-            return
-        rows = self.raw_rows()
-        if rows is None:
-            return
-        merged = self.merge(rows).withColumn("_batch", F.lit(batch_id))
-        merged.write.mode("errorifexists").parquet(
-            f"{self.store.folder(self.table)}/c{batch_id:010d}-{uuid.uuid4().hex}")

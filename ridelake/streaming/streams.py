@@ -3,11 +3,10 @@
 Each job reads a raw table as a file stream with its declared schema, runs
 until everything available is processed (``availableNow``), and keeps its
 progress in a checkpoint, so a restart continues where the last committed
-micro-batch ended and never reads a row twice. Keyed state that grows with
-the data lives in Spark's state store or in change logs (``ChangeLogTable``)
-that each micro-batch appends to with only its changed rows; small state
-tables are rewritten per batch as version ``batch_id + 1``. Either way a
-batch replayed after a crash finds its output already committed and skips it.
+micro-batch ended and never reads a row twice. Counts and first arrivals are
+Spark's own stream state. Micro-batches merge into stored tables as version
+``batch_id + 1``, and rewrite only the key ranges that they touch; a batch
+repeated after a crash finds its version committed and skips it.
 """
 
 from __future__ import annotations
@@ -16,15 +15,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.expressions import MICROS_PER_HOUR, hour_start_utc
+from ridelake.functions.expressions import MICROS_PER_HOUR, exact_sum, hour_start_utc, net_amount, yn_flag
+from ridelake.operators.merge import max_value, upsert
 from ridelake.operators.replay import replay_watermark_runs
 from ridelake.operators.staging import dedup_keep_first, typed_projection, valid_key_filter
+from ridelake.plans.incremental import EVENT_SPAN
 from ridelake.plans.incremental import KEY as EVENT_KEY
 from ridelake.plans.incremental import TIES as EVENT_TIES
 from ridelake.plans.incremental import TS as EVENT_TS
-from ridelake.plans.models import int_payments, stg_payments
+from ridelake.plans.models import FAILED, SUCCESS, int_payments, stg_payments
 from ridelake.schemas import EVENT_COLUMNS, LOADED_AT, RAW_SCHEMAS, STAGE_SPECS
-from ridelake.sources.store import ChangeLogTable, TableStore
+from ridelake.sources.store import TableStore
 
 
 def raw_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -38,17 +39,11 @@ def raw_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     return reader.parquet(f"{root}/{name}*.parquet")
 
 
-COMPACT_EVERY = 24
+# Payment and trip ids in one stored range. They rise with time, so a batch mostly touches the last ones.
+ID_SPAN = 1 << 22
 
 
-def _append_and_compact(log: ChangeLogTable, batch_id: int, changes: DataFrame) -> None:
-    """Append a micro-batch's changes; every ``COMPACT_EVERY`` batches, compact the log."""
-    log.append(batch_id, changes)
-    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        log.compact(batch_id)
-
-
-def _run(stream_writer, checkpoint: str) -> None:
+def run_available(stream_writer, checkpoint: str) -> None:
     query = (stream_writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -56,62 +51,40 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 # Status events: watermark, dedup and upsert per landed hour ---------------------
 
-def apply_status_event_batch(target: ChangeLogTable, marks: ChangeLogTable, batch: DataFrame,
-                             batch_id: int) -> None:
+def apply_status_event_batch(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch, hour of landing by hour, to the stored target.
 
     A micro-batch may hold several landed hours; they are applied in hour
     order as separate watermark runs (in a few distributed jobs, see
     ``replay_watermark_runs``). The first non-empty hour of an empty target
-    loads whole. Only the rows this batch stages are appended to the target's
-    change log; the watermark after the batch is kept in a one-row-per-batch
-    log, since the target's largest time only grows (every upserted row is
-    newer than the watermark it replaced rows under).
+    loads whole; later ones stage what is newer than all stored events.
     """
-    if marks.has_batch(batch_id):
+    if store.is_committed(table, batch_id + 1):
         return
-    spark = batch.sparkSession
-    previous = marks.read()
-    state = previous.first() if previous is not None else None
-    loaded = bool(state and state["loaded"])
-    w_before = state["watermark_us"] if state else None
+    target = store.read_or_none(table)
+    loaded = target is not None and not target.isEmpty()
+    newest = max_value(target.select(F.unix_micros(EVENT_TS).alias("us")), "us") if loaded else None
     hour = F.call_function("div", F.unix_micros(LOADED_AT), F.lit(MICROS_PER_HOUR))
     rows = valid_key_filter(typed_projection(
         batch.withColumn("_hour", hour), EVENT_COLUMNS + [("_hour", "long")]), EVENT_KEY).persist()
-    bounds = rows.agg(F.min("_hour").alias("lo"), F.max("_hour").alias("hi")).first()
-    staged = None
-    if bounds["lo"] is not None and (not loaded or w_before is not None):
-        stepped = rows.withColumn("_step", (F.col("_hour") - F.lit(bounds["lo"]) + 1).cast("int")) \
-            .drop("_hour")
-        result = replay_watermark_runs(stepped, EVENT_KEY, EVENT_TS, EVENT_TIES,
-                                       int(bounds["hi"] - bounds["lo"] + 1), cumulative=False,
-                                       initial_watermark_us=w_before if loaded else None)
-        staged = result.target.persist()
-        _append_and_compact(target, batch_id, staged)
+    first, last = rows.agg(F.min("_hour"), F.max("_hour")).first()
+    if first is not None and (not loaded or newest is not None):
+        stepped = rows.withColumn("_step", (F.col("_hour") - F.lit(first) + 1).cast("int")).drop("_hour")
+        result = replay_watermark_runs(stepped, EVENT_KEY, EVENT_TS, EVENT_TIES, int(last - first + 1),
+                                       cumulative=False, initial_watermark_us=newest)
+        store.upsert(table, result.target, EVENT_KEY, EVENT_SPAN, batch_id + 1)
         result.release()
-    w_after = w_before
-    if staged is not None:
-        newest = staged.agg(F.max(F.unix_micros(EVENT_TS))).first()[0]
-        if newest is not None:
-            w_after = newest if w_after is None else max(w_after, newest)
-        loaded = loaded or not staged.isEmpty()
-    _append_and_compact(marks, batch_id, spark.createDataFrame(
-        [("w", loaded, w_after)], "k string, loaded boolean, watermark_us long"))
     rows.unpersist()
-    if staged is not None:
-        staged.unpersist()
 
 
 def status_events_stream(spark: SparkSession, root: str, store: TableStore,
                          table: str = "stg_driver_status_events_stream",
                          max_files: int | None = None) -> DataFrame:
-    target = ChangeLogTable(store, table, [EVENT_KEY])
-    marks = ChangeLogTable(store, f"{table}_watermark", ["k"])
     stream = raw_stream(spark, root, "driver_status_events_raw", max_files)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: apply_status_event_batch(target, marks, df, batch_id))
-    _run(writer, f"{store.root}/_checkpoints/{table}")
-    current = target.read()
+        lambda batch, batch_id: apply_status_event_batch(store, table, batch, batch_id))
+    run_available(writer, f"{store.root}/_checkpoints/{table}")
+    current = store.read_or_none(table)
     if current is None:
         return typed_projection(spark.createDataFrame([], RAW_SCHEMAS["driver_status_events_raw"]),
                                 EVENT_COLUMNS)
@@ -125,9 +98,9 @@ def city_hourly_demand_stream(spark: SparkSession, root: str, store: TableStore,
     """Running distinct-trip counts per city and hour window in an updatable table.
 
     The stream keeps every (city, window, trip) it has seen in its state
-    store (no watermark: late rows are never dropped) and emits the revised
-    count of each window it touches; each micro-batch appends those counts to
-    a change log read newest-first per window.
+    store (no watermark: late rows are never dropped), and the count of each
+    window. A micro-batch merges the counts that it changed; the table has a row
+    for each city and hour, however many trips it counts.
     """
     trips = raw_stream(spark, root, "trips_raw")
     pairs = (trips.where((F.col("trip_id") >= 0) & F.col("requested_at").isNotNull())
@@ -135,80 +108,82 @@ def city_hourly_demand_stream(spark: SparkSession, root: str, store: TableStore,
              .dropDuplicates(["city_id", "window_start", "trip_id"]))
     counts = pairs.groupBy("city_id", "window_start").agg(F.count(F.lit(1)).alias("requests"))
 
-    log = ChangeLogTable(store, table, ["city_id", "window_start"])
-    _run(counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: _append_and_compact(log, batch_id, batch)),
-         f"{store.root}/_checkpoints/{table}")
-    current = log.read()
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merged = upsert(store.read_or_none(table), batch.persist(), ["city_id", "window_start"])
+        store.replace(table, merged, version=batch_id + 1)
+        batch.unpersist()
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{store.root}/_checkpoints/{table}")
+    current = store.read_or_none(table)
     if current is None:
         return spark.createDataFrame([], "city_id long, window_start timestamp, requests long")
-    return current.select("city_id", "window_start", "requests")
+    return current
 
 
 # Per-trip payment rollup kept current -----------------------------------------
 
-def _earliest_payments(log_rows: DataFrame) -> DataFrame:
-    """Staged payments from appended rows: the earliest row per payment id, as staging picks it."""
+_TOTALS = ["net", "net_terms", "successful_payments", "failed_payments", "payments"]
+
+
+def _payment_terms(payments: DataFrame, sign: int) -> DataFrame:
+    """What each staged payment adds to its trip's totals, or takes from them with a sign of -1."""
+    status = F.col("payment_status")
+    net = F.when(status == F.lit(SUCCESS), net_amount("amount", "fee")).otherwise(F.lit(0))
+    terms = {"net": F.when(F.lit(sign > 0), net).otherwise(-net).cast("decimal(38,9)"),
+             "net_terms": F.when(net.isNotNull(), sign).otherwise(0),
+             "successful_payments": F.when(status == F.lit(SUCCESS), sign).otherwise(0),
+             "failed_payments": F.when(status == F.lit(FAILED), sign).otherwise(0),
+             "payments": F.lit(sign)}
+    return payments.select("trip_id", terms["net"].alias("net"),
+                           *[terms[name].cast("long").alias(name) for name in _TOTALS[1:]])
+
+
+def apply_payment_batch(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge a micro-batch into the staged payments and the totals of their trips.
+
+    A payment that replaces a stored one (it was created earlier) takes that
+    one's amounts out of its trip's totals. The totals are written first: if
+    the job stops between the two writes, the repeated batch still sees the
+    staged payments from before it.
+    """
+    staged, version = f"{table}_staged", batch_id + 1
     spec = STAGE_SPECS["payments"]
-    return dedup_keep_first(log_rows.select(*spec.names), spec.key, spec.tie_order)
+    incoming = stg_payments(batch).persist()
+    stored = store.read_touched(staged, incoming, spec.key, ID_SPAN)
+    before = incoming.limit(0) if stored is None else stored.join(incoming.select(spec.key), spec.key, "left_semi")
+    after = dedup_keep_first(before.unionByName(incoming), spec.key, spec.tie_order).persist()
+    if not store.is_committed(table, version):
+        totals = _payment_terms(after, 1).unionByName(_payment_terms(before, -1)).persist()
+        known = store.read_touched(table, totals, "trip_id", ID_SPAN)
+        changed = totals if known is None else totals.unionByName(known)
+        store.upsert(table, changed.groupBy("trip_id").agg(
+            exact_sum("net").alias("net"), *[F.sum(name).alias(name) for name in _TOTALS[1:]]),
+            "trip_id", ID_SPAN, version)
+        totals.unpersist()
+    store.upsert(staged, after, spec.key, ID_SPAN, version)
+    after.unpersist()
+    incoming.unpersist()
 
 
 def trip_payment_rollup_stream(spark: SparkSession, root: str, store: TableStore,
                                table: str = "int_payments_stream") -> DataFrame:
     """Per-trip payment rollup that always equals the batch rollup of everything landed.
 
-    Each micro-batch appends its own staged payments to a payments log (the
-    earliest row per payment id wins when the log is read, even if it lands
-    late), then recomputes the rollup only for the trips it touched (its own
-    trips and those of rows its payments displace) and appends those rollup
-    rows to a change log; a trip left without payments gets a tombstone.
-    Writes cost the batch; reads are scans of the logs filtered by semi-joins.
+    A micro-batch reads and rewrites only the ranges of payments and trips
+    that it touches. A trip that has lost its only payment to another trip
+    keeps totals of zero payments, which are not returned.
     """
-    spec = STAGE_SPECS["payments"]
-    payments_log = ChangeLogTable(store, "stg_payments_log", ["payment_id"],
-                                  merge=lambda rows: _earliest_payments(rows).withColumn(
-                                      "_batch", F.lit(0)))
-    rollup_log = ChangeLogTable(store, table, ["trip_id"])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if rollup_log.has_batch(batch_id):
-            return
-        incoming = stg_payments(batch).persist()
-        before = payments_log.raw_rows(exclude_batch=batch_id)
-        payments_log.append(batch_id, incoming)
-        ids = incoming.select("payment_id")
-        touched = incoming.select("trip_id")
-        if before is not None:
-            previous = _earliest_payments(before.join(ids, "payment_id", "left_semi"))
-            touched = touched.unionByName(previous.select("trip_id"))
-        touched = touched.distinct()
-        everything = payments_log.raw_rows()
-        current = _earliest_payments(everything.join(
-            everything.join(touched, everything["trip_id"].eqNullSafe(touched["trip_id"]), "left_semi")
-            .select("payment_id").distinct(), "payment_id", "left_semi"))
-        current = current.join(touched, current["trip_id"].eqNullSafe(touched["trip_id"]), "left_semi")
-        fresh = int_payments(current).withColumn("_deleted", F.lit(False))
-        gone = (touched.join(fresh.select("trip_id"), touched["trip_id"].eqNullSafe(fresh["trip_id"]),
-                             "left_anti")
-                .select("trip_id", F.lit(None).cast("decimal(38,9)").alias("net_revenue"),
-                        F.lit(None).cast("long").alias("successful_payments"),
-                        F.lit(None).cast("long").alias("failed_payments"),
-                        F.lit(None).cast("string").alias("duplicate_payment_flag"),
-                        F.lit(True).alias("_deleted")))
-        _append_and_compact(rollup_log, batch_id, fresh.unionByName(gone))
-        # Only now: a batch that is repeated after a stop must still see the payments before it.
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            payments_log.compact(batch_id)
-        incoming.unpersist()
-
     payments = raw_stream(spark, root, "payments_raw")
-    _run(payments.writeStream.foreachBatch(sink), f"{store.root}/_checkpoints/{table}")
-    current = rollup_log.read()
-    columns = ["trip_id", "net_revenue", "successful_payments", "failed_payments",
-               "duplicate_payment_flag"]
-    if current is None:
+    run_available(payments.writeStream.foreachBatch(
+        lambda batch, batch_id: apply_payment_batch(store, table, batch, batch_id)),
+        f"{store.root}/_checkpoints/{table}")
+    totals = store.read_or_none(table)
+    if totals is None:
         return int_payments(stg_payments(spark.createDataFrame([], RAW_SCHEMAS["payments_raw"])))
-    return current.where(~F.col("_deleted")).select(*columns)
+    return totals.where(F.col("payments") > 0).select(
+        "trip_id", F.when(F.col("net_terms") > 0, F.col("net")).alias("net_revenue"),
+        "successful_payments", "failed_payments",
+        yn_flag(F.col("payments") > 1).alias("duplicate_payment_flag"))
 
 
 # Drivers online now -------------------------------------------------------------
@@ -239,7 +214,7 @@ def driver_online_now_stream(spark: SparkSession, root: str, store: TableStore,
         store.replace(table, merged, version=batch_id + 1)
 
     events = raw_stream(spark, root, "driver_status_events_raw")
-    _run(events.writeStream.foreachBatch(sink), f"{store.root}/_checkpoints/{table}")
+    run_available(events.writeStream.foreachBatch(sink), f"{store.root}/_checkpoints/{table}")
     current = store.read_or_none(table)
     if current is None:
         current = spark.createDataFrame([], RAW_SCHEMAS["driver_status_events_raw"])
@@ -257,8 +232,8 @@ def status_event_dedup_stream(spark: SparkSession, root: str, store: TableStore,
 
     The stream keeps, per event id in its state store, the smallest
     (load time, event time, driver, status), NULLs first; in update mode it
-    emits an id only when that first arrival changes (normally once). Each
-    micro-batch appends those rows to a change log.
+    emits an id only when that first arrival changes (normally once), and the
+    micro-batch merges those rows into the stored table.
     """
     events = raw_stream(spark, root, "driver_status_events_raw")
     first = (events.where(F.col("event_id") >= 0)
@@ -266,11 +241,13 @@ def status_event_dedup_stream(spark: SparkSession, root: str, store: TableStore,
              .agg(F.min(F.struct(LOADED_AT, "event_timestamp", "driver_id", "status")).alias("_first"))
              .select("event_id", "_first.driver_id", "_first.status", "_first.event_timestamp",
                      F.col(f"_first.{LOADED_AT}").alias(LOADED_AT)))
-    log = ChangeLogTable(store, table, ["event_id"])
-    _run(first.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: _append_and_compact(log, batch_id, batch)),
-         f"{store.root}/_checkpoints/{table}")
-    current = log.read()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Spark cannot cache rows in the sort order of its state store; dealing them out anew drops it.
+        store.upsert(table, batch.repartition("event_id"), "event_id", EVENT_SPAN, batch_id + 1)
+
+    run_available(first.writeStream.outputMode("update").foreachBatch(sink), f"{store.root}/_checkpoints/{table}")
+    current = store.read_or_none(table)
     if current is None:
         return spark.createDataFrame([], "event_id long, driver_id long, status string, "
                                          "event_timestamp timestamp, _loaded_at timestamp")
@@ -311,8 +288,8 @@ def raw_append_stream_landing(spark: SparkSession, root: str, store: TableStore,
         check_declared_schema(spark, root, name)
         path = f"{store.root}/landed/{name}"
         stream = raw_stream(spark, root, name)
-        _run(stream.writeStream.format("parquet").option("path", path),
-             f"{store.root}/_checkpoints/landing_{name}")
+        run_available(stream.writeStream.format("parquet").option("path", path),
+                      f"{store.root}/_checkpoints/landing_{name}")
         landed = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
         summaries.append(landed.agg(F.count(F.lit(1)).alias("rows_landed"),
                                     F.max(LOADED_AT).alias("max_loaded_at"))

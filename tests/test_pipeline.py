@@ -65,39 +65,3 @@ def test_failed_write_leaves_previous_version(spark):
     assert store.read("t").count() == 5
     store.replace("t", spark.range(7))
     assert store.read("t").count() == 7
-
-
-def test_change_log_merges_and_compacts(spark):
-    from ridelake.sources.store import ChangeLogTable
-
-    store = fresh_store(spark, "t")
-    log = ChangeLogTable(store, "log", ["k"])
-    expected = {}
-    for batch in range(30):
-        rows = [(k, batch) for k in range(batch % 7, 40, 7)]
-        for k, v in rows:
-            expected[k] = v
-        log.append(batch, spark.createDataFrame(rows, "k long, v long"))
-        log.append(batch, spark.createDataFrame([(999, -1)], "k long, v long"))  # replay: skipped
-        if batch in (9, 23):
-            log.compact(batch)
-            log.compact(batch)
-    got = {r.k: r.v for r in log.read().collect()}
-    assert got == expected
-    assert len(log._live_paths()) == 1 + 6
-
-
-def test_change_log_with_earliest_merge(spark):
-    from pyspark.sql import functions as F
-
-    from ridelake.operators.staging import dedup_keep_first
-    from ridelake.sources.store import ChangeLogTable
-
-    store = fresh_store(spark, "t")
-    log = ChangeLogTable(store, "log", ["k"], merge=lambda rows: dedup_keep_first(rows, "k", ["v"])
-                         .withColumn("_batch", F.lit(0)))
-    for batch, v in enumerate([5, 3, 9, 1, 7]):
-        log.append(batch, spark.createDataFrame([(1, v)], "k long, v long"))
-        if batch == 2:
-            log.compact(batch)
-    assert [(r.k, r.v) for r in log.read().collect()] == [(1, 1)]

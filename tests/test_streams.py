@@ -123,8 +123,8 @@ def test_restarted_streams_equal_batch(spark, sf01, landing):
         assert counts[name] == graph.raw[name].count()
 
 
-def test_status_events_stream_over_many_batches_with_compaction(spark, sf001):
-    """Thirty landed files cut at hour boundaries, one per micro-batch, so the logs compact."""
+def test_status_events_stream_over_many_batches(spark, sf001):
+    """Thirty landed files cut at hour boundaries, one per micro-batch."""
     table = pq.read_table(f"{sf001}/driver_status_events_raw.parquet")
     df = table.to_pandas()
     folder = tempfile.mkdtemp(prefix="landing-")
@@ -150,7 +150,6 @@ def test_payment_rollup_stopped_between_its_two_writes(spark, tmp_path, monkeypa
                "fee": Decimal(1), "created_at": time, "_loaded_at": time}
         frame = spark.createDataFrame([[row.get(c) for c in schema.names]], schema)
         frame.coalesce(1).write.parquet(f"{tmp_path}/later/payments_raw-{part}.parquet")
-    monkeypatch.setattr(streams, "COMPACT_EVERY", 1)
     store = fresh_store(spark, "t")
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -158,15 +157,15 @@ def test_payment_rollup_stopped_between_its_two_writes(spark, tmp_path, monkeypa
     streams.trip_payment_rollup_stream(spark, str(landing), store)
     (tmp_path / "later/payments_raw-1.parquet").rename(landing / "payments_raw-1.parquet")
 
-    append = streams.ChangeLogTable.append
+    upsert = streams.TableStore.upsert
 
-    def stop_before_the_rollup(log, batch_id, changes):
-        if log.table == "int_payments_stream":
+    def stop_after_the_totals(store, table, *rest):
+        if table == "int_payments_stream_staged":
             raise RuntimeError("stopped")
-        append(log, batch_id, changes)
+        upsert(store, table, *rest)
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(streams.ChangeLogTable, "append", stop_before_the_rollup)
+        stopped.setattr(streams.TableStore, "upsert", stop_after_the_totals)
         with pytest.raises(Exception):
             streams.trip_payment_rollup_stream(spark, str(landing), store)
     result = streams.trip_payment_rollup_stream(spark, str(landing), store)
