@@ -1,16 +1,17 @@
 """Exact copies of texts, found by comparing full byte strings in radix tries.
 
-Texts are dealt out by length and content hash. A task keeps one compressed
-trie at a time, for the texts that agree in both; the sort before it brings
-them together and spills to disk where they exceed memory, so a finished trie
-can go before the next begins. A terminal node holds the id of the row that
-stays and the number of rows with its text.
+Texts are dealt out by length and content hash, so that copies meet in one task.
+Each task puts all its texts into one compressed trie, in the order of their
+bytes. A terminal node holds the id of the row that stays and the number of rows
+with its text. Once the texts have passed a subtree, nothing more can reach it:
+it is given out and let go, so memory holds a batch of texts and one path. The
+sort before it spills to disk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -31,6 +32,18 @@ def merge(a: tuple, b: tuple) -> tuple:
     return top[0], a[1] + b[1], top[2]
 
 
+def shared_length(a: bytes, b: bytes) -> int:
+    """How many bytes two strings have in common at their start, by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 class RadixTrie:
     """Byte strings in a compressed trie: each edge holds the bytes to its node."""
 
@@ -47,84 +60,93 @@ class RadixTrie:
                 return
             edge, below = child
             if not text.startswith(edge, at):
-                shared = len(commonprefix([edge, text[at:at + len(edge)]]))
+                shared = shared_length(edge, text[at:at + len(edge)])
                 below = [{edge[shared]: [edge[shared:], below]}, None]
                 edge = edge[:shared]
                 node[0][text[at]] = [edge, below]
             node, at = below, at + len(edge)
         node[1] = merge(node[1], value) if node[1] else value
 
-    def items(self):
-        """Every text with the value of its terminal node."""
-        stack = [(b"", self.root)]
+    def items(self, start: bytes = b"", node: list | None = None) -> Iterator[tuple[bytes, tuple]]:
+        """Every text below a node with the value of its terminal node."""
+        stack = [(start, node or self.root)]
         while stack:
             text, (children, terminal) = stack.pop()
             if terminal:
                 yield text, terminal
-            stack += [(text + edge, node) for edge, node in children.values()]
+            stack += [(text + edge, child) for edge, child in children.values()]
 
+    def release(self, last: bytes) -> Iterator[tuple[bytes, tuple]]:
+        """Take out and give every text but ``last``, the greatest one in the trie."""
+        node, at = self.root, 0
+        while at < len(last):
+            if node[1]:
+                yield last[:at], node[1]
+            edge, below = node[0].pop(last[at])
+            for other, child in node[0].values():
+                yield from self.items(last[:at] + other, child)
+            node[:] = {last[at]: [edge, below]}, None
+            node, at = below, at + len(edge)
 
-_COPIES = "length int, hash long, text binary, owner long, rows long, ties long"
+
+def _batch(rows: Iterable[tuple], names: list[str], id_type: pa.DataType) -> pa.RecordBatch:
+    """Rows of (text or its hash, owner, rows, ties) as an Arrow batch."""
+    rows = list(rows)
+    first = pa.binary() if names[0] == "text" else pa.string()
+    return pa.RecordBatch.from_arrays(
+        [pa.array([row[i] for row in rows], kind) for i, kind in enumerate([first, id_type, pa.int64(), pa.int64()])],
+        names=names)
 
 
 def _combine(batches):
     """One row for each text in a task, or in each ``COMBINE_BYTES`` of its texts."""
-    tries, held = {}, 0
+    names, trie, held, id_type = ["text", "owner", "rows", "ties"], RadixTrie(), 0, None
     for batch in batches:
-        for length, key, text, owner in zip(*(c.to_pylist() for c in batch.columns)):
-            tries.setdefault((length, key), RadixTrie()).add(text, (owner, 1, 1))
-            held += length
+        id_type = batch.column("owner").type
+        for text, owner in zip(*(c.to_pylist() for c in batch.columns)):
+            trie.add(text, (owner, 1, 1))
+            held += len(text)
             if held > COMBINE_BYTES:
-                yield _copies(tries)
-                tries, held = {}, 0
-    if tries:
-        yield _copies(tries)
+                yield _batch(((text, *value) for text, value in trie.items()), names, id_type)
+                trie, held = RadixTrie(), 0
+    if id_type:
+        yield _batch(((text, *value) for text, value in trie.items()), names, id_type)
 
 
-def _copies(tries: dict) -> pa.RecordBatch:
-    rows = [(*key, text, *value) for key, trie in tries.items() for text, value in trie.items()]
-    types = [pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                      names=["length", "hash", "text", "owner", "rows", "ties"])
+def _repeated(found: Iterable[tuple[bytes, tuple]], id_type: pa.DataType) -> pa.RecordBatch:
+    rows = ((sha256(text).hexdigest(), *value) for text, value in found if value[1] > 1)
+    return _batch(rows, ["text_sha256", "keep_id", "group_size", "ties"], id_type)
 
 
 def _owners(batches):
-    """Texts with more than one row, from rows sorted by length and hash."""
-    current, trie = None, RadixTrie()
+    """Texts with more than one row, from a task's texts in the order of their bytes."""
+    trie, id_type = RadixTrie(), None
     for batch in batches:
-        found = []
-        for length, key, text, *value in zip(*(c.to_pylist() for c in batch.columns)):
-            if (length, key) != current:
-                found += trie.items()
-                current, trie = (length, key), RadixTrie()
+        id_type = batch.column("owner").type
+        text = None
+        for text, *value in zip(*(c.to_pylist() for c in batch.columns)):
             trie.add(text, tuple(value))
-        yield _owner_batch(found)
-    yield _owner_batch(list(trie.items()))
-
-
-def _owner_batch(found: list) -> pa.RecordBatch:
-    found = [(sha256(text).hexdigest(), *value) for text, value in found if value[1] > 1]
-    sha, owner, rows, ties = zip(*found) if found else ((), (), (), ())
-    return pa.RecordBatch.from_pydict({
-        "text_sha256": pa.array(sha, pa.string()), "keep_id": pa.array(owner, pa.int64()),
-        "group_size": pa.array(rows, pa.int64()), "ties": pa.array(ties, pa.int64())})
+        if text is not None:
+            yield _repeated(trie.release(text), id_type)
+    if id_type:
+        yield _repeated(trie.items(), id_type)
 
 
 def repeated_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each text of more than one row: its SHA-256, largest id, rows, and rows with that id."""
-    text = F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8")
-    keyed = docs.select(F.octet_length(text).alias("length"), F.xxhash64(text).alias("hash"),
-                        text.alias("text"), F.col(id_column).cast("long").alias("owner"))
-    dealt = (map_tasks(keyed, _combine, _COPIES).repartition("length", "hash")
-             .sortWithinPartitions("length", "hash"))
-    return map_tasks(dealt, _owners, "text_sha256 string, keep_id long, group_size long, ties long")
+    texts = docs.select(F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8").alias("text"),
+                        F.col(id_column).alias("owner"))
+    id_type = texts.schema["owner"].dataType.simpleString()
+    dealt = (map_tasks(texts, _combine, f"text binary, owner {id_type}, rows long, ties long")
+             .repartition(F.octet_length("text"), F.xxhash64("text")).sortWithinPartitions("text"))
+    return map_tasks(dealt, _owners, f"text_sha256 string, keep_id {id_type}, group_size long, ties long")
 
 
 def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every row with text_sha256, keep_id, group_size and kept beside its own columns.
 
     Texts are equal when their bytes are; NULL counts as empty. Of the rows
-    with one text, the one with the largest id stays; a NULL id is below all
+    with one text, the one with the largest id (of any type) stays; a NULL id is below all
     others, and of rows that repeat both id and text one stays. Columns of the
     input that have one of the four names are replaced.
     """

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from ridelake.llm import exact_copies, near_copies, packing, quality, repeated_passages, token_counts
 
@@ -86,6 +87,30 @@ def test_a_trie_keeps_texts_with_common_beginnings_apart():
                                   b"a": (4, 1, 1), b"b": (7, 1, 1)}
 
 
+def test_a_trie_lets_go_of_what_sorted_texts_have_passed():
+    draw = random.Random(3)
+    texts = sorted(bytes(draw.choices(b"ab", k=draw.randint(0, 9))) for _ in range(900))
+    trie, given = exact_copies.RadixTrie(), []
+    for i, text in enumerate(texts):
+        trie.add(text, (i, 1, 1))
+        if i % 50 == 49:
+            given += trie.release(text)
+            assert [text for text, _ in trie.items()] == [text]
+    given += trie.items()
+    assert {text: value[1] for text, value in given} == collections.Counter(texts)
+    assert len(given) == len(set(texts))
+
+
+def test_exact_copies_by_text_ids_and_of_no_rows(spark, docs, rows):
+    named = docs.withColumn("doc_id", F.concat(F.lit("n"), F.col("doc_id").cast("string")))
+    owners = collections.defaultdict(list)
+    for doc_id, text, *_ in rows:
+        owners[text or ""].append(f"n{doc_id}")
+    for r in exact_copies.mark_copies(named).collect():
+        assert r.keep_id == max(owners[r.text or ""]) and r.kept == (r.doc_id == r.keep_id)
+    assert exact_copies.mark_copies(named.limit(0)).count() == 0
+
+
 def shingles(text):
     own = words("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
