@@ -9,6 +9,7 @@ import pytest
 from ridelake.jobs.common import fresh_store
 from ridelake.schemas import RAW_SCHEMAS
 from ridelake.streaming.alerts import unpaid_trip_alert_stream
+from tests.conftest import assert_matches_reference
 
 DAY = pd.Timedelta(days=1)
 
@@ -77,3 +78,8 @@ def test_deadline_and_rows_that_only_move_time(spark, tmp_path):
 
 def test_no_alerts_without_rows(spark, tmp_path):
     assert unpaid_trip_alert_stream(spark, str(tmp_path), fresh_store(spark, "t")).count() == 0
+
+
+def test_alerts_equal_reference_sql(spark, odd):
+    assert_matches_reference(unpaid_trip_alert_stream(spark, odd, fresh_store(spark, "t")), odd,
+                             "unpaid_trip_alert_stream")
