@@ -5,9 +5,11 @@ import datetime as dt
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ridelake.jobs.common import fresh_store
 from ridelake.schemas import RAW_SCHEMAS
+from ridelake.streaming import alerts
 from ridelake.streaming.alerts import unpaid_trip_alert_stream
 from tests.conftest import assert_matches_reference
 
@@ -20,13 +22,13 @@ def expected_alerts(trips: pd.DataFrame, payments: pd.DataFrame) -> set:
     payments = payments[(payments.payment_id >= 0) & (payments.trip_id >= 0)]
     by_trip = dict(list(payments.groupby("trip_id")))
     landed = trips[(trips.trip_id >= 0) & (trips.status == "completed")].groupby("trip_id")["_loaded_at"].min()
-    alerts = set()
+    alerted = set()
     for trip, at in landed.items():
         known = by_trip.get(trip, payments.head(0))
         known = known[known["_loaded_at"] <= at + DAY]
         if at + DAY < horizon and not (known.payment_status == "success").any():
-            alerts.add((int(trip), at.to_pydatetime(), known[known.payment_status == "failed"].payment_id.nunique()))
-    return alerts
+            alerted.add((int(trip), at.to_pydatetime(), known[known.payment_status == "failed"].payment_id.nunique()))
+    return alerted
 
 
 def _alerts(df) -> list:
@@ -76,6 +78,37 @@ def test_deadline_and_rows_that_only_move_time(spark, tmp_path):
     assert sorted(alerted) == [(2, start, 0), (4, start, 0)]
 
 
+def test_alert_comes_with_the_call_that_passes_the_deadline(spark, tmp_path):
+    """Made-up rows: the last call finds new payments only, one microsecond after the deadline."""
+    start, day = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(days=1)
+    _land(spark, tmp_path, "trips_raw", [{"trip_id": 1, "status": "completed", "_loaded_at": start}])
+    _land(spark, tmp_path, "trips_raw", [{"trip_id": 2, "status": "requested", "_loaded_at": start + 2 * day}])
+    _land(spark, tmp_path, "payments_raw", [{"_loaded_at": start}] + [
+        {"payment_id": p, "trip_id": 1, "payment_status": "failed", "_loaded_at": start + day} for p in (5, 5, 6)])
+    store = fresh_store(spark, "t")
+    assert _alerts(unpaid_trip_alert_stream(spark, str(tmp_path), store)) == []
+    _land(spark, tmp_path, "payments_raw", [
+        {"payment_id": 7, "trip_id": 1, "payment_status": "success",
+         "_loaded_at": start + day + dt.timedelta(microseconds=1)}])
+    for _ in range(2):
+        assert _alerts(unpaid_trip_alert_stream(spark, str(tmp_path), store)) == [(1, start, 2)]
+
+
+def test_batch_repeated_after_a_stop_appends_no_alert_twice(spark, monkeypatch, tmp_path):
+    """Made-up rows; the first attempt stops before the alerts are written."""
+    start, day = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(days=1)
+    _land(spark, tmp_path, "trips_raw", [{"trip_id": 1, "status": "completed", "_loaded_at": start},
+                                         {"_loaded_at": start + 2 * day}])
+    _land(spark, tmp_path, "payments_raw", [{"_loaded_at": start + 2 * day}])
+    store = fresh_store(spark, "t")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(alerts, "_overdue", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            unpaid_trip_alert_stream(spark, str(tmp_path), store)
+    for _ in range(2):
+        assert _alerts(unpaid_trip_alert_stream(spark, str(tmp_path), store)) == [(1, start, 0)]
+
+
 def test_no_alerts_without_rows(spark, tmp_path):
     assert unpaid_trip_alert_stream(spark, str(tmp_path), fresh_store(spark, "t")).count() == 0
 
