@@ -8,7 +8,7 @@ UTC day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import utc_date
@@ -40,32 +40,40 @@ def driver_status_flapping(events: DataFrame, min_changes: int = 6) -> DataFrame
     return per_hour.where(F.col("changes") >= min_changes)
 
 
+def _status_turns(events: DataFrame) -> DataFrame:
+    """The first event of each driver and UTC day, and those whose status differs from the event before.
+
+    ``_turned_from`` is that event's status, ``_next_at`` the time of the day's next turn.
+    """
+    in_day = Window.partitionBy("driver_id", "_day").orderBy("event_timestamp", "event_id")
+    seq = (clean_status_events(events).withColumn("_day", utc_date("event_timestamp"))
+           .withColumn("_turned_from", F.lag("status").over(in_day)))
+    return (seq.where(F.col("_turned_from").isNull() | (F.col("status") != F.col("_turned_from")))
+            .withColumn("_next_at", F.lead("event_timestamp").over(in_day)))
+
+
 def driver_online_sessions(events: DataFrame) -> DataFrame:
     """Sessions from an online event (first, or after an offline) to the next offline.
 
-    Every event is tagged with the start of the session it falls in (the last
-    start at or before it); a session ends at its first offline event.
+    Inside a driver's day, a session runs from one turn of the status to the next.
+    Only the first and the last turn of a day depend on other days, so these alone
+    are put in order over the driver's whole time.
     """
-    seq = _with_previous_status(clean_status_events(events))
-    is_start = (F.col("status") == F.lit("online")) & (
-        F.col("_prev_status").isNull() | (F.col("_prev_status") == F.lit("offline")))
-    marked = seq.withColumn("_start", F.when(is_start, F.struct(
-        F.col("event_timestamp").alias("ts"), F.col("event_id").alias("id"))))
-    tagged = carry_last(marked, "driver_id", "_day", ["event_timestamp", "event_id"], "_start",
-                        "_session", inclusive=True)
-    in_session = tagged.where(F.col("_session").isNotNull())
-    offline_order = F.struct(F.col("event_timestamp"), F.col("event_id"))
-    sessions = in_session.groupBy("driver_id", "_session").agg(
-        F.min_by(F.col("event_timestamp"),
-                 F.when(F.col("status") == F.lit("offline"), offline_order)).alias("ended_at"),
-        F.count(F.when(F.col("status") == F.lit("offline"), 1)).alias("_offs"))
-    ended = F.when(F.col("_offs") > 0, F.col("ended_at"))
-    out = sessions.select(
-        "driver_id", F.col("_session.id").alias("start_event_id"),
-        F.col("_session.ts").alias("started_at"), ended.alias("ended_at"))
-    seconds = F.call_function("div", F.unix_micros("ended_at") - F.unix_micros("started_at"),
-                              F.lit(1_000_000))
-    return out.withColumn("online_seconds", seconds)
+    online = F.col("status") == F.lit("online")
+    at_edge = F.col("_turned_from").isNull() | F.col("_next_at").isNull()
+    turns = _status_turns(events).withColumns({
+        "_part": F.when(~at_edge, F.col("_day")),
+        "_offline_at": F.when(online, F.col("_next_at")).otherwise(F.col("event_timestamp"))})
+    in_part = Window.partitionBy("driver_id", "_part").orderBy("event_timestamp", "event_id")
+    offline_later = F.expr("lead(_offline_at) IGNORE NULLS OVER "
+                           "(PARTITION BY driver_id, _part ORDER BY event_timestamp, event_id)")
+    starts = (turns.withColumn("_before", F.coalesce("_turned_from", F.lag("status").over(in_part)))
+              .withColumn("_offline_later", offline_later)
+              .where(online & (F.col("_before").isNull() | (F.col("_before") == F.lit("offline")))))
+    seconds = F.call_function("div", F.unix_micros("ended_at") - F.unix_micros("started_at"), F.lit(1_000_000))
+    return starts.select(
+        "driver_id", F.col("event_id").alias("start_event_id"), F.col("event_timestamp").alias("started_at"),
+        F.coalesce("_next_at", "_offline_later").alias("ended_at")).withColumn("online_seconds", seconds)
 
 
 def _split(df: DataFrame, start: str, end: str, unit: int) -> DataFrame:
@@ -141,30 +149,67 @@ def driver_status_at_request(trips: DataFrame, events: DataFrame) -> DataFrame:
         F.col("_last_event.since").alias("status_since"))
 
 
+def _hour_marks(sessions: DataFrame) -> DataFrame:
+    """At most four rows for a session, however long: its pieces of an hour, and where its full hours begin and end.
+
+    A piece has its driver and length; a mark of full hours has a ``change`` of 1 or -1 in the drivers online.
+    """
+    unit = F.lit(MICROS_PER_HOUR)
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    first = F.ceil(start / unit).cast("long")
+    last = F.floor(end / unit).cast("long")
+    timed = sessions.select("city_id", "driver_id", start.alias("_s"), end.alias("_e"),
+                            first.alias("_first"), last.alias("_last"))
+
+    def mark(when, hour, driver, micros, change):
+        return F.when(when, F.struct(hour.alias("_unit"), driver.cast("long").alias("driver_id"),
+                                     micros.cast("long").alias("micros"), F.lit(change).alias("change")))
+
+    s, e, first, last = (F.col(name) for name in ("_s", "_e", "_first", "_last"))
+    none, zero = F.lit(None), F.lit(0)
+    marks = F.array(
+        mark(s < first * unit, first - 1, F.col("driver_id"), F.least(e, first * unit) - s, 0),
+        mark((first <= last) & (e > last * unit), last, F.col("driver_id"), e - last * unit, 0),
+        mark(first < last, first, none, zero, 1),
+        mark(first < last, last, none, zero, -1))
+    return timed.select("city_id", F.explode(F.array_compact(marks)).alias("_mark")).select("city_id", "_mark.*")
+
+
 def city_supply_demand_hourly(sessions: DataFrame, drivers: DataFrame, trips: DataFrame) -> DataFrame:
     """Driver time online against ride requests, per city and UTC hour.
 
     Closed sessions are split at full hours and count for the driver's home city;
     trips of any status count for their own. Both sides meet in one aggregate.
+    A driver's sessions do not overlap, so a full hour online is the driver's only
+    piece of it: full hours are a running count of drivers over the city's hours.
     """
-    closed = sessions.where(F.col("ended_at") > F.col("started_at"))
-    online = (_split(closed, "started_at", "ended_at", MICROS_PER_HOUR)
-              .groupBy("driver_id", "_unit").agg(F.sum("_piece").alias("micros"))
-              .join(drivers.select("driver_id", "city_id"), "driver_id", "left")
-              .select("city_id", "_unit", "micros", F.lit(1).alias("drivers"), F.lit(0).alias("requests"),
-                      F.lit(0).alias("completed")))
+    closed = sessions.where(F.col("ended_at") > F.col("started_at")).select("driver_id", "started_at", "ended_at")
+    online = (_hour_marks(closed.join(drivers.select("driver_id", "city_id"), "driver_id", "left"))
+              .groupBy("city_id", "_unit", "driver_id")
+              .agg(F.sum("micros").alias("micros"), F.sum("change").alias("change"))
+              .select("city_id", "_unit", "micros", F.col("driver_id").isNotNull().cast("long").alias("drivers"),
+                      "change", F.lit(0).alias("requests"), F.lit(0).alias("completed")))
     hour = F.floor(F.unix_micros("requested_at") / F.lit(MICROS_PER_HOUR)).cast("long")
     demand = trips.where(F.col("requested_at").isNotNull()).select(
-        "city_id", hour.alias("_unit"), F.lit(0).cast("long").alias("micros"), F.lit(0).alias("drivers"),
+        "city_id", hour.alias("_unit"), *[F.lit(0).cast("long").alias(c) for c in ("micros", "drivers", "change")],
         F.lit(1).alias("requests"), (F.col("status").eqNullSafe("completed")).cast("int").alias("completed"))
-    hours = F.col("online_hours")
-    return (online.unionByName(demand).groupBy("city_id", "_unit")
-            .agg(F.sum("drivers").alias("online_drivers"),
-                 (F.sum("micros") / F.lit(float(MICROS_PER_HOUR))).alias("online_hours"),
-                 F.sum("requests").alias("requests"), F.sum("completed").alias("completed"))
-            .select("city_id", F.timestamp_micros(F.col("_unit") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
-                    "online_drivers", "online_hours", "requests", "completed",
-                    F.when(hours > 0, F.col("requests") / hours).alias("requests_per_online_hour")))
+    counted = ["micros", "drivers", "requests", "completed"]
+    in_city = Window.partitionBy("city_id").orderBy("_unit")
+    marked = (online.unionByName(demand).groupBy("city_id", "_unit")
+              .agg(*[F.sum(c).alias(c) for c in [*counted, "change"]])
+              .withColumn("full", F.sum("change").over(in_city.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_until", F.when(F.col("full") > 0, F.lead("_unit").over(in_city) - 1)))
+    # Hours without a mark of their own have the full hours that go on through them.
+    hours = marked.withColumn("_hour", F.explode(F.sequence("_unit", F.coalesce("_until", "_unit"))))
+    own = {c: F.when(F.col("_hour") == F.col("_unit"), F.col(c)).otherwise(F.lit(0)) for c in counted}
+    online_hours = F.col("online_hours")
+    return (hours.select(
+        "city_id", F.timestamp_micros(F.col("_hour") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
+        (own["drivers"] + F.col("full")).alias("online_drivers"),
+        ((own["micros"] + F.col("full") * F.lit(MICROS_PER_HOUR)) / F.lit(float(MICROS_PER_HOUR))).alias("online_hours"),
+        own["requests"].alias("requests"), own["completed"].alias("completed"))
+        .where((F.col("online_drivers") > 0) | (F.col("requests") > 0))
+        .withColumn("requests_per_online_hour", F.when(online_hours > 0, F.col("requests") / online_hours)))
 
 
 def driver_duty_periods(sessions: DataFrame, rest_hours: float = 6, limit_hours: float = 10) -> DataFrame:
