@@ -30,6 +30,7 @@ from ridelake.operators import merge
 from ridelake.schemas import LAYERS
 
 KEY_RANGE = "keys_by_"
+RANGE_PARTS = 16  # files that a full key range is written in, at most
 NULL_RANGE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
 _VERSION = re.compile(r"^([vap])(\d{8})(-[0-9a-f]{32})?$")
 _LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
@@ -208,7 +209,9 @@ class TableStore:
             current = self.spark.read.parquet(*stored) if stored else None
         merged = merge.upsert(current, batch, key)
         if kind == "p" or touched or (current is not None and not current.isEmpty()):
-            self.replace(table, merged.withColumn(column, key_range).repartition(column), [column], version, kind)
+            # Several tasks write a range, each its own part of the keys.
+            part = F.call_function("div", F.col(key), F.lit(max(1, span // RANGE_PARTS)))
+            self.replace(table, merged.withColumn(column, key_range).repartition(column, part), [column], version, kind)
         else:  # no rows at all: a table without ranges still keeps the columns
             self.replace(table, merged, version=version)
         batch.unpersist()

@@ -124,3 +124,16 @@ def test_marts_lie_by_layer_in_the_named_warehouse(spark, sf001, tmp_path):
         spark.conf.unset(WAREHOUSE_SETTING)
     assert sorted(os.listdir(tmp_path / "marts")) == ["dim_cities", "dim_drivers", "dim_riders", "facts_trips"]
     assert (tmp_path / "staging" / "stg_trips").is_dir()
+
+
+def test_a_key_range_is_written_by_several_tasks(spark):
+    store, setting = fresh_store(spark, "t"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        for version in (1, 2):
+            store.upsert("t", spark.range(1600).withColumn("v", F.lit(version)), "id", 1600, version)
+            assert store.read("t").groupBy("v").count().collect() == [(version, 1600)]
+            files = store.read("t").select(F.input_file_name()).distinct().count()
+            assert 1 < files <= 16
+    finally:
+        spark.conf.set(setting, "true")
